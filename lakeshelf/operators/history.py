@@ -145,3 +145,27 @@ def change_log(clean: DataFrame) -> DataFrame:
                            [F.col(a) for a in CUSTOMER_ATTRIBUTES]).alias("changed"))
     return (numbered.filter(F.col("version_no") >= 2)
             .select(KEY, F.col("version_no").cast("int"), "effective_date", "changed"))
+
+
+# Reference SQL (DuckDB dialect) for the checks in the tests: the type-2
+# history of all cleaned customer rows, built with window functions.
+def _history_sql() -> str:
+    from lakeshelf.operators.cleaning import CLEAN_CUSTOMERS_SQL
+    attrs = ", ".join(CUSTOMER_ATTRIBUTES)
+    order = ("load_time, source_file NULLS FIRST, " +
+             ", ".join(f"{a} NULLS FIRST" for a in CUSTOMER_ATTRIBUTES))
+    same = " AND ".join(f"{a} IS NOT DISTINCT FROM p_{a}" for a in CUSTOMER_ATTRIBUTES)
+    lags = ", ".join(f"lag({a}) OVER w AS p_{a}" for a in CUSTOMER_ATTRIBUTES)
+    return f"""
+WITH c AS ({CLEAN_CUSTOMERS_SQL}),
+o AS (SELECT *, row_number() OVER w AS rn, {lags} FROM c WINDOW w AS (PARTITION BY customer_id ORDER BY {order})),
+k AS (SELECT * FROM o WHERE rn = 1 OR NOT ({same})),
+v AS (SELECT customer_id, {attrs}, load_time, load_time AS effective_date,
+             lead(load_time) OVER (PARTITION BY customer_id ORDER BY rn) AS nxt FROM k)
+SELECT customer_id, {attrs}, load_time, effective_date,
+       coalesce(nxt, TIMESTAMPTZ '9999-12-31 23:59:59+00') AS expiration_date, nxt IS NULL AS is_current
+FROM v
+"""
+
+
+HISTORY_SQL = _history_sql()

@@ -9,6 +9,7 @@ from lakeshelf.operators import history as hist
 from lakeshelf.operators.cleaning import CLEAN_CUSTOMERS_SQL, CUSTOMER_ATTRIBUTES
 from lakeshelf.operators.history import KEY
 from lakeshelf.plans import inputs
+from lakeshelf.plans.sales import CURRENT_CUSTOMERS_SQL
 
 SNAPSHOT_COLUMNS = [KEY, *CUSTOMER_ATTRIBUTES, "effective_date", "expiration_date"]
 
@@ -145,7 +146,7 @@ SELECT * FROM (
          list_filter([CASE WHEN ssn IS NOT NULL AND NOT regexp_full_match(ssn, '[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}') THEN 'ssn' END,
                       CASE WHEN ip_address IS NOT NULL AND NOT regexp_full_match(ip_address,
                         '(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])([.](25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])){{3}}')
-                      THEN 'ip_address' END], x -> x IS NOT NULL) AS issues
+                      THEN 'ip_address' END], lambda x: x IS NOT NULL) AS issues
   FROM c) WHERE len(issues) > 0
 """
 
@@ -157,3 +158,16 @@ SELECT customer_id, load_time,
 FROM c GROUP BY customer_id, load_time
 HAVING count(DISTINCT (customer_name, email, ip_address, gender, ssn)) >= 2
 """
+
+CUSTOMERS_AS_OF_SQL = f"""
+SELECT customer_id, customer_name, email, ip_address, gender, ssn, effective_date, expiration_date
+FROM ({hist.HISTORY_SQL}) WHERE effective_date <= (SELECT max(load_time) FROM customer_rows)
+  AND expiration_date > (SELECT max(load_time) FROM customer_rows)
+"""
+
+SHARED_EMAIL_CUSTOMERS_SQL = f"""
+WITH c AS (SELECT DISTINCT customer_id, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email
+           FROM ({CURRENT_CUSTOMERS_SQL}) WHERE email IS NOT NULL)
+SELECT a.customer_id AS customer_id_a, b.customer_id AS customer_id_b, a.email
+FROM c a JOIN c b ON a.email = b.email AND a.customer_id < b.customer_id
+"""

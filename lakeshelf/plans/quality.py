@@ -17,6 +17,11 @@ from lakeshelf.operators.history import KEY
 from lakeshelf.plans import inputs, sales
 
 
+def clean_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned invoice lines: valid lines renamed, with the parsed date."""
+    return inputs.clean_invoice_lines(spark, tables_dir)
+
+
 def invoice_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw invoice lines that cleaning drops, with the reason."""
     return cleaning.invoice_rejects(inputs.raw_invoices(spark, tables_dir))
@@ -128,3 +133,61 @@ def invoice_date_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (inputs.clean_invoice_lines(spark, tables_dir).groupBy("invoice_no")
             .agg(F.array_sort(F.collect_set("invoice_date")).alias("dates"), F.count("*").alias("lines"))
             .filter(F.size("dates") >= 2))
+
+
+# Reference SQL (DuckDB dialect) for the checks in the tests.
+_AMT = "quantity * CAST(unit_price AS DECIMAL(18,4))"
+
+UNPARSEABLE_INVOICE_DATES_SQL = f"""
+SELECT InvoiceDate, count(*) AS lines, count(DISTINCT source_file) AS files, min(load_time) AS first_load
+FROM invoice_rows WHERE InvoiceNo IS NOT NULL AND Quantity > 0 AND ({cleaning.INVOICE_DATE_SQL}) IS NULL
+GROUP BY InvoiceDate
+"""
+
+ORPHAN_INVOICE_LINES_SQL = f"""
+SELECT customer_id, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS quantity,
+       CAST(round(sum({_AMT}), 2) AS DOUBLE) AS amount, min(invoice_date) AS first_date, max(invoice_date) AS last_date
+FROM ({cleaning.CLEAN_INVOICES_SQL}) l
+WHERE customer_id IS NULL OR customer_id NOT IN (SELECT CustomerID FROM customer_rows WHERE CustomerID IS NOT NULL)
+GROUP BY customer_id
+"""
+
+DUPLICATE_INVOICE_LINES_SQL = """
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+       count(*) AS copies, count(DISTINCT source_file) AS files
+FROM invoice_rows GROUP BY ALL HAVING count(*) >= 2
+"""
+
+RESENT_FILES_SQL = """
+WITH f AS (SELECT source_file, min(load_time) AS lt, count(*) AS lines,
+                  list_sort(list(CAST((InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country) AS VARCHAR))) AS content
+           FROM invoice_rows GROUP BY source_file),
+r AS (SELECT *, first_value(source_file) OVER (PARTITION BY content ORDER BY lt, source_file) AS original_file FROM f)
+SELECT source_file, original_file, lines FROM r WHERE source_file <> original_file
+"""
+
+LATE_INVOICE_LINES_SQL = f"""
+WITH l AS (SELECT source_file, load_time,
+                  CAST(CAST(timezone('UTC', load_time) AS DATE) - ({cleaning.INVOICE_DATE_SQL}) AS INTEGER) AS late
+           FROM invoice_rows WHERE InvoiceNo IS NOT NULL AND Quantity > 0 AND ({cleaning.INVOICE_DATE_SQL}) IS NOT NULL)
+SELECT source_file, min(load_time) AS load_time, count(*) AS lines, count(*) FILTER (WHERE late > 7) AS late_lines,
+       max(late) AS max_days_late
+FROM l GROUP BY source_file HAVING count(*) FILTER (WHERE late > 7) > 0
+"""
+
+FILE_LOAD_AUDIT_SQL = """
+SELECT source_file, 'customers' AS entity, min(load_time) AS load_time, count(*) AS rows,
+       count(*) FILTER (WHERE CustomerID IS NULL) AS null_keys, count(DISTINCT load_time) AS loads
+FROM customer_rows GROUP BY source_file
+UNION ALL
+SELECT source_file, 'invoices', min(load_time), count(*), count(*) FILTER (WHERE InvoiceNo IS NULL),
+       count(DISTINCT load_time)
+FROM invoice_rows GROUP BY source_file
+"""
+
+INVOICE_DATE_CONFLICTS_SQL = f"""
+SELECT invoice_no, list_sort(list(DISTINCT invoice_date) FILTER (WHERE invoice_date IS NOT NULL)) AS dates,
+       count(*) AS lines
+FROM ({cleaning.CLEAN_INVOICES_SQL}) GROUP BY invoice_no
+HAVING count(DISTINCT invoice_date) >= 2
+"""

@@ -14,7 +14,9 @@ from lakeshelf.functions.dates import month_start
 from lakeshelf.functions.money import line_amount, to_money
 from lakeshelf.operators.history import KEY
 from lakeshelf.operators.ranking import global_position, top_k_dense
+from lakeshelf.operators.cleaning import CLEAN_INVOICES_SQL, INVOICE_DATE_SQL
 from lakeshelf.plans import inputs
+from lakeshelf.plans.sales import CURRENT_CUSTOMERS_SQL
 
 def _zero() -> Column:
     return F.lit(0).cast("decimal(38,4)")
@@ -293,3 +295,182 @@ def interpurchase_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
             .filter(F.col("purchase_days") >= 2)
             .select(KEY, "purchase_days", "min_gap_days", "max_gap_days",
                     (F.datediff("_last", "_first") / (F.col("purchase_days") - 1)).alias("mean_gap_days")))
+
+
+# Reference SQL (DuckDB dialect) for the checks in the tests.
+
+_AMT = "l.quantity * CAST(l.unit_price AS DECIMAL(18,4))"
+_MONEY = "CAST(round({}, 2) AS DOUBLE)"
+
+INVOICE_TOTALS_SQL = f"""
+SELECT invoice_no, min(customer_id) AS customer_id, min(invoice_date) AS invoice_date, count(*) AS lines,
+       CAST(sum(quantity) AS BIGINT) AS quantity, {_MONEY.format('sum(' + _AMT + ')')} AS amount
+FROM ({CLEAN_INVOICES_SQL}) l GROUP BY invoice_no
+"""
+
+CUSTOMER_SUMMARY_SQL = f"""
+SELECT customer_id, min(invoice_date) AS first_date, max(invoice_date) AS last_date,
+       count(DISTINCT invoice_no) AS invoices, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS quantity,
+       {_MONEY.format('sum(' + _AMT + ')')} AS amount
+FROM ({CLEAN_INVOICES_SQL}) l WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+RFM_SCORES_SQL = f"""
+WITH l AS (SELECT * FROM ({CLEAN_INVOICES_SQL}) WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL),
+ref AS (SELECT max(invoice_date) + 1 AS d FROM l),
+per AS (SELECT customer_id, CAST((SELECT d FROM ref) - max(invoice_date) AS INTEGER) AS recency_days,
+               count(DISTINCT invoice_no) AS frequency, coalesce(sum({_AMT}), 0) AS m
+        FROM l GROUP BY customer_id),
+n AS (SELECT count(*) AS n FROM per)
+SELECT customer_id, recency_days, frequency, CAST(round(m, 2) AS DOUBLE) AS monetary,
+  CAST(1 + floor(5 * (row_number() OVER (ORDER BY recency_days DESC, customer_id) - 1) / (SELECT n FROM n)) AS INTEGER) AS r_score,
+  CAST(1 + floor(5 * (row_number() OVER (ORDER BY frequency, customer_id) - 1) / (SELECT n FROM n)) AS INTEGER) AS f_score,
+  CAST(1 + floor(5 * (row_number() OVER (ORDER BY m, customer_id) - 1) / (SELECT n FROM n)) AS INTEGER) AS m_score
+FROM per
+"""
+
+_CUSTOMER_MONTHS_SQL = f"""
+cm AS (SELECT DISTINCT customer_id, date_trunc('month', invoice_date)::DATE AS month
+       FROM ({CLEAN_INVOICES_SQL}) WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL),
+f AS (SELECT customer_id, min(month) AS cohort_month FROM cm GROUP BY customer_id),
+j AS (SELECT cm.customer_id, cm.month, f.cohort_month FROM cm JOIN f USING (customer_id))
+"""
+
+MONTHLY_COHORT_RETENTION_SQL = f"""
+WITH {_CUSTOMER_MONTHS_SQL},
+c AS (SELECT cohort_month, CAST(datediff('month', cohort_month, month) AS INTEGER) AS month_offset,
+             count(*) AS customers FROM j GROUP BY ALL),
+s AS (SELECT cohort_month, customers AS cohort_size FROM c WHERE month_offset = 0)
+SELECT c.cohort_month, c.month_offset, c.customers, s.cohort_size,
+       c.customers / s.cohort_size AS retention
+FROM c JOIN s USING (cohort_month)
+"""
+
+NEW_VS_RETURNING_MONTHLY_SQL = f"""
+WITH {_CUSTOMER_MONTHS_SQL}
+SELECT month, count(*) FILTER (WHERE month = cohort_month) AS new_customers,
+       count(*) FILTER (WHERE month > cohort_month) AS returning_customers
+FROM j GROUP BY month
+"""
+
+COUNTRY_MONTH_GROWTH_SQL = f"""
+WITH m AS (SELECT country, date_trunc('month', invoice_date)::DATE AS month, coalesce(sum({_AMT}), 0) AS a
+           FROM ({CLEAN_INVOICES_SQL}) l WHERE country IS NOT NULL AND invoice_date IS NOT NULL GROUP BY ALL)
+SELECT m.country, m.month, CAST(round(m.a, 2) AS DOUBLE) AS amount, CAST(round(p.a, 2) AS DOUBLE) AS previous_amount,
+       CASE WHEN p.a IS NULL OR p.a = 0 THEN NULL ELSE CAST((m.a - p.a) AS DOUBLE) / CAST(p.a AS DOUBLE) END AS growth
+FROM m LEFT JOIN m p ON p.country = m.country AND p.month = (m.month - INTERVAL 1 MONTH)::DATE
+"""
+
+ROLLING_7DAY_SALES_SQL = f"""
+WITH d AS (SELECT country, invoice_date, sum(quantity) AS q, sum({_AMT}) AS a
+           FROM ({CLEAN_INVOICES_SQL}) l WHERE country IS NOT NULL AND invoice_date IS NOT NULL GROUP BY ALL)
+SELECT x.country, x.invoice_date, CAST(sum(y.q) AS BIGINT) AS quantity_7d, CAST(round(sum(y.a), 2) AS DOUBLE) AS amount_7d
+FROM d x JOIN d y ON x.country = y.country AND y.invoice_date BETWEEN x.invoice_date - 6 AND x.invoice_date
+GROUP BY x.country, x.invoice_date
+"""
+
+_LINES_WITH_GENDER_SQL = f"""
+l AS (SELECT x.*, c.gender FROM ({CLEAN_INVOICES_SQL}) x LEFT JOIN ({CURRENT_CUSTOMERS_SQL}) c USING (customer_id))
+"""
+
+SALES_TREND_SQL = f"""
+WITH {_LINES_WITH_GENDER_SQL}
+SELECT country, gender, invoice_year, invoice_month, CAST(sum(quantity) AS BIGINT) AS quantity,
+       {_MONEY.format('sum(' + _AMT + ')')} AS amount, count(DISTINCT invoice_no) AS invoices
+FROM l GROUP BY ALL
+"""
+
+TOP_REGIONS_SQL = f"""
+WITH a AS (SELECT invoice_year, country, coalesce(sum({_AMT}), 0) AS a FROM ({CLEAN_INVOICES_SQL}) l
+           WHERE invoice_year IS NOT NULL AND country IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY invoice_year ORDER BY a DESC) AS INTEGER) AS rank FROM a)
+SELECT invoice_year, country, CAST(round(a, 2) AS DOUBLE) AS amount, rank FROM r WHERE rank <= 5
+"""
+
+CUSTOMER_PREFERENCES_SQL = f"""
+WITH {_LINES_WITH_GENDER_SQL},
+q AS (SELECT gender, stock_code, CAST(sum(quantity) AS BIGINT) AS quantity FROM l GROUP BY ALL),
+r AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY gender ORDER BY quantity DESC) AS INTEGER) AS rank FROM q)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+GENDER_COUNTRY_SHARE_SQL = f"""
+WITH {_LINES_WITH_GENDER_SQL},
+g AS (SELECT country, gender, sum({_AMT}) AS a FROM l WHERE country IS NOT NULL AND unit_price IS NOT NULL GROUP BY ALL),
+t AS (SELECT country, sum(a) AS t FROM g GROUP BY country)
+SELECT g.country, g.gender, CAST(round(g.a, 2) AS DOUBLE) AS amount,
+       CASE WHEN t.t = 0 THEN NULL ELSE CAST(g.a AS DOUBLE) / CAST(t.t AS DOUBLE) END AS share
+FROM g JOIN t USING (country)
+"""
+
+SALES_CUBE_SQL = f"""
+WITH {_LINES_WITH_GENDER_SQL}
+SELECT country, gender, invoice_year, grouping(country) = 0 AS by_country, grouping(gender) = 0 AS by_gender,
+       grouping(invoice_year) = 0 AS by_year, CAST(sum(quantity) AS BIGINT) AS quantity,
+       {_MONEY.format('sum(' + _AMT + ')')} AS amount
+FROM l GROUP BY CUBE (country, gender, invoice_year)
+"""
+
+MONTHLY_COUNTRY_PIVOT_SQL = f"""
+SELECT country, {', '.join(f"CAST(round(sum({_AMT}) FILTER (WHERE invoice_month = {m}), 2) AS DOUBLE) AS m{m:02d}" for m in range(1, 13))}
+FROM ({CLEAN_INVOICES_SQL}) l WHERE invoice_year = 2023 AND country IS NOT NULL GROUP BY country
+"""
+
+TOP_CUSTOMERS_BY_COUNTRY_SQL = f"""
+WITH a AS (SELECT country, customer_id, coalesce(sum({_AMT}), 0) AS a FROM ({CLEAN_INVOICES_SQL}) l
+           WHERE country IS NOT NULL AND customer_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY country ORDER BY a DESC) AS INTEGER) AS rank FROM a)
+SELECT country, customer_id, CAST(round(a, 2) AS DOUBLE) AS amount, rank FROM r WHERE rank <= 10
+"""
+
+PRODUCT_SALES_RANKING_SQL = f"""
+WITH a AS (SELECT invoice_year, invoice_month, stock_code, CAST(sum(quantity) AS BIGINT) AS quantity,
+                  coalesce(sum({_AMT}), 0) AS a FROM ({CLEAN_INVOICES_SQL}) l
+           WHERE invoice_date IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY invoice_year, invoice_month ORDER BY a DESC) AS INTEGER) AS rank FROM a)
+SELECT invoice_year, invoice_month, stock_code, quantity, CAST(round(a, 2) AS DOUBLE) AS amount, rank FROM r WHERE rank <= 10
+"""
+
+RETURNS_SUMMARY_SQL = """
+WITH r AS (SELECT *, CASE WHEN regexp_full_match(InvoiceDate, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{1,4} [0-9]{1,2}[.][0-9]{1,2}')
+                     THEN CAST(try_strptime(InvoiceDate, '%d-%m-%Y %H.%M') AS DATE) END AS d
+           FROM invoice_rows WHERE Quantity < 0)
+SELECT Country AS country, CAST(year(d) AS INTEGER) AS invoice_year, CAST(month(d) AS INTEGER) AS invoice_month,
+       count(*) AS lines, CAST(sum(-Quantity) AS BIGINT) AS returned_quantity,
+       CAST(round(sum(-Quantity * CAST(UnitPrice AS DECIMAL(18,4))), 2) AS DOUBLE) AS returned_amount
+FROM r GROUP BY ALL
+"""
+
+RETURN_RATE_BY_PRODUCT_SQL = """
+WITH p AS (SELECT StockCode AS stock_code,
+                  CAST(coalesce(sum(Quantity) FILTER (WHERE InvoiceNo IS NOT NULL AND Quantity > 0), 0) AS BIGINT) AS sold_quantity,
+                  CAST(coalesce(sum(-Quantity) FILTER (WHERE Quantity < 0), 0) AS BIGINT) AS returned_quantity
+           FROM invoice_rows GROUP BY StockCode)
+SELECT *, CASE WHEN sold_quantity = 0 THEN NULL ELSE returned_quantity / sold_quantity END AS return_rate
+FROM p WHERE sold_quantity > 0 OR returned_quantity > 0
+"""
+
+PRICE_HISTORY_SQL = f"""
+SELECT stock_code, unit_price, min(invoice_date) AS first_date, max(invoice_date) AS last_date, count(*) AS lines,
+       CAST(sum(quantity) AS BIGINT) AS quantity
+FROM ({CLEAN_INVOICES_SQL}) WHERE unit_price IS NOT NULL AND invoice_date IS NOT NULL GROUP BY ALL
+"""
+
+HOURLY_SALES_PROFILE_SQL = f"""
+WITH l AS (SELECT InvoiceNo AS invoice_no, Quantity AS quantity, UnitPrice AS unit_price,
+                  CAST(regexp_extract(InvoiceDate, ' ([0-9]{{1,2}})[.]', 1) AS INTEGER) AS hour
+           FROM invoice_rows WHERE InvoiceNo IS NOT NULL AND Quantity > 0 AND ({INVOICE_DATE_SQL}) IS NOT NULL)
+SELECT hour, count(DISTINCT invoice_no) AS invoices, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS quantity,
+       {_MONEY.format('sum(' + _AMT + ')')} AS amount
+FROM l GROUP BY hour
+"""
+
+INTERPURCHASE_GAPS_SQL = f"""
+WITH d AS (SELECT DISTINCT customer_id, invoice_date FROM ({CLEAN_INVOICES_SQL})
+           WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL),
+g AS (SELECT *, invoice_date - lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date) AS gap FROM d)
+SELECT customer_id, count(*) AS purchase_days, CAST(min(gap) AS INTEGER) AS min_gap_days,
+       CAST(max(gap) AS INTEGER) AS max_gap_days,
+       (max(invoice_date) - min(invoice_date)) / (count(*) - 1) AS mean_gap_days
+FROM g GROUP BY customer_id HAVING count(*) >= 2
+"""
