@@ -137,3 +137,35 @@ def batch_ids(spark: SparkSession, path: str) -> list[int]:
 
 def join_path(*parts: str) -> str:
     return os.path.join(*parts)
+
+
+def write_marker(spark: SparkSession, path: str, record: dict) -> None:
+    """Write a one-line JSON record through the file system, replacing any old one.
+
+    Used for tiny per-batch facts (a batch's newest date, its counts) where
+    a Spark job would cost more than the data.
+    """
+    import json
+
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(json.dumps(record, default=str).encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> dict | None:
+    """Read a record written by :func:`write_marker` (None if absent)."""
+    import json
+
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
+    try:
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return json.loads(text)
