@@ -17,6 +17,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from lakeshelf.sources.tables import spread
+
 # Raw columns of each landing folder, with their types, in table order.
 INVOICE_COLUMNS = [
     ("InvoiceNo", "bigint"), ("StockCode", "string"), ("Description", "string"),
@@ -64,17 +66,21 @@ def header_width(lines: DataFrame) -> int:
     return max(int(width or 1), 1)
 
 
-def split_fields(line: Column, width: int) -> Column:
-    """The CSV fields of a line as an array of ``width`` strings (missing ones null)."""
+def with_fields(lines: DataFrame, width: int) -> DataFrame:
+    """Add ``fields``: the CSV fields of ``line`` as an array of ``width`` strings.
+
+    The line is parsed once into a struct in its own projection; the array
+    is then built from that struct's members, so each line is parsed once.
+    """
     schema = ", ".join(f"c{i} STRING" for i in range(width))
-    parsed = F.from_csv(line, schema, CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+    parsed = lines.withColumn("_csv", F.from_csv(F.col("line"), schema, CSV_OPTIONS))
+    return parsed.withColumn("fields", F.array(*[F.col(f"_csv.c{i}") for i in range(width)])).drop("_csv")
 
 
 def parsed_lines(lines: DataFrame, width: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Split lines into fields; return (headers per file, data lines)."""
     w = width or header_width(lines)
-    fields = lines.withColumn("fields", split_fields(F.col("line"), w))
+    fields = with_fields(lines, w)
     headers = fields.filter(F.col("line_no") == 1).select(
         "source_file", F.col("fields").alias("header"))
     data = fields.filter(F.col("line_no") > 1).select("source_file", "line_no", "fields")
@@ -83,7 +89,7 @@ def parsed_lines(lines: DataFrame, width: int | None = None) -> tuple[DataFrame,
 
 def _field_for(name: str) -> Column:
     """The text under header ``name`` (case-insensitive), null when absent."""
-    pos = F.array_position(F.transform("header", lambda h: F.lower(h)), F.lit(name.lower())).cast("int")
+    pos = F.array_position(F.col("lower_header"), F.lit(name.lower())).cast("int")
     return F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
 
 
@@ -101,7 +107,8 @@ def _typed(text: Column, data_type: str) -> tuple[Column, Column]:
 def bind_columns(headers: DataFrame, data: DataFrame, columns: list[tuple[str, str]],
                  run_time: Column) -> DataFrame:
     """Typed rows: each target column from the header field of the same name."""
-    joined = data.join(headers, on="source_file")
+    lowered = headers.select("source_file", F.transform("header", lambda h: F.lower(h)).alias("lower_header"))
+    joined = data.join(lowered, on="source_file")
     values, failed = [], []
     for name, data_type in columns:
         value, bad = _typed(_field_for(name), data_type)
@@ -119,7 +126,7 @@ def ingest_lines(lines: DataFrame, prefix: str, columns: list[tuple[str, str]],
     ``hints`` override column types by name (e.g. read an id as text).
     """
     typed = [(n, (hints or {}).get(n, t)) for n, t in columns]
-    clean = folder_lines(lines, prefix)
+    clean = spread(folder_lines(lines, prefix))
     headers, data = parsed_lines(clean)
     return bind_columns(headers, data, typed, run_time)
 
