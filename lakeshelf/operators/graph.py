@@ -11,7 +11,9 @@ stays short and a lost executor only repeats the current round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
+from lakeshelf.session import reliable_checkpoint
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -43,9 +45,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     Returns ``(node, component)`` for every node that is in an edge.
     """
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    current = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
+    current = reliable_checkpoint(edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct())
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
+        nxt = reliable_checkpoint(_small_star(_large_star(current)))
         changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
         current = nxt
         if changed == 0:
@@ -57,43 +59,59 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             .select("node", F.coalesce(F.col("component"), F.col("node")).alias("component")))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter: int = 500,
-             check_every: int = 10) -> DataFrame:
+# Largest node count whose score vector is broadcast to every task (about
+# 16 bytes of payload per node); bigger graphs join scores by shuffle.
+BROADCAST_NODES = 5_000_000
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 500,
+             check_every: int = 5) -> DataFrame:
     """Weighted PageRank on an undirected graph given as ``(src, dst, w)`` pairs.
 
     score(i) = (1 - d) / N + d * sum_j score(j) * w(i, j) / W(j), with W(j)
     the total weight at j; scores sum to 1.  Iteration starts from the
     weighted degrees W(i) / sum(W), the answer without teleportation, and
     stops when the largest relative change over one step is below ``tol``
-    (the remaining error is then below tol / (1 - damping)).
+    (the remaining error is then about tol * d / (1 - d)).
+
+    The flow table is partitioned by receiving node once; when the score
+    vector is small enough it is broadcast, so each step is one map stage
+    that sums inflows inside the existing partitions.
     """
+    spark = edges.sparkSession
     both = (edges.select("src", "dst", "w")
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")))
     totals = both.groupBy("src").agg(F.sum("w").alias("total_w"))
     # Share of j's score that flows to i: w(i, j) / W(j), keyed by the giver j.
-    flows = both.join(totals, on="src").select(
-        F.col("src").alias("giver"), F.col("dst").alias("node"), (F.col("w") / F.col("total_w")).alias("share"))
-    flows = flows.checkpoint(eager=True)
-    nodes = totals.select(F.col("src").alias("node"))
-    n = nodes.count()
-    scores = totals.select(F.col("src").alias("node"),
-                           (F.col("total_w") / totals.select(F.sum("total_w")).scalar()).alias("score"))
-    scores = scores.checkpoint(eager=True)
+    flows = reliable_checkpoint(
+        both.join(totals, on="src")
+        .select(F.col("src").alias("giver"), F.col("dst").alias("node"),
+                (F.col("w") / F.col("total_w")).alias("share"))
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "node"))
+    n = totals.count()
+    small = n <= BROADCAST_NODES
+    weight_sum = totals.select(F.sum("total_w")).first()[0]
+    scores = reliable_checkpoint(
+        totals.select(F.col("src").alias("node"), (F.col("total_w") / F.lit(weight_sum)).alias("score")))
+    base, d = (1 - damping) / n, damping
     for it in range(1, max_iter + 1):
-        received = (flows.join(scores.withColumnRenamed("node", "giver"), on="giver")
-                    .groupBy("node").agg(F.sum(F.col("score") * F.col("share")).alias("inflow")))
-        new = (nodes.join(received, on="node", how="left")
-               .select("node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
-                       .alias("score")))
-        if it % check_every == 0:
-            # Compare the last step of this block only: the block's last two iterates.
-            prev = scores.checkpoint(eager=True)
-            new = new.checkpoint(eager=True)
-            delta = (new.join(prev.withColumnRenamed("score", "old"), on="node")
+        givers = scores.select(F.col("node").alias("giver"), F.col("score").alias("_s"))
+        if small:
+            givers = F.broadcast(givers)
+        step = (flows.join(givers, on="giver")
+                .groupBy("node").agg(F.sum(F.col("_s") * F.col("share")).alias("inflow"))
+                .select("node", (F.lit(base) + F.lit(d) * F.col("inflow")).alias("score")))
+        # Each step is materialized once: a checkpoint every few steps cuts the
+        # lineage, otherwise the small score vector is cached.
+        new = reliable_checkpoint(step) if it % check_every == 0 else step.persist(StorageLevel.MEMORY_AND_DISK)
+        new.count()
+        delta = None
+        if it % check_every == 0 or it == max_iter:
+            delta = (new.join(scores.withColumnRenamed("score", "old"), on="node")
                      .select(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0])
-            scores = new
-            if delta is None or delta < tol:
-                break
-        else:
-            scores = new
+        if scores.is_cached:
+            scores.unpersist()
+        scores = new
+        if (it % check_every == 0 or it == max_iter) and (delta is None or delta < tol):
+            break
     return scores

@@ -10,6 +10,7 @@ so both passes see identical partitions.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from lakeshelf.session import reliable_checkpoint
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the in-partition index in the low 33 bits
 
@@ -38,7 +39,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_idx", F.monotonically_increasing_id()
                            .bitwiseAND(F.lit((1 << _ROW_BITS) - 1))))
-    ordered = ordered.checkpoint(eager=True)
+    ordered = reliable_checkpoint(ordered)
     # One count per partition: a list as long as the partition count.
     counts = {r["_part"]: r["n"] for r in ordered.groupBy("_part").agg(F.count("*").alias("n")).collect()}
     offsets, running = {}, 0

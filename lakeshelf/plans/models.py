@@ -19,6 +19,7 @@ from lakeshelf.functions.dates import month_start
 from lakeshelf.functions.money import line_amount, to_money
 from lakeshelf.operators.history import KEY
 from lakeshelf.plans import inputs
+from lakeshelf.session import reliable_checkpoint
 
 FEATURES = ["recency_days", "frequency", "monetary", "tenure_days", "lines"]
 
@@ -54,7 +55,7 @@ def customer_segments_kmeans(spark: SparkSession, tables_dir: str, k: int = 4, s
     """Customer segments by k-means on log-scaled, standardized RFM features."""
     lines = _dated_lines(spark, tables_dir)
     asof = F.date_add(lines.select(F.max("invoice_date")).scalar(), 1)
-    feats = _assembled(customer_features(lines, asof)).checkpoint(eager=True)
+    feats = reliable_checkpoint(_assembled(customer_features(lines, asof)))
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True).fit(feats)
     scaled = scaler.transform(feats)
     model = KMeans(k=k, seed=seed, featuresCol="scaled", predictionCol="segment", maxIter=50).fit(scaled)
@@ -153,12 +154,15 @@ def product_recommendations(spark: SparkSession, tables_dir: str, k: int = 5, se
         F.col(KEY).isNotNull() & F.col("stock_code").isNotNull())
     bought = lines.groupBy(KEY, "stock_code").agg(F.sum("quantity").cast("double").alias("quantity"))
     indexer = StringIndexer(inputCol="stock_code", outputCol="item", stringOrderType="alphabetAsc").fit(bought)
-    data = indexer.transform(bought).withColumn("user", F.col(KEY).cast("int")).checkpoint(eager=True)
+    # ALS takes 32-bit ids; customer ids beyond that range fail the cast loudly.
+    data = reliable_checkpoint(indexer.transform(bought).withColumn("user", F.col(KEY).cast("int")))
     als = ALS(userCol="user", itemCol="item", ratingCol="quantity", implicitPrefs=True, rank=10,
               maxIter=10, regParam=0.1, seed=seed, coldStartStrategy="drop")
     model = als.fit(data)
     recs = model.recommendForAllUsers(k).select("user", F.posexplode("recommendations").alias("pos", "r"))
-    labels = spark.createDataFrame(list(enumerate(indexer.labelsArray[0])), "item int, stock_code string")
+    # Item index -> stock code, computed by Spark from the indexer's own output.
+    labels = (indexer.transform(bought.select("stock_code").distinct())
+              .select(F.col("item").cast("int").alias("item"), "stock_code"))
     users = data.select("user", KEY).distinct()
     return (recs.join(users, on="user")
             .join(labels, recs["r.item"] == labels["item"])

@@ -15,7 +15,7 @@ from lakeshelf.plans.ingest import CUSTOMER_PREFIX, INVOICE_PREFIX, default_run_
 from lakeshelf.plans.storage import (Layout, commit_history, commit_ingest, committed_batches,
                                      history_versions, ingested_files, processed_through,
                                      read_current_history, read_history, read_raw)
-from lakeshelf.session import new_workspace
+from lakeshelf.session import reliable_checkpoint, new_workspace
 from lakeshelf.sources import landing, tables as T
 from lakeshelf.sources.tables import read_input
 
@@ -43,7 +43,7 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, listing: DataFrame,
         new = new.join(d.distinct(), on="path", how="left_anti")
     if new.isEmpty():
         return None
-    new = new.checkpoint(eager=True)
+    new = reliable_checkpoint(new)
     new_lines = lines.join(new.select(F.col("path").alias("source_file")), on="source_file", how="left_semi")
     rows = landing.ingest_lines(new_lines, prefix, columns, run_time)
     return commit_ingest(rows, new, raw_path)
@@ -59,7 +59,7 @@ def load_history(spark: SparkSession, clean_rows: DataFrame, path: str) -> str:
     versions = history_versions(spark, path)
     if not versions:
         built = hist.build_history(clean_rows)
-        built = built.checkpoint(eager=True)
+        built = reliable_checkpoint(built)
         through = clean_rows.agg(F.max("load_time").alias("through"))
         commit_history(built.filter(~F.col("is_current")), built.filter(F.col("is_current")),
                        through, path, 0)
@@ -73,7 +73,7 @@ def load_history(spark: SparkSession, clean_rows: DataFrame, path: str) -> str:
     done = updates.agg(F.max("load_time").alias("through"))
     if through is not None:
         done = done.select(F.greatest(F.col("through"), F.lit(through)).alias("through"))
-    commit_history(new_closed, new_current.checkpoint(eager=True), done, path, versions[-1] + 1)
+    commit_history(new_closed, reliable_checkpoint(new_current), done, path, versions[-1] + 1)
     return "merged"
 
 
@@ -238,5 +238,5 @@ def customer_current_upsert(spark: SparkSession, tables_dir: str, root: str | No
     for rows in (clean.filter(F.col("load_time") < last), clean.filter(F.col("load_time") >= last),
                  clean.filter(F.col("load_time") >= last)):
         existing = T.read_latest(spark, path) if T.table_exists(spark, path) else None
-        T.write_version(upsert_current(existing, rows).checkpoint(eager=True), path)
+        T.write_version(reliable_checkpoint(upsert_current(existing, rows)), path)
     return T.read_latest(spark, path)

@@ -57,3 +57,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one job run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def reliable_checkpoint(df):
+    """Checkpoint ``df`` into the checkpoint folder, computing it only once.
+
+    A plain eager checkpoint computes the plan twice (once to count, once to
+    write).  Persisting first lets the write read the cached partitions; the
+    cache is released once the checkpoint files exist.  The result no longer
+    depends on the lineage, so a lost executor only re-reads files.
+    """
+    from pyspark import StorageLevel
+
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

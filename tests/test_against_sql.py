@@ -3,7 +3,7 @@
 import pytest
 
 from lakeshelf.operators import cleaning, history
-from lakeshelf.plans import customers, governance, inputs, quality, reports, sales
+from lakeshelf.plans import customers, governance, inputs, quality, reports
 from tests.oracle import assert_matches_sql
 
 CASES = [
