@@ -52,7 +52,7 @@ def test_query_matches_sql(spark, tables, query, sql):
     assert_matches_sql(query(spark, tables), sql, tables)
 
 
-@pytest.mark.parametrize("query,sql", CASES[:12], ids=[f"odd_{i}" for i in range(12)])
+@pytest.mark.parametrize("query,sql", CASES, ids=[f"odd_{i}" for i in range(len(CASES))])
 def test_query_matches_sql_on_odd_rows(spark, data_root, query, sql):
     odd = f"{data_root}/odd"
     assert_matches_sql(query(spark, odd), sql, odd)
