@@ -17,6 +17,7 @@ from lakeshelf.operators.ranking import global_position, top_k_dense
 from lakeshelf.operators.cleaning import CLEAN_INVOICES_SQL, INVOICE_DATE_SQL
 from lakeshelf.plans import inputs
 from lakeshelf.plans.sales import CURRENT_CUSTOMERS_SQL
+from lakeshelf.session import reliable_checkpoint
 
 def _zero() -> Column:
     return F.lit(0).cast("decimal(38,4)")
@@ -70,7 +71,9 @@ def rfm(lines: DataFrame, as_of: Column | None = None) -> DataFrame:
            .agg(F.max("invoice_date").alias("_last"), F.count_distinct("invoice_no").alias("frequency"),
                 F.coalesce(F.sum(_amount()), _zero()).alias("_monetary"))
            .withColumn("recency_days", F.datediff(ref, F.col("_last")).cast("int")))
-    n = per.select(F.count("*")).scalar()
+    # One row per customer, used by three orderings and the final join: computed once.
+    per = reliable_checkpoint(per)
+    n = F.lit(per.count())
 
     def score(df: DataFrame, order: list[Column], name: str) -> DataFrame:
         ranked = global_position(df, order, "_pos")
