@@ -52,8 +52,12 @@ def orphan_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of raw lines identical in the eight landing columns."""
-    return (inputs.raw_invoices(spark, tables_dir).groupBy(*INVOICE_LANDING_COLUMNS)
-            .agg(F.count("*").alias("copies"), F.count_distinct("source_file").alias("files"))
+    # Two-level count: per (line content, file) first, then per content, so no
+    # distinct aggregation has to expand every raw line.
+    per_file = (inputs.raw_invoices(spark, tables_dir).groupBy(*INVOICE_LANDING_COLUMNS, "source_file")
+                .agg(F.count("*").alias("_n")))
+    return (per_file.groupBy(*INVOICE_LANDING_COLUMNS)
+            .agg(F.sum("_n").alias("copies"), F.count("*").alias("files"))
             .filter(F.col("copies") >= 2))
 
 

@@ -55,10 +55,14 @@ def invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lifetime purchase summary per customer."""
-    return (_lines(spark, tables_dir).filter(F.col(KEY).isNotNull()).groupBy(KEY)
-            .agg(F.min("invoice_date").alias("first_date"), F.max("invoice_date").alias("last_date"),
-                 F.count_distinct("invoice_no").alias("invoices"), F.count("*").alias("lines"),
-                 F.sum("quantity").cast("bigint").alias("quantity"), _sum_amount())
+    # Per (customer, invoice) first, then per customer: invoices is a plain count.
+    per_invoice = (_lines(spark, tables_dir).filter(F.col(KEY).isNotNull()).groupBy(KEY, "invoice_no")
+                   .agg(F.min("invoice_date").alias("_first"), F.max("invoice_date").alias("_last"),
+                        F.count("*").alias("_lines"), F.sum("quantity").alias("_q"), _sum_amount("_a")))
+    return (per_invoice.groupBy(KEY)
+            .agg(F.min("_first").alias("first_date"), F.max("_last").alias("last_date"),
+                 F.count("invoice_no").alias("invoices"), F.sum("_lines").alias("lines"),
+                 F.sum("_q").cast("bigint").alias("quantity"), F.sum("_a").alias("_amount"))
             .select(KEY, "first_date", "last_date", "invoices", "lines", "quantity",
                     to_money(F.col("_amount")).alias("amount")))
 
