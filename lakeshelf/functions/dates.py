@@ -44,3 +44,12 @@ def utc_midnight(day: Column | str) -> Column:
 def month_start(day: Column | str) -> Column:
     """First day of the date's month."""
     return F.trunc(_c(day), "month")
+
+
+# Text form of an instant to the millisecond, as used in exported validity dates.
+MILLIS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
+
+
+def format_millis(ts: Column | str) -> Column:
+    """An instant as ``yyyy-MM-dd HH:mm:ss.SSS`` text in the session time zone."""
+    return F.date_format(_c(ts), MILLIS_FORMAT)
