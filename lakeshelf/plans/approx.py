@@ -50,14 +50,20 @@ def approx_top_products(spark: SparkSession, tables_dir: str, share: float = 0.0
     return counts.filter(F.col("lines") >= F.lit(share) * total)
 
 
-def stratified_sample(lines: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Whole invoices sampled per country: max(1, round(m * fraction)) of m.
+# Buckets per country for the sample threshold: the sampled count exceeds
+# its target by at most one bucket, about candidates / SAMPLE_BUCKETS.
+SAMPLE_BUCKETS = 100_000
+
 
-    Each invoice gets a repeatable pseudo-random key from the seed.  Only
-    invoices under a per-country threshold a few standard deviations above
-    ``fraction`` become candidates, and the smallest keys among those are
-    kept, so ranking touches about ``fraction`` of the data rather than
-    whole countries.
+def stratified_sample(lines: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Whole invoices sampled per country: about max(1, round(m * fraction)) of m.
+
+    Each invoice gets a repeatable pseudo-random key in [0, 1) from the seed.
+    Invoices under a per-country bound a few standard deviations above
+    ``fraction`` are candidates.  Candidate keys are counted in a fixed number
+    of buckets per country (a map-side aggregate), a running sum over those
+    buckets finds the first bucket that reaches the country's target, and
+    the candidates up to it are kept.  No step holds a whole country.
     """
     with_no = lines.filter(F.col("invoice_no").isNotNull())
     first = F.min(F.struct(F.col("stock_code").isNull(), F.col("stock_code"), F.col("country")))
@@ -67,14 +73,21 @@ def stratified_sample(lines: DataFrame, fraction: float = 0.01, seed: int = 17)
     sizes = invoices.groupBy("country").agg(F.count("*").alias("m"))
     target = F.greatest(F.lit(1), F.round(F.col("m") * fraction)).cast("bigint")
     margin = F.lit(6.0) * F.sqrt(F.lit(fraction * (1 - fraction)) / F.col("m")) + F.lit(8.0) / F.col("m")
-    sized = sizes.select("country", target.alias("k"), F.least(F.lit(1.0), F.lit(fraction) + margin).alias("t"))
-    # Null country is a stratum of its own, so the join is null-safe.
-    sized = sized.withColumnRenamed("country", "_country")
+    sized = sizes.select(F.col("country").alias("_country"), target.alias("k"),
+                         F.least(F.lit(1.0), F.lit(fraction) + margin).alias("t"))
+    # Null country is a stratum of its own, so the joins are null-safe.
     candidates = (invoices.join(sized, F.col("country").eqNullSafe(F.col("_country"))).drop("_country")
-                  .filter(F.col("u") < F.col("t")))
-    w = Window.partitionBy("country").orderBy("u", "invoice_no")
-    chosen = (candidates.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= F.col("k"))
-              .select("invoice_no"))
+                  .filter(F.col("u") < F.col("t"))
+                  .withColumn("_b", F.least(F.floor(F.col("u") / F.col("t") * SAMPLE_BUCKETS),
+                                            F.lit(SAMPLE_BUCKETS - 1)).cast("int")))
+    buckets = candidates.groupBy("country", "_b").agg(F.count("*").alias("_n"), F.first("k").alias("k"))
+    running = Window.partitionBy("country").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cuts = (buckets.withColumn("_cum", F.sum("_n").over(running))
+            .groupBy("country")
+            .agg(F.coalesce(F.min(F.when(F.col("_cum") >= F.col("k"), F.col("_b"))), F.max("_b")).alias("_cut"))
+            .withColumnRenamed("country", "_country"))
+    chosen = (candidates.join(cuts, F.col("country").eqNullSafe(F.col("_country")))
+              .filter(F.col("_b") <= F.col("_cut")).select("invoice_no"))
     return with_no.join(chosen, on="invoice_no", how="left_semi")
 
 
