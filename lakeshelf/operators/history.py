@@ -7,11 +7,10 @@ version.  A version is valid from its load time until the next version's,
 and the last one is current.  So re-sends add nothing, A -> B -> A keeps
 three versions and two versions in one load are chained, not both current.
 
-All of this is one window over ``customer_id``: one shuffle, then ``lag`` and
-``lead`` inside sorted partitions.  Window buffers spill to disk, so a key
-with a very long history is slow but safe.  The current attributes alone are
-an aggregate (``max`` of an ordered struct), which combines map-side and is
-immune to hot keys.
+The chain is a segmented scan over range-partitioned rows (see ``_chain``),
+so a key with a very long history is spread over many tasks.  The current
+attributes alone are an aggregate (``max`` of an ordered struct), which
+combines map-side and is immune to hot keys.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from lakeshelf.functions.dates import open_end
 from lakeshelf.operators.cleaning import CUSTOMER_ATTRIBUTES
+from lakeshelf.session import reliable_checkpoint
 
 KEY = "customer_id"
 HISTORY_COLUMNS = [KEY, *CUSTOMER_ATTRIBUTES, "load_time", "effective_date",
@@ -34,24 +34,66 @@ def same_values(left: list[Column], right: list[Column]) -> Column:
 
 
 def _order(extra_first: list[Column] | None = None) -> list[Column]:
-    return [*(extra_first or []), F.col("load_time").asc_nulls_first(),
-            F.col("source_file").asc_nulls_first(),
-            *[F.col(a).asc_nulls_first() for a in CUSTOMER_ATTRIBUTES]]
+    """History order: optional leading keys, then load time, source file, attributes.
+
+    Every column sorts ascending with nulls first, so the order can also be
+    expressed as one struct value, which Spark compares field by field.
+    """
+    return [*(extra_first or []), F.col("load_time"), F.col("source_file"),
+            *[F.col(a) for a in CUSTOMER_ATTRIBUTES]]
 
 
 def _chain(rows: DataFrame, order: list[Column]) -> DataFrame:
-    """Drop rows equal to their predecessor, then date the remaining versions."""
-    w = Window.partitionBy(KEY).orderBy(*order)
-    first = F.lag(F.lit(1)).over(w).isNull()
-    unchanged = same_values([F.lag(F.col(a)).over(w) for a in CUSTOMER_ATTRIBUTES],
+    """Drop rows equal to their predecessor, then date the remaining versions.
+
+    A segmented scan, so that no key has to fit in one task: rows are range
+    partitioned on (key, order) into segments, ``lag`` and ``lead`` run inside
+    each (key, segment), and the first and last rows of a segment learn their
+    neighbours from a per-(key, segment) summary, whose windows span at most
+    as many rows as there are segments.  A key with a huge history is thereby
+    spread over many tasks.
+    """
+    spark = rows.sparkSession
+    segments = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    attrs = F.struct(*[F.col(a) for a in CUSTOMER_ATTRIBUTES])
+    ranged = (rows.withColumn("_o", F.struct(*order))
+              .repartitionByRange(segments, F.col(KEY), F.col("_o"))
+              .withColumn("_seg", F.spark_partition_id()))
+    # Fix the segments once: both passes below must see the same ones.
+    ranged = reliable_checkpoint(ranged)
+    in_seg = Window.partitionBy(KEY, "_seg").orderBy("_o")
+    by_seg = Window.partitionBy(KEY).orderBy("_seg")
+
+    # Pass 1: is each row different from its predecessor?
+    last_rows = (ranged.groupBy(KEY, "_seg").agg(F.max(F.struct("_o", attrs.alias("a"))).alias("_last"))
+                 .select(KEY, "_seg", F.lag("_last.a").over(by_seg).alias("_seg_prev"),
+                         F.lag("_seg").over(by_seg).isNull().alias("_first_seg")))
+    scanned = (ranged.withColumn("_prev", F.lag(attrs).over(in_seg))
+               .withColumn("_rn", F.row_number().over(in_seg))
+               .join(last_rows, on=[KEY, "_seg"]))
+    prev = F.when(F.col("_rn") == 1, F.col("_seg_prev")).otherwise(F.col("_prev"))
+    first = (F.col("_rn") == 1) & F.col("_first_seg")
+    unchanged = same_values([prev.getField(a) for a in CUSTOMER_ATTRIBUTES],
                             [F.col(a) for a in CUSTOMER_ATTRIBUTES])
-    kept = rows.withColumn("_keep", first | ~unchanged).filter("_keep").drop("_keep")
-    nxt = F.lead(F.col("effective_date")).over(w)
-    return (kept.withColumn("_next", nxt)
-            .withColumn("version_seq", F.row_number().over(w))
-            .withColumn("expiration_date", F.coalesce(F.col("_next"), open_end()))
-            .withColumn("is_current", F.col("_next").isNull())
-            .drop("_next"))
+    kept = reliable_checkpoint(
+        scanned.filter(first | ~unchanged).drop("_prev", "_rn", "_seg_prev", "_first_seg"))
+
+    # Pass 2: each kept version expires when the next kept version starts.
+    firsts = (kept.groupBy(KEY, "_seg")
+              .agg(F.min(F.struct("_o", "effective_date")).alias("_f"), F.count("*").alias("_n")))
+    following = by_seg.rowsBetween(1, Window.unboundedFollowing)
+    before = by_seg.rowsBetween(Window.unboundedPreceding, -1)
+    links = firsts.select(KEY, "_seg",
+                          F.first("_f.effective_date", ignorenulls=True).over(following).alias("_seg_next"),
+                          F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    dated = (kept.withColumn("_next_in", F.lead("effective_date").over(in_seg))
+             .withColumn("_rn", F.row_number().over(in_seg))
+             .join(links, on=[KEY, "_seg"]))
+    nxt = F.coalesce(F.col("_next_in"), F.col("_seg_next"))
+    return (dated.withColumn("expiration_date", F.coalesce(nxt, open_end()))
+            .withColumn("is_current", nxt.isNull())
+            .withColumn("version_seq", (F.col("_offset") + F.col("_rn")).cast("int"))
+            .drop("_o", "_seg", "_next_in", "_rn", "_seg_next", "_offset"))
 
 
 def build_history(clean: DataFrame, with_sequence: bool = False) -> DataFrame:
@@ -104,13 +146,14 @@ def merge_history(history: DataFrame, updates: DataFrame) -> tuple[DataFrame, Da
     new_rows = (updates.select(KEY, *CUSTOMER_ATTRIBUTES, "load_time", "source_file")
                 .withColumn("effective_date", F.col("load_time"))
                 .withColumn("_old", F.lit(False)))
-    both = current.unionByName(new_rows)
-    by_key = Window.partitionBy(KEY)
-    cur_time = F.max(F.when(F.col("_old"), F.col("load_time"))).over(by_key)
-    usable = both.withColumn("_cur", cur_time).filter(
-        F.col("_old") | F.col("_cur").isNull() | (F.col("load_time") > F.col("_cur")))
+    # Each key has one current version, so its load time joins to the updates
+    # without a per-key window; updates not newer than it are dropped.
+    cur_time = current.select(KEY, F.col("load_time").alias("_cur"))
+    newer = (new_rows.join(cur_time, on=KEY, how="left")
+             .filter(F.col("_cur").isNull() | (F.col("load_time") > F.col("_cur"))).drop("_cur"))
+    usable = current.unionByName(newer)
     # The old current row sorts first: every usable update is strictly newer.
-    chained = _chain(usable, _order([F.col("_old").desc()])).select(*HISTORY_COLUMNS, "_old")
+    chained = _chain(usable, _order([~F.col("_old")])).select(*HISTORY_COLUMNS, "_old")
     new_current = chained.filter("is_current").drop("_old")
     new_closed = chained.filter(~F.col("is_current")).drop("_old")
     return new_closed, new_current
