@@ -43,10 +43,41 @@ def _order(extra_first: list[Column] | None = None) -> list[Column]:
             *[F.col(a) for a in CUSTOMER_ATTRIBUTES]]
 
 
+# Largest number of rows one key may have for its chain to run as a single
+# window in one task; keys beyond it use the segmented scan.
+HOT_KEY_ROWS = 1_000_000
+
+
 def _chain(rows: DataFrame, order: list[Column]) -> DataFrame:
     """Drop rows equal to their predecessor, then date the remaining versions.
 
-    A segmented scan, so that no key has to fit in one task: rows are range
+    One aggregate measures the largest key.  When every key fits the bound,
+    a single window per key does the work; otherwise the segmented scan
+    spreads hot keys over many tasks.  Both give the same rows.
+    """
+    largest = rows.groupBy(KEY).count().agg(F.max("count")).first()[0]
+    if largest is None or largest <= HOT_KEY_ROWS:
+        return _chain_window(rows, order)
+    return _chain_segmented(rows, order)
+
+
+def _chain_window(rows: DataFrame, order: list[Column]) -> DataFrame:
+    """The chain as one window per key: one shuffle, ``lag`` and ``lead`` in sorted partitions."""
+    w = Window.partitionBy(KEY).orderBy(*[c.asc_nulls_first() for c in order])
+    first = F.lag(F.lit(1)).over(w).isNull()
+    unchanged = same_values([F.lag(F.col(a)).over(w) for a in CUSTOMER_ATTRIBUTES],
+                            [F.col(a) for a in CUSTOMER_ATTRIBUTES])
+    kept = rows.withColumn("_keep", first | ~unchanged).filter("_keep").drop("_keep")
+    nxt = F.lead(F.col("effective_date")).over(w)
+    return (kept.withColumn("_next", nxt)
+            .withColumn("version_seq", F.row_number().over(w))
+            .withColumn("expiration_date", F.coalesce(F.col("_next"), open_end()))
+            .withColumn("is_current", F.col("_next").isNull())
+            .drop("_next"))
+
+
+def _chain_segmented(rows: DataFrame, order: list[Column]) -> DataFrame:
+    """The chain as a segmented scan, so that no key has to fit in one task: rows are range
     partitioned on (key, order) into segments, ``lag`` and ``lead`` run inside
     each (key, segment), and the first and last rows of a segment learn their
     neighbours from a per-(key, segment) summary, whose windows span at most

@@ -60,3 +60,27 @@ def test_gold_scan_reads_only_needed_columns(spark, tables):
     plan = _plan(sales.gold_sales(spark, tables))
     scan = [line for line in plan.splitlines() if "invoice_rows" in line][0]
     assert "Description" not in scan and "StockCode" not in scan and "source_file" not in scan
+
+
+def test_segmented_chain_equals_window_chain(spark, tables, monkeypatch):
+    from lakeshelf.plans import inputs
+    clean = inputs.clean_customer_rows(spark, tables)
+    plain = history.build_history(clean, with_sequence=True).collect()
+    monkeypatch.setattr(history, "HOT_KEY_ROWS", 0)
+    segmented = history.build_history(clean, with_sequence=True).collect()
+    assert normalize(plain) == normalize(segmented)
+    cut = clean.select(F.max("load_time")).first()[0]
+    before = history.build_history(clean.filter(F.col("load_time") < F.lit(cut)))
+    merged = history.merge_into_history(before, clean.filter(F.col("load_time") >= F.lit(cut)))
+    full = history.build_history(clean)
+    assert normalize(merged.collect()) == normalize(full.select(*merged.columns).collect())
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(ROW, min_size=1, max_size=25))
+def test_segmented_chain_on_generated_rows(spark, rows):
+    clean = _frame(spark, rows).withColumn("effective_date", F.col("load_time"))
+    cols = [*history.HISTORY_COLUMNS, "version_seq"]
+    plain = history._chain_window(clean, history._order()).select(*cols).collect()
+    seg = history._chain_segmented(clean, history._order()).select(*cols).collect()
+    assert normalize(plain) == normalize(seg)
