@@ -3,7 +3,7 @@
 All fitting runs on Spark: features are aggregates over cleaned lines, and
 models come from Spark MLlib (k-means, logistic regression, ALS) or from
 closed-form aggregates (least-squares trends, rolling baselines), so the
-training data never passes through the driver.
+training data never passes through Spark's driver.
 """
 
 from __future__ import annotations
