@@ -87,7 +87,9 @@ def reader_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 READER_GROUPS_SQL = """
-SELECT principal, list_sort(list_distinct(list(group_name) FILTER (WHERE group_name IS NOT NULL))) AS groups,
+SELECT principal,
+       coalesce(list_sort(list_distinct(list(group_name) FILTER (WHERE group_name IS NOT NULL))),
+                CAST([] AS VARCHAR[])) AS groups,
        coalesce(bool_or(group_name = 'admin'), false) AS is_admin
 FROM memberships GROUP BY principal
 """
