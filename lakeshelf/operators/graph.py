@@ -16,26 +16,34 @@ from pyspark.sql import DataFrame, functions as F
 from lakeshelf.session import reliable_checkpoint
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.filter(F.col("src") != F.col("dst")).distinct()
+def _oriented(edges: DataFrame) -> DataFrame:
+    """Every edge once, from its greater to its lesser node."""
+    return edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")) \
+        .filter(F.col("src") != F.col("dst")).distinct()
+
+
+def _to_least(neighbours: DataFrame) -> DataFrame:
+    """Join each ``(src, dst)`` with the least node among src and its neighbours, as ``m``.
+
+    The least nodes are checkpointed first: the join then has plain shuffles on
+    both sides, so the neighbours of a very large hub are split over tasks.
+    """
+    least = reliable_checkpoint(neighbours.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m")))
+    return neighbours.join(least, on="src")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    both = _undirected(edges)
-    mins = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
-    return (both.join(mins, on="src").filter(F.col("dst") > F.col("src"))
-            .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-            .filter(F.col("src") != F.col("dst")).distinct())
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return _oriented(_to_least(both).filter("dst > src").select(F.col("dst").alias("src"), F.col("m").alias("dst")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    oriented = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")) \
-        .filter(F.col("src") != F.col("dst")).distinct()
-    mins = oriented.groupBy("src").agg(F.min("dst").alias("m"))
-    to_min = oriented.join(mins, on="src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    own = mins.select("src", F.col("m").alias("dst"))
-    return to_min.unionByName(own).filter(F.col("src") != F.col("dst")).distinct()
+    return _oriented(_to_least(edges).select(F.explode(F.array("src", "dst")).alias("src"), F.col("m").alias("dst")))
+
+
+def _state(edges: DataFrame) -> tuple:
+    """Equal for equal edge sets."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -44,19 +52,19 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     ``edges`` has columns ``src`` and ``dst`` of one orderable type.
     Returns ``(node, component)`` for every node that is in an edge.
     """
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    current = reliable_checkpoint(edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct())
+    edges = reliable_checkpoint(edges.select("src", "dst").distinct())
+    current, state = reliable_checkpoint(_oriented(edges)), None
     for _ in range(max_rounds):
-        nxt = reliable_checkpoint(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        before, state = state, _state(current)
+        if before == state or not state[0]:
             break
+        current = reliable_checkpoint(_small_star(reliable_checkpoint(_large_star(current))))
     else:
         raise RuntimeError("connected components did not converge")
-    labels = current.groupBy("src").agg(F.min("dst").alias("component"))
-    return (nodes.join(labels, nodes["node"] == labels["src"], "left")
-            .select("node", F.coalesce(F.col("component"), F.col("node")).alias("component")))
+    # Every node but the least of its component now has one edge, to that least node.
+    loops = edges.filter("src = dst").select("src", "dst")
+    return (current.unionByName(current.select(F.col("dst").alias("src"), "dst")).unionByName(loops)
+            .groupBy("src").agg(F.min("dst").alias("component")).select(F.col("src").alias("node"), "component"))
 
 
 # Largest node count whose score vector is broadcast to every task (about
