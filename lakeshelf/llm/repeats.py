@@ -8,13 +8,13 @@ runs with equal anchors, so:
 
 * A run that repeats as a whole is removed from all places but the first.
 * A run whose anchor occurs in no other run holds nothing that repeats.
-* The other runs, at the edges of what repeats, go to shards.  Each shard builds a
-  suffix array (Larsson and Sadakane, 1999) with common prefixes (Kasai et al., 2001),
-  which groups equal strings.  Sorted shards are merged by binary search within a
-  task, and by a shuffle between tasks.
+* The other runs, at the edges of what repeats, go to shards by their anchor.  Each
+  shard builds a suffix array (Larsson and Sadakane, 1999) with common prefixes (Kasai
+  et al., 2001), which groups equal strings.  An anchor with too many runs for one
+  shard takes several, merged by binary search.
 
-Every step first drops the copies that a task sees itself, so a passage in very many
-documents sends one row from each task.
+Tasks drop the copies that they see themselves before the shuffle, so a passage in
+very many documents sends few rows.
 """
 
 from __future__ import annotations
@@ -36,11 +36,22 @@ MATCH = 100
 ANCHOR = 32
 #: Bytes of text in a suffix array, at most.
 SHARD_BYTES = 1 << 21
-#: Strings that a task remembers while it merges its shards.
+#: Strings of one anchor that a task remembers while it merges shards; what exceeds them is merged by a shuffle.
 MERGED_ROWS = 1_000_000
 
-RUN = pa.schema([("anchor", pa.int64()), ("run", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()),
-                 ("n", pa.int64()), ("later", pa.bool_())])
+#: Two keys, a document, and a place in it: the run's start, its number of strings and whether it has an earlier copy,
+#: in one number, which keeps the largest shuffle small.
+RUN = pa.schema([(name, pa.int64()) for name in ("anchor", "run", "doc_id", "place")])
+RUN_TYPE = "anchor long, run long, doc_id long, place long"
+
+
+def _run_rows(anchor: np.ndarray, run: np.ndarray, doc: np.ndarray, start: np.ndarray, n: np.ndarray,
+              later: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows of runs; a run with an earlier copy gets a key of its own, which spreads such rows."""
+    anchor = np.where(later, start * 0x9E3779B1 + doc, anchor) & 0xFFFFFFFFFFFF
+    columns = (anchor, np.where(later, 0, run), doc, start << 32 | n << 1 | later)
+    for at in range(0, len(n), 50_000):
+        yield pa.RecordBatch.from_arrays([pa.array(c[at:at + 50_000]) for c in columns], schema=RUN)
 
 
 def content_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,9 +110,7 @@ def _read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found.append([digest(anchor, anchor + ANCHOR), digest(first, first + n + MATCH - 1), ids[a:b][row], first - inner[row], n])
         anchor, run, doc, start, n = map(np.concatenate, zip(*found))
         later = _later([run, anchor], doc, start)
-        anchor = np.where(later, start * 0x9E3779B1 + doc, anchor)
-        for at in range(0, len(n), 50_000):
-            yield pa.RecordBatch.from_arrays([pa.array(c[at:at + 50_000]) for c in (anchor, run, doc, start, n, later)], schema=RUN)
+        yield from _run_rows(anchor, run, doc, start, n, later)
 
 
 def suffix_array(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,88 +167,119 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, rank: np.ndarray, start
     return prefix
 
 
-def _string_keys(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two 64-bit hashes of the strings that start at these places."""
-    views = memoryview(data.tobytes())
-    both = b"".join(xxhash.xxh3_128_digest(views[a:a + MATCH]) for a in at.tolist())
-    keys = np.frombuffer(both, np.int64).reshape(-1, 2)
-    return keys[:, 0], keys[:, 1]
-
+def shard_strings(pieces: list[bytes], doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Strings of a shard of pieces, which begin at (doc, start).
 
-def shard_strings(pieces: list[bytes], doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Strings of a shard of pieces at (doc, start): two keys, place, and whether an earlier place in the shard has the same."""
+    Returns the shard's bytes and for each string its place in them, its piece, and whether an earlier one is equal.
+    """
     data = np.frombuffer(b"".join(pieces), np.uint8)
     sizes = np.array([len(p) for p in pieces])
     begins = np.cumsum(sizes) - sizes
     order, rank = suffix_array(data)
     group = np.cumsum(common_prefixes(data, order, rank, begins) < MATCH)
     piece = np.repeat(np.arange(len(pieces)), sizes)
-    offset = np.arange(len(data)) - begins[piece]
-    inside = (offset + MATCH <= sizes[piece])[order]
+    inside = (np.arange(len(data)) + MATCH <= (begins + sizes)[piece])[order]
     at, group = order[inside], group[inside]
-    docs, starts = doc[piece[at]], start[piece[at]] + offset[at]
-    later = _later([group], docs, starts)
-    first = np.flatnonzero(~later)
-    keys = np.zeros((2, len(at)), np.int64)
-    keys[:, first] = _string_keys(data, at[first])
-    return keys[0], keys[1], docs, starts, later
-
-
-def _sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents with the runs to compare in, their strings out; see :func:`_read_runs` for the marks."""
-    known = [np.zeros(0, np.int64)] * 4  # keys and places of strings seen in this task, sorted by the first key
-
-    def shard(pieces: list[bytes], doc: list[int], start: list[int]) -> pa.RecordBatch:
-        nonlocal known
-        one, two, docs, starts, later = shard_strings(pieces, np.array(doc), np.array(start))
-        # Binary search in what earlier shards had; of two equal strings the later one is marked here.
-        if len(known[0]):
-            at = np.minimum(np.searchsorted(known[0], one), len(known[0]) - 1)
-            later |= (known[0][at] == one) & (known[1][at] == two) & ((known[2][at] < docs) | ((known[2][at] == docs) & (known[3][at] < starts)))
-        new = np.flatnonzero(~later)
-        merged = [np.concatenate([a, b[new]]) for a, b in zip(known, (one, two, docs, starts))]
-        sort = np.lexsort(merged[::-1])
-        keep = sort[np.concatenate([[True], np.diff(merged[0][sort]) != 0])] if len(sort) else sort
-        known = [m[keep] for m in merged] if len(keep) <= MERGED_ROWS else [m[:0] for m in merged]
-        one = np.where(later, starts * 0x9E3779B1 + docs, one)
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (one, two, docs, starts, np.ones(len(one), np.int64), later)], schema=RUN)
-
-    pieces, doc, start, held = [], [], [], 0
+    piece = piece[at]
+    return data, at, piece, _later([group], doc[piece], start[piece] + at - begins[piece])
+
+
+def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents with their contested runs in, the runs' text out."""
+    schema = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("piece", pa.binary())])
     for batch in batches:
         for at in range(0, len(batch), 256):
             rows = batch.slice(at, 256)
             data, bounds = text_bytes(rows.column(1))
-            for i, (doc_id, runs) in enumerate(zip(rows.column(0).to_pylist(), rows.column(2).to_pylist())):
-                text = data[bounds[i]:bounds[i + 1]]
-                for run in runs:
-                    piece = text[run["start"]:run["start"] + run["n"] + MATCH - 1].tobytes()
-                    if len(piece) == run["n"] + MATCH - 1:
-                        pieces.append(piece)
-                        doc.append(doc_id)
-                        start.append(run["start"])
-                        held += len(piece)
-                    if held >= SHARD_BYTES:
-                        yield shard(pieces, doc, start)
-                        pieces, doc, start, held = [], [], [], 0
-    if pieces:
-        yield shard(pieces, doc, start)
+            found = [(run["anchor"], doc_id, run["start"], data[bounds[i] + run["start"]:][:run["n"] + MATCH - 1].tobytes())
+                     for i, (doc_id, runs) in enumerate(zip(rows.column(0).to_pylist(), rows.column(2).to_pylist())) for run in runs
+                     if bounds[i] + run["start"] + run["n"] + MATCH - 1 <= bounds[i + 1]]
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], schema[k].type) for k in range(4)], schema=schema)
+
+
+class _Known:
+    """Strings of the anchor whose runs continue in the next shard, sorted by their hashes."""
+
+    def __init__(self) -> None:
+        self.anchor, self.keys, self.full = None, np.zeros((0, 2), np.int64), False
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(keys), bool)
+        at = np.minimum(np.searchsorted(self.keys[:, 0], keys[:, 0]), len(self.keys) - 1)
+        return (self.keys[at] == keys).all(1)
+
+    def add(self, keys: np.ndarray) -> None:
+        keys = np.concatenate([self.keys, keys])
+        self.keys = keys[np.argsort(keys[:, 0])]
+        self.full = len(self.keys) > MERGED_ROWS
+
+
+def _search_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Pieces sorted by anchor and place in; runs of strings with an earlier copy out.
+
+    Strings of an anchor that outgrows what a task remembers come out with their hashes as keys, still to be compared.
+    """
+    known = _Known()
+
+    def search(pieces: list[bytes], anchor: np.ndarray, doc: np.ndarray, start: np.ndarray) -> Iterator[pa.RecordBatch]:
+        data, at, piece, later = shard_strings(pieces, doc, start)
+        sizes = np.array([len(p) for p in pieces])
+        docs, starts, anchors = doc[piece], start[piece] + at - (np.cumsum(sizes) - sizes)[piece], anchor[piece]
+        view = memoryview(data.tobytes())
+
+        def hashes(rows: np.ndarray) -> np.ndarray:
+            digests = b"".join(xxhash.xxh3_128_digest(view[a:a + MATCH]) for a in at[rows].tolist())
+            return np.frombuffer(digests, np.int64).reshape(-1, 2)
+
+        # Earlier shards hold earlier places only, so what they have is an earlier copy.
+        same = np.flatnonzero(~later & (anchors == known.anchor)) if known.anchor is not None else np.zeros(0, np.int64)
+        keys = hashes(same)
+        held = known.holds(keys)
+        later[same[held]] = True
+        if known.full:
+            rest = same[~held]
+            yield from _run_rows(keys[~held, 0], keys[~held, 1], docs[rest], starts[rest], np.ones(len(rest), np.int64), later[rest])
+        if anchor[-1] != known.anchor:
+            known.__init__()
+            known.anchor = anchor[-1]
+        if not known.full:
+            known.add(hashes(np.flatnonzero(~later & (anchors == known.anchor))))
+        found = np.flatnonzero(later)
+        found = found[np.lexsort([starts[found], docs[found]])]
+        docs, starts = docs[found], starts[found]
+        first = np.flatnonzero(np.concatenate([[True], (docs[1:] != docs[:-1]) | (starts[1:] != starts[:-1] + 1)])) if len(found) else found
+        n = np.diff(np.append(first, len(found)))
+        yield from _run_rows(first, first, docs[first], starts[first], n, np.ones(len(first), bool))
+
+    rows: list[tuple] = []
+    held = 0
+    for batch in batches:
+        for row in zip(*(column.to_pylist() for column in batch.columns)):
+            rows.append(row)
+            held += len(row[3])
+            if held >= shard_bytes:
+                anchor, doc, start, pieces = zip(*rows)
+                yield from search(pieces, *map(np.array, (anchor, doc, start)))
+                rows, held = [], 0
+    if rows:
+        anchor, doc, start, pieces = zip(*rows)
+        yield from search(pieces, *map(np.array, (anchor, doc, start)))
 
 
 def _marked(rows: DataFrame) -> DataFrame:
-    """Mark rows with an earlier copy as ``later``, and rows whose anchor has several runs as ``contested``."""
-    copies = Window.partitionBy("anchor", "run").orderBy("doc_id", "start")
+    """Unpack rows of runs; ``later`` if an earlier copy exists, ``contested`` if the anchor has several runs."""
+    copies = Window.partitionBy("anchor", "run").orderBy("doc_id", "place")
     anchors = Window.partitionBy("anchor")
-    place = F.struct("doc_id", "start")
-    return rows.withColumn("first", F.first(place).over(copies)) \
+    at = F.struct("doc_id", F.shiftright("place", 32).alias("start"))
+    return rows.withColumn("first", F.first(at).over(copies)) \
         .withColumn("contested", F.min("run").over(anchors) != F.max("run").over(anchors)) \
-        .select("doc_id", "start", "n", (F.col("later") | (F.col("first") != place)).alias("later"), "contested")
-
-
-def _by_document(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias(name))
+        .select("anchor", "doc_id", F.shiftright("place", 32).alias("start"),
+                F.shiftright("place", 1).bitwiseAND(F.lit(0x7FFFFFFF)).alias("n"),
+                ((F.col("place") % 2 == 1) | (F.col("first") != at)).alias("later"), "contested")
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Each document's ``doc_id``, ``text`` and ``repeats``: starts of strings of 100 bytes that also start earlier.
 
     Earlier means in a document with a lesser doc_id, or before in the same text.  ``repeats`` lists them as
@@ -249,13 +289,19 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     spark, path = docs.sparkSession, new_workspace(docs.sparkSession, "repeats")
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     known = docs.filter("doc_id is not null")
-    kind = "anchor long, run long, doc_id long, start long, n long, later boolean"
-    _marked(known.mapInArrow(_read_runs, kind)).filter("later or contested").write.parquet(f"{path}/runs")
-    runs = spark.read.parquet(f"{path}/runs")
-    contested = known.join(_by_document(runs.filter("not later"), "runs"), "doc_id").select("doc_id", "text", "runs")
-    _marked(contested.mapInArrow(_sort_shards, kind)).filter("later").select("doc_id", "start", "n").write.parquet(f"{path}/strings")
-    repeats = runs.filter("later").select("doc_id", "start", "n").unionByName(spark.read.parquet(f"{path}/strings"))
-    return docs.join(_by_document(repeats, "repeats"), "doc_id", "left")
+    _marked(known.mapInArrow(_read_runs, RUN_TYPE)).filter("later or contested") \
+        .select("doc_id", "start", "n", F.when(~F.col("later"), F.col("anchor")).alias("anchor")).write.parquet(path)
+    runs = spark.read.parquet(path)
+    contested = runs.filter("anchor is not null").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("runs"))
+    pieces = known.join(contested, "doc_id").select("doc_id", "text", "runs") \
+        .mapInArrow(_cut_pieces, "anchor long, doc_id long, start long, piece binary") \
+        .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
+    strings = _marked(pieces.mapInArrow(lambda batches: _search_shards(batches, shard_bytes), RUN_TYPE)).filter("later")
+    repeats = runs.filter("anchor is null").select("doc_id", "start", "n").unionByName(strings.select("doc_id", "start", "n")) \
+        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("repeats"))
+    # Both joins read the documents by the same shuffle.
+    nothing = F.lit(None).cast(repeats.schema["repeats"].dataType).alias("repeats")
+    return known.join(repeats, "doc_id", "left").unionByName(docs.filter("doc_id is null").select("doc_id", "text", nothing))
 
 
 def removed_runs(size: int, repeats: list[dict] | None) -> list[tuple[int, int]]:
