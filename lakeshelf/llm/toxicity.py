@@ -10,7 +10,6 @@ Altschul give for such segments; what exceeds it is the evidence of the document
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -121,7 +120,8 @@ def train(sample: pd.DataFrame) -> ToxicityModel:
     """Learn from columns ``text`` and ``label`` (1: toxic).  Without both labels, every score is the share of label 1."""
     sample = sample.drop_duplicates("text")
     toxic = sample["label"].to_numpy(int) == 1
-    texts = [words_of(t.encode("utf-8", "replace")) for t in sample["text"]]
+    pool: dict[bytes, bytes] = {}  # equal words share one object, which keeps the driver's memory low
+    texts = [[pool.setdefault(w, w) for w in words_of(t.encode("utf-8", "replace"))] for t in sample["text"]]
     if not toxic.any() or toxic.all():
         share = (toxic.sum() + 0.5) / (len(toxic) + 1)
         return ToxicityModel({}, -0.01, slope=0.0, intercept=float(np.log(share / (1 - share))))
