@@ -8,6 +8,8 @@ from pyspark.sql import Column, functions as F
 # month, hour and minute may have one or two digits and the year is taken
 # literally (a two-digit year is year 23, not 2023).
 DAY_FIRST_PATTERN = "d-M-y H.m"
+# The parser alone would also read a day such as 003.
+DAY_FIRST_SHAPE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]+ [0-9]{1,2}\.[0-9]{1,2}\z"
 
 # The open end of a validity range: 9999-12-31 23:59:59 UTC, in epoch seconds.
 OPEN_END_EPOCH_SECONDS = 253402300799
@@ -23,7 +25,8 @@ def parse_day_first(text: Column | str) -> Column:
     Parsing is strict: padding, a missing time, ISO text and impossible dates
     such as 31 February all give null rather than an error.
     """
-    return F.to_date(F.try_to_timestamp(_c(text), F.lit(DAY_FIRST_PATTERN)))
+    shaped = F.when(_c(text).rlike(DAY_FIRST_SHAPE), _c(text))
+    return F.to_date(F.try_to_timestamp(shaped, F.lit(DAY_FIRST_PATTERN)))
 
 
 def open_end() -> Column:

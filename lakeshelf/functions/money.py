@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 from pyspark.sql.types import DecimalType
 
-# Scale kept for a unit price: prices carry at most two decimals, four leaves room.
-PRICE_TYPE = DecimalType(18, 4)
+# Ten decimals and 17 digits before them; times a quantity this still fits the widest decimal.
+PRICE_TYPE = DecimalType(27, 10)
 
 
 def exact_price(price: Column | str) -> Column:
@@ -30,7 +30,3 @@ def to_money(amount: Column) -> Column:
     """Round an exact amount half away from zero to cents and return a double."""
     return F.round(amount, 2).cast("double")
 
-
-def exact_sum(amount: Column) -> Column:
-    """Exact sum of decimal amounts (nulls ignored; null when all are null)."""
-    return F.sum(amount)

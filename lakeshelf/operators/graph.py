@@ -67,11 +67,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             .groupBy("src").agg(F.min("dst").alias("component")).select(F.col("src").alias("node"), "component"))
 
 
-# Largest node count whose score vector is broadcast to every task (about
-# 16 bytes of payload per node); bigger graphs join scores by shuffle.
-BROADCAST_NODES = 5_000_000
-
-
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 500,
              check_every: int = 5) -> DataFrame:
     """Weighted PageRank on an undirected graph given as ``(src, dst, w)`` pairs.
@@ -82,9 +77,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
     stops when the largest relative change over one step is below ``tol``
     (the remaining error is then about tol * d / (1 - d)).
 
-    The flow table is partitioned by receiving node once; when the score
-    vector is small enough it is broadcast, so each step is one map stage
-    that sums inflows inside the existing partitions.
+    The flow table is partitioned by receiving node once; while Spark finds the
+    score vector small enough to broadcast, each step is one map stage that
+    sums inflows inside the existing partitions.  Raises if ``max_iter`` steps
+    don't reach ``tol``.
     """
     spark = edges.sparkSession
     both = (edges.select("src", "dst", "w")
@@ -97,15 +93,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
                 (F.col("w") / F.col("total_w")).alias("share"))
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "node"))
     n = totals.count()
-    small = n <= BROADCAST_NODES
     weight_sum = totals.select(F.sum("total_w")).first()[0]
     scores = reliable_checkpoint(
         totals.select(F.col("src").alias("node"), (F.col("total_w") / F.lit(weight_sum)).alias("score")))
     base, d = (1 - damping) / n, damping
     for it in range(1, max_iter + 1):
         givers = scores.select(F.col("node").alias("giver"), F.col("score").alias("_s"))
-        if small:
-            givers = F.broadcast(givers)
         step = (flows.join(givers, on="giver")
                 .groupBy("node").agg(F.sum(F.col("_s") * F.col("share")).alias("inflow"))
                 .select("node", (F.lit(base) + F.lit(d) * F.col("inflow")).alias("score")))
@@ -121,5 +114,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
             scores.unpersist()
         scores = new
         if (it % check_every == 0 or it == max_iter) and (delta is None or delta < tol):
-            break
-    return scores
+            return scores
+    raise RuntimeError("PageRank did not converge")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from lakeshelf.functions.money import line_amount
 from lakeshelf.operators.history import KEY
 from lakeshelf.plans import inputs
+from lakeshelf.session import reliable_checkpoint
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -45,9 +46,9 @@ def approx_top_products(spark: SparkSession, tables_dir: str, share: float = 0.0
     the report keeps exactly the products at or above the share.
     """
     lines = inputs.clean_invoice_lines(spark, tables_dir)
-    counts = lines.groupBy("stock_code").agg(F.count("*").alias("lines"))
-    total = lines.select(F.count("*")).scalar()
-    return counts.filter(F.col("lines") >= F.lit(share) * total)
+    counts = reliable_checkpoint(lines.groupBy("stock_code").agg(F.count("*").alias("lines")))
+    total = counts.agg(F.coalesce(F.sum("lines"), F.lit(0))).first()[0]
+    return counts.filter(F.col("lines") >= share * total)
 
 
 # Buckets per country for the sample threshold: the sampled count exceeds

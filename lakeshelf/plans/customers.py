@@ -95,8 +95,8 @@ def same_load_customer_conflicts(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 # Well-formed values: SSN as ddd-dd-dddd; IPv4 as four numbers 0-255 joined by dots.
-SSN_PATTERN = r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"
-IPV4_PATTERN = r"^(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])){3}$"
+SSN_PATTERN = r"^[0-9]{3}-[0-9]{2}-[0-9]{4}\z"
+IPV4_PATTERN = r"^(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])){3}\z"
 
 
 def format_issues(clean: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from lakeshelf.operators.cleaning import CLEAN_INVOICES_SQL
 from lakeshelf.operators.history import KEY
 from lakeshelf.plans import inputs
 from lakeshelf.plans.customers import normalized_email
+from lakeshelf.session import reliable_checkpoint
 
 
 def copurchase_pairs(lines: DataFrame, min_invoices: int = 5) -> DataFrame:
@@ -67,8 +68,9 @@ def identity_clusters(current: DataFrame) -> DataFrame:
     group-by on the email gives them without iterating or pairing.
     """
     keyed = current.select(KEY, normalized_email(F.col("email")).alias("_email"))
-    groups = (keyed.filter(F.col("_email").isNotNull()).groupBy("_email")
-              .agg(F.min(KEY).alias("cluster_id"), F.count("*").alias("cluster_size")))
+    # Checkpointed, so that the customers of one very common email are split over tasks in the join.
+    groups = reliable_checkpoint(keyed.filter(F.col("_email").isNotNull()).groupBy("_email")
+                                 .agg(F.min(KEY).alias("cluster_id"), F.count("*").alias("cluster_size")))
     return (keyed.join(groups, on="_email", how="left")
             .select(KEY, F.coalesce("cluster_id", F.col(KEY)).alias("cluster_id"),
                     F.coalesce("cluster_size", F.lit(1)).cast("bigint").alias("cluster_size")))

@@ -20,6 +20,7 @@ from lakeshelf.functions.money import line_amount, to_money
 from lakeshelf.operators.history import KEY
 from lakeshelf.plans import inputs
 from lakeshelf.session import reliable_checkpoint
+from lakeshelf.operators.ranking import global_position
 
 FEATURES = ["recency_days", "frequency", "monetary", "tenure_days", "lines"]
 
@@ -154,8 +155,9 @@ def product_recommendations(spark: SparkSession, tables_dir: str, k: int = 5, se
         F.col(KEY).isNotNull() & F.col("stock_code").isNotNull())
     bought = lines.groupBy(KEY, "stock_code").agg(F.sum("quantity").cast("double").alias("quantity"))
     indexer = StringIndexer(inputCol="stock_code", outputCol="item", stringOrderType="alphabetAsc").fit(bought)
-    # ALS takes 32-bit ids; customer ids beyond that range fail the cast loudly.
-    data = reliable_checkpoint(indexer.transform(bought).withColumn("user", F.col(KEY).cast("int")))
+    # ALS takes 32-bit ids, so customers are numbered.
+    numbers = global_position(bought.select(KEY).distinct(), [F.col(KEY)], "user")
+    data = reliable_checkpoint(indexer.transform(bought).join(numbers.withColumn("user", F.col("user").cast("int")), on=KEY))
     als = ALS(userCol="user", itemCol="item", ratingCol="quantity", implicitPrefs=True, rank=10,
               maxIter=10, regParam=0.1, seed=seed, coldStartStrategy="drop")
     model = als.fit(data)

@@ -24,12 +24,13 @@ from lakeshelf.sources.tables import read_input
 
 def ingest_new_files(spark: SparkSession, lines: DataFrame, listing: DataFrame, raw_path: str,
                      prefix: str, columns: list[tuple[str, str]], run_time: Column,
-                     base: DataFrame | None = None) -> int | None:
+                     base: DataFrame | None = None, stored: Column | None = None) -> int | None:
     """Load delivery files not yet ingested into one new raw batch.
 
     Files already in ``base`` (the raw rows loaded before this table kept
     its own log) or in a committed batch are skipped.  Returns the batch id,
-    or None when there was nothing new.
+    or None when there was nothing new.  New files need a run time later than
+    ``stored``, the latest load time so far: later steps take only newer rows.
     """
     delivered = landing.delivery_files(listing, prefix).select("path", "folder")
     done = []
@@ -43,6 +44,8 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, listing: DataFrame,
         new = new.join(d.distinct(), on="path", how="left_anti")
     if new.isEmpty():
         return None
+    if stored is not None and spark.range(1).filter(run_time <= stored).count():
+        raise ValueError("the run time must be later than every stored load time")
     new = reliable_checkpoint(new)
     new_lines = lines.join(new.select(F.col("path").alias("source_file")), on="source_file", how="left_semi")
     rows = landing.ingest_lines(new_lines, prefix, columns, run_time)
@@ -107,16 +110,20 @@ def read_clean_invoices(spark: SparkSession, clean_path: str) -> DataFrame:
 def run_pipeline(spark: SparkSession, tables_dir: str, root: str, run_time: Column | None = None) -> DataFrame:
     """One run: ingest new files, merge history, clean new lines, rebuild gold."""
     layout = Layout(root)
-    when = run_time if run_time is not None else default_run_time(spark, tables_dir)
     lines = read_input(spark, tables_dir, "landing_lines")
     listing = read_input(spark, tables_dir, "landing_files")
     base_customers = inputs.raw_customers(spark, tables_dir)
     base_invoices = inputs.raw_invoices(spark, tables_dir)
+    stored = F.lit(max((t for path, base in ((layout.raw_customers, base_customers), (layout.raw_invoices, base_invoices))
+                        if (t := read_raw(spark, path, base).agg(F.max("load_time")).first()[0])), default=None)).cast("timestamp")
+    when = run_time
+    if when is None:  # later than the last run's, also on the same day
+        when = F.greatest(default_run_time(spark, tables_dir), stored + F.expr("interval 1 microsecond"))
 
     ingest_new_files(spark, lines, listing, layout.raw_customers, CUSTOMER_PREFIX,
-                     landing.CUSTOMER_COLUMNS, when, base_customers)
+                     landing.CUSTOMER_COLUMNS, when, base_customers, stored)
     ingest_new_files(spark, lines, listing, layout.raw_invoices, INVOICE_PREFIX,
-                     landing.INVOICE_COLUMNS, when, base_invoices)
+                     landing.INVOICE_COLUMNS, when, base_invoices, stored)
 
     raw_customers = read_raw(spark, layout.raw_customers, base_customers)
     load_history(spark, cleaning.clean_customers(raw_customers), layout.history)

@@ -36,8 +36,12 @@ def _lines(spark: SparkSession, tables_dir: str, keep: list[str] | None = None)
 
 
 def _with_gender(per_customer: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Attach each customer's current gender (null when unknown)."""
-    current = inputs.current_customers(spark, tables_dir).select(KEY, "gender")
+    """Attach each customer's current gender (null when unknown).
+
+    The genders are checkpointed, so both sides of the join are plain shuffles and a
+    customer with very many rows is split over tasks.
+    """
+    current = reliable_checkpoint(inputs.current_customers(spark, tables_dir).select(KEY, "gender"))
     return per_customer.join(current, on=KEY, how="left")
 
 
@@ -138,7 +142,7 @@ def country_month_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.col("_amount").alias("_prev"))
     joined = monthly.join(prev, on=["country", "month"], how="left")
     growth = F.when(F.col("_prev").isNotNull() & (F.col("_prev") != 0),
-                    ((F.col("_amount") - F.col("_prev")) / F.col("_prev")).cast("double"))
+                    (F.col("_amount") - F.col("_prev")).cast("double") / F.col("_prev").cast("double"))
     return joined.select("country", "month", to_money(F.col("_amount")).alias("amount"),
                          to_money(F.col("_prev")).alias("previous_amount"), growth.alias("growth"))
 
@@ -194,7 +198,7 @@ def gender_country_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     by = (_with_gender(per, spark, tables_dir).groupBy("country", "gender")
           .agg(F.sum("_a").alias("_amount")))
     total = by.groupBy("country").agg(F.sum("_amount").alias("_total"))
-    share = F.when(F.col("_total") != 0, (F.col("_amount") / F.col("_total")).cast("double"))
+    share = F.when(F.col("_total") != 0, F.col("_amount").cast("double") / F.col("_total").cast("double"))
     return by.join(total, on="country").select(
         "country", "gender", to_money(F.col("_amount")).alias("amount"), share.alias("share"))
 

@@ -10,7 +10,6 @@ reads and overwrites the same files in one step.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +23,13 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Repartition round-robin to the default parallelism if the input has fewer splits.
+    """Repartition round-robin to the default parallelism if the input is a single split.
 
     For CPU-heavy work on narrow rows stored as one small file: the work is
-    then shared by all cores.  Inputs that already scan in many splits are
-    returned as they are.
+    then shared by all cores.  Larger inputs are returned as they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() == 1:
         return df.repartition(cores)
     return df
 
@@ -148,10 +146,6 @@ def batch_ids(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
-
-
 def write_marker(spark: SparkSession, path: str, record: dict) -> None:
     """Write a one-line JSON record through the file system, replacing any old one.
 

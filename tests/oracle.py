@@ -30,9 +30,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -45,7 +45,8 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    # Floats may differ in the last digits, so they sort by fewer.
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else repr(x)) for x in row)
 
 
 def normalize(rows) -> list[tuple]:
@@ -62,6 +63,6 @@ def assert_matches_sql(df, sql: str, tables_dir: str) -> None:
         if g != w:
             # Allow tiny float noise in otherwise equal rows.
             same = all(a == b or (isinstance(a, float) and isinstance(b, float)
-                                  and abs(a - b) <= 1e-6 * max(1.0, abs(b)))
+                                  and abs(a - b) <= 1e-12 * max(1.0, abs(b)))
                        for a, b in zip(g, w))
             assert same, f"first difference:\n got  {g}\n want {w}"

@@ -40,3 +40,13 @@ def test_time_zone_independent_helpers(spark):
     assert day == dt.date(2024, 1, 3)
     text = df.select(dates.format_millis(dates.open_end())).first()[0]
     assert text == "9999-12-31 23:59:59.000"
+
+
+def test_day_first_dates_need_one_or_two_digits(spark):
+    rows = spark.createDataFrame([("03-01-2024 9.05",), ("3-1-2024 19.5",), ("003-01-2024 9.05",), ("03-001-2024 9.05",), ("03-01-2024 9.05\n",)], "t string")
+    assert [r[0] is not None for r in rows.select(dates.parse_day_first("t")).collect()] == [True, True, False, False, False]
+
+
+def test_amounts_keep_six_decimals(spark):
+    rows = spark.createDataFrame([(3, 0.000001), (1, 2.5)], "q int, p double")
+    assert float(rows.agg(F.sum(money.line_amount("q", "p"))).first()[0]) == 2.500003

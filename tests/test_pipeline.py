@@ -155,3 +155,22 @@ def test_current_upsert_matches_history(spark, small_tables):
     got = pipeline.customer_current_upsert(spark, small_tables, _root())
     cur = history.current_attributes(inputs.clean_customer_rows(spark, small_tables), with_load_time=True)
     _same(got, cur)
+
+
+def test_two_runs_on_one_day_lose_no_customers(spark, small_tables, tmp_path):
+    """A customer file that arrives between two runs gets a later load time, so the history takes it."""
+    from lakeshelf.plans.pipeline import Layout, landing_to_gold
+    from lakeshelf.plans.storage import read_current_history
+
+    listing = spark.read.parquet(f"{small_tables}/landing_files.parquet")
+    landed = spark.read.parquet(f"{small_tables}/landing_lines.parquet").filter("source_file like '%/customers/%' and line_no = 2")
+    late = landed.orderBy("source_file").first()["source_file"]
+    for name in os.listdir(small_tables):
+        if name != "landing_files.parquet":
+            os.symlink(f"{small_tables}/{name}", tmp_path / name)
+    listing.filter(listing.path != late).write.parquet(str(tmp_path / "landing_files.parquet"))
+    ids = lambda root: {r.customer_id for r in read_current_history(spark, Layout(root).history).select("customer_id").collect()}
+    landing_to_gold(spark, str(tmp_path), root=str(tmp_path / "two"))
+    landing_to_gold(spark, small_tables, root=str(tmp_path / "two"))
+    landing_to_gold(spark, small_tables, root=str(tmp_path / "one"))
+    assert ids(str(tmp_path / "two")) == ids(str(tmp_path / "one"))
