@@ -11,6 +11,7 @@ rounds, never tokens.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -32,7 +33,7 @@ SLACK = 0.01
 #: Sequences that one task of a merging round packs.
 ROUND_ITEMS = 200_000
 #: Words whose token ids a worker remembers.
-CACHE_WORDS = 300_000
+CACHE_WORDS = 400_000
 
 _IS_LETTER = np.zeros(256, bool)
 _IS_LETTER[ord("a"):ord("z") + 1] = True
@@ -53,21 +54,32 @@ class WordTokens:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
 
     def ids(self, text: bytes) -> np.ndarray:
         data = np.frombuffer(text.lower(), np.uint8)
         cuts = np.flatnonzero(_IS_LETTER[data[:-1]] & _IS_SIGN[data[1:]]) + 1
         words = np.insert(data, cuts, 32).tobytes().split()
-        new = list(set(words).difference(self.known))
-        if new:
+        found = list(map(self.known.get, words))
+        if None in found:
+            new = {w for w, ids in zip(words, found) if ids is None}
             if len(self.known) + len(new) > CACHE_WORDS:
                 self.known = {}
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new],
-                                                     add_special_tokens=False)
-            self.known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(new, found))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+                new = set(words)
+            self._learn(new)
+            found = map(self.known.__getitem__, words)
+        return np.frombuffer(b"".join(found), "<u4")
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Plain words need neither the normalizer nor the splitting, which take most of the tokenizer's time."""
+        others = [w for w in words if not w.isalpha()]
+        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in others], add_special_tokens=False)
+        self.known.update((w, struct.pack(f"<{len(x.ids)}I", *x.ids)) for w, x in zip(others, encoded))
+        for w in words:
+            if w.isalpha():
+                ids = [t.id for t in self.model.tokenize(w.decode())]
+                self.known[w] = struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(1)
