@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from lakeshelf.functions.dates import month_start
+from lakeshelf.functions.dates import month_start, utc_date
 from lakeshelf.functions.money import line_amount, to_money
 from lakeshelf.operators.history import KEY
 from lakeshelf.operators.ranking import global_position, top_k_dense
@@ -485,3 +485,44 @@ SELECT customer_id, count(*) AS purchase_days, CAST(min(gap) AS INTEGER) AS min_
        (max(invoice_date) - min(invoice_date)) / (count(*) - 1) AS mean_gap_days
 FROM g GROUP BY customer_id HAVING count(*) >= 2
 """
+
+
+# -- late lines and closed months --------------------------------------------------------------
+
+def month_close_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's monthly sales as known when the month closed, beside today's figure.
+
+    A month closes with the first load of a later month; months still open are left out.
+    """
+    sums = (_lines(spark, tables_dir).filter(F.col("invoice_date").isNotNull())
+            .groupBy("country", "invoice_year", "invoice_month", "load_time",
+                     F.add_months(month_start("invoice_date"), 1).alias("next_month"))
+            .agg(_sum_amount(), F.count("*").alias("n")))
+    loads = (inputs.raw_invoices(spark, tables_dir).groupBy(month_start(utc_date("load_time")).alias("next_month"))
+             .agg(F.min("load_time").alias("first_load")))
+    # One row per calendar month, so a single task orders them.
+    later = Window.orderBy("next_month").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    closes = (sums.select("next_month").distinct().unionByName(loads, allowMissingColumns=True)
+              .groupBy("next_month").agg(F.min("first_load").alias("first_load"))
+              .select("next_month", F.min("first_load").over(later).alias("closed_at"))
+              .filter(F.col("closed_at").isNotNull()))
+    in_time = F.col("load_time") <= F.col("closed_at")
+    return (sums.join(closes, on="next_month")
+            .groupBy("country", "invoice_year", "invoice_month", "closed_at")
+            .agg(to_money(F.sum(F.when(in_time, F.col("_amount")))).alias("reported_amount"),
+                 to_money(F.sum("_amount")).alias("latest_amount"),
+                 F.sum(F.when(in_time, 0).otherwise(F.col("n"))).alias("late_lines")))
+
+
+MONTH_CLOSE_RESTATEMENTS_SQL = f"""
+WITH c AS (SELECT *, CAST(quantity AS DECIMAL(10, 0)) * CAST(unit_price AS DECIMAL(18, 6)) AS amount
+           FROM ({CLEAN_INVOICES_SQL}) WHERE invoice_date IS NOT NULL),
+m AS (SELECT invoice_year, invoice_month, min(l.load_time) AS closed_at
+      FROM (SELECT DISTINCT invoice_year, invoice_month FROM c) JOIN (SELECT DISTINCT load_time FROM invoice_rows) l
+        ON l.load_time >= make_date(invoice_year, invoice_month, 1) + INTERVAL 1 MONTH GROUP BY ALL)
+SELECT country, invoice_year, invoice_month, closed_at,
+       CAST(round(sum(amount) FILTER (WHERE load_time <= closed_at), 2) AS DOUBLE) AS reported_amount,
+       CAST(round(sum(amount), 2) AS DOUBLE) AS latest_amount,
+       count(*) FILTER (WHERE load_time > closed_at) AS late_lines
+FROM c JOIN m USING (invoice_year, invoice_month) GROUP BY ALL
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from lakeshelf.operators import cleaning, history
-from lakeshelf.plans import customers, governance, inputs, quality, reports
+from lakeshelf.plans import customers, governance, inputs, products, quality, reports
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -36,6 +36,9 @@ CASES = [
     (reports.price_history, reports.PRICE_HISTORY_SQL),
     (reports.hourly_sales_profile, reports.HOURLY_SALES_PROFILE_SQL),
     (reports.interpurchase_gaps, reports.INTERPURCHASE_GAPS_SQL),
+    (reports.month_close_restatements, reports.MONTH_CLOSE_RESTATEMENTS_SQL),
+    (products.product_dimension, products.PRODUCT_DIMENSION_SQL),
+    (products.returns_to_purchases, products.RETURNS_TO_PURCHASES_SQL),
     (quality.unparseable_invoice_dates, quality.UNPARSEABLE_INVOICE_DATES_SQL),
     (quality.orphan_invoice_lines, quality.ORPHAN_INVOICE_LINES_SQL),
     (quality.duplicate_invoice_lines, quality.DUPLICATE_INVOICE_LINES_SQL),
