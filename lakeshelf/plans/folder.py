@@ -1,0 +1,88 @@
+"""Loading a real folder of landed CSV files, run after run, with a saved schema.
+
+Every run lists the folder, reads the files that no earlier run has loaded and
+appends them as one batch.  Header names that the saved schema lacks (ignoring
+case) become new text columns; the schema only ever grows, and rows loaded
+before a column existed read null in it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+from lakeshelf.plans.ingest import LOAD_COLUMNS
+from lakeshelf.plans.storage import commit_ingest, ingested_files
+from lakeshelf.session import reliable_checkpoint
+from lakeshelf.sources import landing, tables as T
+
+Columns = list[tuple[str, str]]
+
+
+def read_lines(spark: SparkSession, folder: str, names: list[str], prefix: str) -> DataFrame:
+    """Lines of text files as ``source_file``, ``line_no`` and ``line``.
+
+    ``source_file`` is ``prefix`` and the file's name.  ``line_no`` is 1 for a file's first
+    line and 2 for all others, which is what tells a header from data.
+    """
+    # Metadata holds names in URL encoding, where a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    lines = reliable_checkpoint(
+        spark.read.option("lineSep", "\n").text([f"{folder}/{n}" for n in names])
+        .select(F.concat(F.lit(prefix), name).alias("source_file"), F.col("value").alias("line"),
+                F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at")))
+    first = lines.filter("block = 0").groupBy("source_file").agg(F.min("at").alias("header_at"))
+    return (lines.join(first, on="source_file")
+            .select("source_file", F.when(F.col("at") == F.col("header_at"), 1).otherwise(2).alias("line_no"), "line"))
+
+
+def widen(columns: Columns, lines: DataFrame) -> Columns:
+    """The columns plus each new header name, spelled as in the first file that has it."""
+    headers, _ = landing.parsed_lines(lines.filter("line_no = 1"))
+    names = headers.select("source_file", F.posexplode("header").alias("pos", "name")).filter(F.col("name").isNotNull())
+    new = (names.groupBy(F.lower("name").alias("lower_name"))
+           .agg(F.min(F.struct("source_file", "pos", "name")).alias("first")).orderBy("first").collect())
+    known = {name.lower() for name, _ in columns}
+    added = [r["first"]["name"] for r in new if r["lower_name"] not in known]
+    clash = {n.lower() for n in added} & {*LOAD_COLUMNS, "bad_columns", "line_no"}
+    if clash:
+        raise ValueError(f"header names {sorted(clash)} are taken by columns that loading adds")
+    return [*columns, *((name, "string") for name in added)]
+
+
+def saved_schema(spark: SparkSession, table: str, default: Columns) -> Columns:
+    """The columns saved by earlier runs, or ``default`` before the first."""
+    if not T.table_exists(spark, f"{table}/_schema"):
+        return default
+    return [(r["name"], r["type"]) for r in T.read_latest(spark, f"{table}/_schema").orderBy("position").collect()]
+
+
+def load_folder(spark: SparkSession, folder: str, prefix: str, columns: Columns, table: str, run_time: Column) -> int | None:
+    """Append the folder's new ``.csv`` files to ``table``; return the batch number, or None without new files.
+
+    ``prefix`` goes before the file names in ``source_file`` and ends with a slash.  Files whose
+    names start with a dot or an underscore are still being written and are left for a later run.
+    """
+    names = [n for n in T.list_names(spark, folder) if n.endswith(".csv") and n[0] not in "._"]
+    log = ingested_files(spark, table)
+    if log is not None:
+        done = {r["path"] for r in log.select("path").collect()}
+        names = [n for n in names if prefix + n not in done]
+    if not names:
+        return None
+    lines = read_lines(spark, folder, names, prefix)
+    saved = saved_schema(spark, table, columns)
+    wider = widen(saved, landing.folder_lines(lines, prefix))
+    if wider != saved or not T.table_exists(spark, f"{table}/_schema"):
+        T.overwrite_table(spark.createDataFrame([(i, *c) for i, c in enumerate(wider)], "position int, name string, type string"),
+                          f"{table}/_schema")
+    files = spark.createDataFrame([(prefix + n, prefix.split("/")[-2]) for n in names], "path string, folder string")
+    return commit_ingest(landing.ingest_lines(lines, prefix, wider, run_time).drop("line_no"), files, table)
+
+
+def with_added(rows: DataFrame, columns: Columns) -> DataFrame:
+    """Gather all columns beyond ``columns`` in ``added``: each row's non-null values there, by name."""
+    own = [name for name, _ in columns]
+    extra = sorted(c for c in rows.columns if c not in {*own, *LOAD_COLUMNS, "bad_columns"})
+    values = [F.struct(F.lit(c).alias("name"), F.col("`" + c.replace("`", "``") + "`").alias("value")) for c in extra]
+    added = F.filter(F.array(*values), lambda x: x["value"].isNotNull()) if values else F.array()
+    return rows.select(*own, added.cast("array<struct<name: string, value: string>>").alias("added"), "bad_columns", *LOAD_COLUMNS)

@@ -1,0 +1,32 @@
+"""Loading a real folder of CSV files over several runs."""
+
+from pyspark.sql import functions as F
+
+from lakeshelf.plans.folder import load_folder, saved_schema, with_added
+from lakeshelf.plans.storage import read_raw
+
+COLUMNS = [("InvoiceNo", "bigint"), ("Country", "string")]
+
+
+def test_new_columns_arrive_and_reruns_add_nothing(spark, tmp_path):
+    folder, table = tmp_path / "in", str(tmp_path / "table")
+    folder.mkdir()
+    load = lambda when: load_folder(spark, str(folder), "landing/invoices/", COLUMNS, table, F.lit(when).cast("timestamp"))
+    assert load("2030-01-01") is None
+    # Made-up files; the second repeats its header as data, the third has odd characters in its name.
+    (folder / "a.csv").write_text("Country,invoiceno\nFrance,1\nFrance,1\n")
+    (folder / "notes.txt").write_text("InvoiceNo\n9\n")
+    assert load("2030-01-01") == 1 and load("2030-01-02") is None
+    (folder / "b.csv").write_text("InvoiceNo,Channel\r\n2,Web\r\n\r\nInvoiceNo,Channel\r\n")
+    (folder / "c +%20d.csv").write_text('CHANNEL,Store No,InvoiceNo\n"a, b",7,3\n')
+    (folder / "empty.csv").write_text("")
+    assert load("2030-01-02") == 2 and load("2030-01-03") is None
+    name = "landing/invoices/"
+    got = [tuple(r) for r in with_added(read_raw(spark, table), COLUMNS)
+           .select("InvoiceNo", "Country", F.transform("added", lambda a: F.concat_ws("=", a["name"], a["value"])).alias("added"),
+                   "bad_columns", "source_file").collect()]
+    assert sorted(got, key=repr) == sorted([
+        (1, "France", [], [], name + "a.csv"), (1, "France", [], [], name + "a.csv"),
+        (2, None, ["Channel=Web"], [], name + "b.csv"), (None, None, ["Channel=Channel"], ["InvoiceNo"], name + "b.csv"),
+        (3, None, ["Channel=a, b", "Store No=7"], [], name + "c +%20d.csv")], key=repr)
+    assert [n for n, _ in saved_schema(spark, table, COLUMNS)] == ["InvoiceNo", "Country", "Channel", "Store No"]
