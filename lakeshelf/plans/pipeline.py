@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from lakeshelf.functions.money import line_amount, to_money
 from lakeshelf.operators import cleaning, history as hist
 from lakeshelf.plans import inputs, sales
 from lakeshelf.plans.ingest import CUSTOMER_PREFIX, INVOICE_PREFIX, default_run_time
@@ -131,9 +132,13 @@ def run_pipeline(spark: SparkSession, tables_dir: str, root: str, run_time: Colu
     clean_new_batches(spark, layout.raw_invoices, layout.clean_invoices, layout.invoice_rejects,
                       base_invoices)
 
-    current = read_current_history(spark, layout.history)
-    gold = sales.daily_sales(read_clean_invoices(spark, layout.clean_invoices), current)
-    T.overwrite_table(gold, layout.gold_sales)
+    # Gold is rebuilt only when the tables behind it have changed since its last version.
+    built_from = {"history": history_versions(spark, layout.history)[-1],
+                  "lines": T.batch_ids(spark, layout.clean_invoices)}
+    if T.read_marker(spark, layout.gold_source) != built_from:
+        current = read_current_history(spark, layout.history)
+        T.overwrite_table(sales.daily_sales(read_clean_invoices(spark, layout.clean_invoices), current), layout.gold_sales)
+        T.write_marker(spark, layout.gold_source, built_from)
     return T.read_latest(spark, layout.gold_sales).orderBy(
         *[F.col(c).asc_nulls_first() for c in ("customer_id", "invoice_year", "invoice_month",
                                                "invoice_date", "country")])
@@ -146,6 +151,23 @@ def landing_to_gold(spark: SparkSession, tables_dir: str, run_time: str | None =
     return run_pipeline(spark, tables_dir, root or new_workspace(spark, "pipeline"), when)
 
 
+def channel_sales(spark: SparkSession, tables_dir: str, run_time: str | None = None,
+                  root: str | None = None) -> DataFrame:
+    """Daily sales per ordering channel, from the stored raw lines after new files are ingested.
+
+    Lines of files without a channel column have a null channel.
+    """
+    path = Layout(root or new_workspace(spark, "channels")).raw_invoices
+    when = F.lit(run_time).cast("timestamp") if run_time else default_run_time(spark, tables_dir)
+    base = inputs.raw_invoices(spark, tables_dir).withColumn("Channel", F.lit(None).cast("string"))
+    ingest_new_files(spark, read_input(spark, tables_dir, "landing_lines"), read_input(spark, tables_dir, "landing_files"),
+                     path, INVOICE_PREFIX, landing.INVOICE_COLUMNS, when, base)
+    return (cleaning.clean_invoices(read_raw(spark, path, base), ["Channel"])
+            .groupBy(F.col("Channel").alias("channel"), "invoice_date")
+            .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"),
+                 to_money(F.sum(line_amount("quantity", "unit_price"))).alias("amount")))
+
+
 def full_refresh(spark: SparkSession, tables_dir: str, run_time: str | None = None,
                  root: str | None = None) -> DataFrame:
     """Rebuild every derived layer from scratch in a new generation folder.

@@ -57,6 +57,11 @@ class Layout:
     def gold_sales(self) -> str:
         return f"{self.root}/gold/sales"
 
+    @property
+    def gold_source(self) -> str:
+        """Record of the history version and line batches that gold was built from."""
+        return f"{self.root}/gold/built_from.json"
+
 
 # -- raw tables -------------------------------------------------------------------------------
 

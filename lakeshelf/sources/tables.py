@@ -54,6 +54,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
 
 
+def set_file_time(spark: SparkSession, path: str, seconds: int) -> None:
+    """Set a file's modification time; raise if the file system does not keep it."""
+    fs, hpath = _fs(spark, path)
+    fs.setTimes(hpath, seconds * 1000, -1)
+    if fs.getFileStatus(hpath).getModificationTime() != seconds * 1000:
+        raise OSError(f"the file system of {path} does not keep file times")
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """A table exists when it has at least one finished version."""
     return latest_version(spark, path) is not None

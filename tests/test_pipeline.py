@@ -133,9 +133,14 @@ def test_landing_to_gold_and_rerun(spark, small_tables):
     first = pipeline.landing_to_gold(spark, small_tables, RUN_TIME, root)
     _same(first, _expected_gold(spark, small_tables))
     clean_batches = T.batch_ids(spark, Layout(root).clean_invoices)
+    gold_versions = T.committed_versions(spark, Layout(root).gold_sales)
     second = pipeline.landing_to_gold(spark, small_tables, RUN_TIME, root)
     _same(second, first)
     assert T.batch_ids(spark, Layout(root).clean_invoices) == clean_batches
+    assert T.committed_versions(spark, Layout(root).gold_sales) == gold_versions
+    channels = pipeline.channel_sales(spark, small_tables, RUN_TIME, _root())
+    assert channels.filter("channel is not null").count() > 0
+    assert channels.agg(F.sum("quantity")).first()[0] == first.agg(F.sum("TotalQuantity")).first()[0]
     hist_now = read_history(spark, Layout(root).history)
     full = history.build_history(cleaning.clean_customers(
         read_raw(spark, Layout(root).raw_customers, inputs.raw_customers(spark, small_tables))))
