@@ -49,10 +49,9 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(_c(day), "month")
 
 
-# Text form of an instant to the millisecond, as used in exported validity dates.
-MILLIS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
-
-
 def format_millis(ts: Column | str) -> Column:
-    """An instant as ``yyyy-MM-dd HH:mm:ss.SSS`` text in the session time zone."""
-    return F.date_format(_c(ts), MILLIS_FORMAT)
+    """An instant as ``yyyy-MM-dd HH:mm:ss.SSS`` text in UTC, whatever the session time zone; further digits are cut."""
+    ms = F.pmod(F.floor(F.unix_micros(_c(ts)) / F.lit(1000)), F.lit(86_400_000))
+    part = lambda unit, size: (F.floor(ms / F.lit(unit)) % F.lit(size)).cast("int")
+    clock = F.format_string("%02d:%02d:%02d.%03d", part(3_600_000, 24), part(60_000, 60), part(1000, 60), part(1, 1000))
+    return F.when(_c(ts).isNotNull(), F.concat_ws(" ", utc_date(ts).cast("string"), clock))

@@ -12,7 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeshelf.functions.policies import ADMIN_GROUP, register_policy_functions
+from lakeshelf.operators import cleaning, history
 from lakeshelf.plans import inputs, sales
+from lakeshelf.sources.tables import read_input
 
 
 def _quote(text: str) -> str:
@@ -59,6 +61,20 @@ def governed_sales_view(spark: SparkSession, tables_dir: str, principal: str | N
                          mask_column="ssn", filter_column="country")
 
 
+def governed_sales_as_of(spark: SparkSession, tables_dir: str, principal: str | None = None,
+                         as_of: str | None = None) -> DataFrame:
+    """What ``principal`` saw of gold sales at ``as_of`` (default: now), by the data and memberships of that time."""
+    who = principal if principal is not None else current_principal(spark)
+    moment = F.lit(as_of).cast("timestamp") if as_of else F.current_timestamp()
+    loaded = F.col("load_time") <= moment
+    gold = sales.daily_sales(
+        cleaning.clean_invoices(inputs.raw_invoices(spark, tables_dir).filter(loaded)),
+        history.current_attributes(cleaning.clean_customers(inputs.raw_customers(spark, tables_dir).filter(loaded))))
+    held = (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))
+    members = read_input(spark, tables_dir, "membership_periods").filter(held)
+    return governed_view(spark, gold, members, who, mask_column="ssn", filter_column="country")
+
+
 def masked_customer_history(spark: SparkSession, tables_dir: str, principal: str | None = None) -> DataFrame:
     """The customer history with the SSN masked for non-admins."""
     who = principal if principal is not None else current_principal(spark)
