@@ -20,7 +20,7 @@ from lakeshelf.plans.sales import CURRENT_CUSTOMERS_SQL
 from lakeshelf.session import reliable_checkpoint
 
 def _zero() -> Column:
-    return F.lit(0).cast("decimal(38,4)")
+    return F.lit(0).cast("decimal(38,10)")
 
 
 def _amount() -> Column:
