@@ -7,16 +7,14 @@ version.  A version is valid from its load time until the next version's,
 and the last one is current.  So re-sends add nothing, A -> B -> A keeps
 three versions and two versions in one load are chained, not both current.
 
-The chain is a segmented scan over range-partitioned rows (see ``_chain``),
-so a key with a very long history is spread over many tasks.  The current
-attributes alone are an aggregate (``max`` of an ordered struct), which
-combines map-side and is immune to hot keys.
+Rows of one key, load and file have one place in time, so the chain is found
+from one summary per such delivery (see ``_chain``): no task has to hold all
+rows of a key.  The current attributes alone are an aggregate (``max`` of an
+ordered struct), which combines map-side and is immune to hot keys.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from lakeshelf.functions.dates import open_end
@@ -28,103 +26,40 @@ HISTORY_COLUMNS = [KEY, *CUSTOMER_ATTRIBUTES, "load_time", "effective_date",
                    "expiration_date", "is_current"]
 
 
-def same_values(left: list[Column], right: list[Column]) -> Column:
-    """True when the columns are pairwise equal, null equal to null."""
-    return reduce(lambda a, b: a & b, [l.eqNullSafe(r) for l, r in zip(left, right)])
-
-
-def _order(extra_first: list[Column] | None = None) -> list[Column]:
-    """History order: optional leading keys, then load time, source file, attributes.
-
-    Every column sorts ascending with nulls first, so the order can also be
-    expressed as one struct value, which Spark compares field by field.
-    """
-    return [*(extra_first or []), F.col("load_time"), F.col("source_file"),
-            *[F.col(a) for a in CUSTOMER_ATTRIBUTES]]
-
-
-# Largest number of rows one key may have for its chain to run as a single
-# window in one task; keys beyond it use the segmented scan.
-HOT_KEY_ROWS = 1_000_000
-
-
-def _chain(rows: DataFrame, order: list[Column]) -> DataFrame:
+def _chain(rows: DataFrame, with_sequence: bool = False) -> DataFrame:
     """Drop rows equal to their predecessor, then date the remaining versions.
 
-    One aggregate measures the largest key.  When every key fits the bound,
-    a single window per key does the work; otherwise the segmented scan
-    spreads hot keys over many tasks.  Both give the same rows.
-    """
-    largest = rows.groupBy(KEY).count().agg(F.max("count")).first()[0]
-    if largest is None or largest <= HOT_KEY_ROWS:
-        return _chain_window(rows, order)
-    return _chain_segmented(rows, order)
-
-
-def _chain_window(rows: DataFrame, order: list[Column]) -> DataFrame:
-    """The chain as one window per key: one shuffle, ``lag`` and ``lead`` in sorted partitions."""
-    w = Window.partitionBy(KEY).orderBy(*[c.asc_nulls_first() for c in order])
-    first = F.lag(F.lit(1)).over(w).isNull()
-    unchanged = same_values([F.lag(F.col(a)).over(w) for a in CUSTOMER_ATTRIBUTES],
-                            [F.col(a) for a in CUSTOMER_ATTRIBUTES])
-    kept = rows.withColumn("_keep", first | ~unchanged).filter("_keep").drop("_keep")
-    nxt = F.lead(F.col("effective_date")).over(w)
-    return (kept.withColumn("_next", nxt)
-            .withColumn("version_seq", F.row_number().over(w))
-            .withColumn("expiration_date", F.coalesce(F.col("_next"), open_end()))
-            .withColumn("is_current", F.col("_next").isNull())
-            .drop("_next"))
-
-
-def _chain_segmented(rows: DataFrame, order: list[Column]) -> DataFrame:
-    """The chain as a segmented scan, so that no key has to fit in one task: rows are range
-    partitioned on (key, order) into segments, ``lag`` and ``lead`` run inside
-    each (key, segment), and the first and last rows of a segment learn their
-    neighbours from a per-(key, segment) summary, whose windows span at most
-    as many rows as there are segments.  A key with a huge history is thereby
-    spread over many tasks.
+    ``rows`` has no two equal rows.  Within a delivery (key, load and file) rows
+    differ and follow each other by their values, so only its first row can
+    repeat the row before it, and only its last expires with a later delivery.
+    Both are read from a summary of the deliveries; the window over a key spans
+    one row per delivery, however many versions the key has.
     """
-    spark = rows.sparkSession
-    segments = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    attrs = F.struct(*[F.col(a) for a in CUSTOMER_ATTRIBUTES])
-    ranged = (rows.withColumn("_o", F.struct(*order))
-              .repartitionByRange(segments, F.col(KEY), F.col("_o"))
-              .withColumn("_seg", F.spark_partition_id()))
-    # Fix the segments once: both passes below must see the same ones.
-    ranged = reliable_checkpoint(ranged)
-    in_seg = Window.partitionBy(KEY, "_seg").orderBy("_o")
-    by_seg = Window.partitionBy(KEY).orderBy("_seg")
-
-    # Pass 1: is each row different from its predecessor?
-    last_rows = (ranged.groupBy(KEY, "_seg").agg(F.max(F.struct("_o", attrs.alias("a"))).alias("_last"))
-                 .select(KEY, "_seg", F.lag("_last.a").over(by_seg).alias("_seg_prev"),
-                         F.lag("_seg").over(by_seg).isNull().alias("_first_seg")))
-    scanned = (ranged.withColumn("_prev", F.lag(attrs).over(in_seg))
-               .withColumn("_rn", F.row_number().over(in_seg))
-               .join(last_rows, on=[KEY, "_seg"]))
-    prev = F.when(F.col("_rn") == 1, F.col("_seg_prev")).otherwise(F.col("_prev"))
-    first = (F.col("_rn") == 1) & F.col("_first_seg")
-    unchanged = same_values([prev.getField(a) for a in CUSTOMER_ATTRIBUTES],
-                            [F.col(a) for a in CUSTOMER_ATTRIBUTES])
-    kept = reliable_checkpoint(
-        scanned.filter(first | ~unchanged).drop("_prev", "_rn", "_seg_prev", "_first_seg"))
-
-    # Pass 2: each kept version expires when the next kept version starts.
-    firsts = (kept.groupBy(KEY, "_seg")
-              .agg(F.min(F.struct("_o", "effective_date")).alias("_f"), F.count("*").alias("_n")))
-    following = by_seg.rowsBetween(1, Window.unboundedFollowing)
-    before = by_seg.rowsBetween(Window.unboundedPreceding, -1)
-    links = firsts.select(KEY, "_seg",
-                          F.first("_f.effective_date", ignorenulls=True).over(following).alias("_seg_next"),
-                          F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    dated = (kept.withColumn("_next_in", F.lead("effective_date").over(in_seg))
-             .withColumn("_rn", F.row_number().over(in_seg))
-             .join(links, on=[KEY, "_seg"]))
-    nxt = F.coalesce(F.col("_next_in"), F.col("_seg_next"))
-    return (dated.withColumn("expiration_date", F.coalesce(nxt, open_end()))
-            .withColumn("is_current", nxt.isNull())
-            .withColumn("version_seq", (F.col("_offset") + F.col("_rn")).cast("int"))
-            .drop("_o", "_seg", "_next_in", "_rn", "_seg_next", "_offset"))
+    deliveries = Window.partitionBy(KEY).orderBy("_at")
+    rows = rows.select(KEY, F.struct("load_time", "source_file").alias("_at"),
+                       F.struct(*CUSTOMER_ATTRIBUTES).alias("_values"))
+    ends = (rows.groupBy(KEY, "_at")
+            .agg(F.min("_values").alias("_first"), F.max("_values").alias("_last"), F.count("*").alias("_rows"))
+            .withColumn("_before", F.lag("_last").over(deliveries))
+            .withColumn("_resent", F.col("_first").eqNullSafe(F.col("_before")))
+            .withColumn("_new", F.col("_rows") - F.col("_resent").cast("long"))
+            .filter("_new > 0")
+            .withColumn("_next", F.lead("_at.load_time").over(deliveries)))
+    if with_sequence:
+        earlier = deliveries.rowsBetween(Window.unboundedPreceding, -1)
+        ends = ends.withColumn("_offset", F.coalesce(F.sum("_new").over(earlier), F.lit(0)))
+    out = rows.join(ends, on=[KEY, "_at"])
+    if with_sequence:
+        inside = Window.partitionBy(KEY, "_at").orderBy("_values")
+        out = (out.withColumn("previous", F.coalesce(F.lag("_values").over(inside), F.col("_before")))
+               .withColumn("version_seq", (F.col("_offset") + F.row_number().over(inside)
+                                           - F.col("_resent").cast("int")).cast("int")))
+    start = F.col("_at.load_time")
+    until = F.when(F.col("_values").eqNullSafe(F.col("_last")), F.col("_next")).otherwise(start)
+    return (out.filter(~(F.col("_resent") & F.col("_values").eqNullSafe(F.col("_first"))))
+            .select(KEY, "_values.*", start.alias("load_time"), start.alias("effective_date"),
+                    F.coalesce(until, open_end()).alias("expiration_date"), until.isNull().alias("is_current"),
+                    *(["version_seq", "previous"] if with_sequence else [])))
 
 
 def build_history(clean: DataFrame, with_sequence: bool = False) -> DataFrame:
@@ -132,12 +67,9 @@ def build_history(clean: DataFrame, with_sequence: bool = False) -> DataFrame:
 
     With ``with_sequence`` the versions carry ``version_seq``, their 1-based
     position in the key's history (versions of one load share a date, so the
-    dates alone cannot order them).
+    dates alone cannot order them), and ``previous``, the attributes before.
     """
-    rows = (clean.select(KEY, *CUSTOMER_ATTRIBUTES, "load_time", "source_file")
-            .withColumn("effective_date", F.col("load_time")))
-    extra = ["version_seq"] if with_sequence else []
-    return _chain(rows, _order()).select(*HISTORY_COLUMNS, *extra)
+    return _chain(clean, with_sequence)
 
 
 def current_attributes(clean: DataFrame, with_load_time: bool = False) -> DataFrame:
@@ -170,24 +102,16 @@ def merge_history(history: DataFrame, updates: DataFrame) -> tuple[DataFrame, Da
     the same updates again changes nothing.  Only current versions and the
     updates are shuffled; closed history is never read.
     """
-    current = (current_versions(history)
-               .select(KEY, *CUSTOMER_ATTRIBUTES, "load_time", "effective_date")
-               .withColumn("source_file", F.lit(None).cast("string"))
-               .withColumn("_old", F.lit(True)))
-    new_rows = (updates.select(KEY, *CUSTOMER_ATTRIBUTES, "load_time", "source_file")
-                .withColumn("effective_date", F.col("load_time"))
-                .withColumn("_old", F.lit(False)))
+    current = (current_versions(history).select(KEY, *CUSTOMER_ATTRIBUTES, "load_time")
+               .withColumn("source_file", F.lit(None).cast("string")))
     # Each key has one current version, so its load time joins to the updates
     # without a per-key window; updates not newer than it are dropped.
     cur_time = current.select(KEY, F.col("load_time").alias("_cur"))
-    newer = (new_rows.join(cur_time, on=KEY, how="left")
+    newer = (updates.select(*current.columns).join(cur_time, on=KEY, how="left")
              .filter(F.col("_cur").isNull() | (F.col("load_time") > F.col("_cur"))).drop("_cur"))
-    usable = current.unionByName(newer)
-    # The old current row sorts first: every usable update is strictly newer.
-    chained = _chain(usable, _order([~F.col("_old")])).select(*HISTORY_COLUMNS, "_old")
-    new_current = chained.filter("is_current").drop("_old")
-    new_closed = chained.filter(~F.col("is_current")).drop("_old")
-    return new_closed, new_current
+    # Both results come from one computation.
+    chained = reliable_checkpoint(_chain(current.unionByName(newer)))
+    return chained.filter(~F.col("is_current")), chained.filter("is_current")
 
 
 def merge_into_history(history: DataFrame, updates: DataFrame) -> DataFrame:
@@ -211,14 +135,10 @@ def changed_attributes(prev: list[Column], cur: list[Column]) -> Column:
 
 def change_log(clean: DataFrame) -> DataFrame:
     """For each version after a key's first, which attributes changed."""
-    history = build_history(clean, with_sequence=True)
-    w = Window.partitionBy(KEY).orderBy("version_seq")
-    numbered = history.select(
-        KEY, "effective_date", F.col("version_seq").alias("version_no"),
-        changed_attributes([F.lag(F.col(a)).over(w) for a in CUSTOMER_ATTRIBUTES],
-                           [F.col(a) for a in CUSTOMER_ATTRIBUTES]).alias("changed"))
-    return (numbered.filter(F.col("version_no") >= 2)
-            .select(KEY, F.col("version_no").cast("int"), "effective_date", "changed"))
+    return (build_history(clean, with_sequence=True).filter("version_seq >= 2")
+            .select(KEY, F.col("version_seq").alias("version_no"), "effective_date",
+                    changed_attributes([F.col(f"previous.{a}") for a in CUSTOMER_ATTRIBUTES],
+                                       [F.col(a) for a in CUSTOMER_ATTRIBUTES]).alias("changed")))
 
 
 # Reference SQL (DuckDB dialect) for the checks in the tests: the type-2

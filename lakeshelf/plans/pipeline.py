@@ -14,8 +14,8 @@ from lakeshelf.operators import cleaning, history as hist
 from lakeshelf.plans import inputs, sales
 from lakeshelf.plans.ingest import CUSTOMER_PREFIX, INVOICE_PREFIX, default_run_time
 from lakeshelf.plans.storage import (Layout, commit_history, commit_ingest, committed_batches,
-                                     history_versions, ingested_files, processed_through,
-                                     read_current_history, read_history, read_raw)
+                                     history_versions, ingested_files, loaded_files,
+                                     processed_through, read_current_history, read_history, read_raw)
 from lakeshelf.session import reliable_checkpoint, new_workspace
 from lakeshelf.sources import landing, tables as T
 from lakeshelf.sources.tables import read_input
@@ -33,16 +33,10 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, listing: DataFrame,
     or None when there was nothing new.  New files need a run time later than
     ``stored``, the latest load time so far: later steps take only newer rows.
     """
-    delivered = landing.delivery_files(listing, prefix).select("path", "folder")
-    done = []
-    if base is not None:
-        done.append(base.select(F.col("source_file").alias("path")))
-    log = ingested_files(spark, raw_path)
-    if log is not None:
-        done.append(log.select("path"))
-    new = delivered
-    for d in done:
-        new = new.join(d.distinct(), on="path", how="left_anti")
+    new = landing.delivery_files(listing, prefix).select("path", "folder")
+    done = loaded_files(spark, raw_path, base)
+    if done is not None:
+        new = new.join(done, on="path", how="left_anti")
     if new.isEmpty():
         return None
     if stored is not None and spark.range(1).filter(run_time <= stored).count():
@@ -77,7 +71,7 @@ def load_history(spark: SparkSession, clean_rows: DataFrame, path: str) -> str:
     done = updates.agg(F.max("load_time").alias("through"))
     if through is not None:
         done = done.select(F.greatest(F.col("through"), F.lit(through)).alias("through"))
-    commit_history(new_closed, reliable_checkpoint(new_current), done, path, versions[-1] + 1)
+    commit_history(new_closed, new_current, done, path, versions[-1] + 1)
     return "merged"
 
 
@@ -115,8 +109,9 @@ def run_pipeline(spark: SparkSession, tables_dir: str, root: str, run_time: Colu
     listing = read_input(spark, tables_dir, "landing_files")
     base_customers = inputs.raw_customers(spark, tables_dir)
     base_invoices = inputs.raw_invoices(spark, tables_dir)
-    stored = F.lit(max((t for path, base in ((layout.raw_customers, base_customers), (layout.raw_invoices, base_invoices))
-                        if (t := read_raw(spark, path, base).agg(F.max("load_time")).first()[0])), default=None)).cast("timestamp")
+    loads = (loaded_files(spark, layout.raw_customers, base_customers)
+             .unionByName(loaded_files(spark, layout.raw_invoices, base_invoices)))
+    stored = F.lit(loads.agg(F.max("load_time")).first()[0]).cast("timestamp")
     when = run_time
     if when is None:  # later than the last run's, also on the same day
         when = F.greatest(default_run_time(spark, tables_dir), stored + F.expr("interval 1 microsecond"))
@@ -190,19 +185,17 @@ def ingest_restart(spark: SparkSession, tables_dir: str, run_time: str | None =
                    root: str | None = None) -> DataFrame:
     """Delivery files not yet ingested, each loaded once, with its row count.
 
-    Runs the ingest for both folders; a rerun finds nothing new, so the file
-    log lists each file exactly once.
+    Runs the ingest for both folders into ``root``.  Files that an earlier run
+    there has loaded are skipped, so the file log lists each file exactly once.
     """
     layout = Layout(root or new_workspace(spark, "ingest"))
     when = F.lit(run_time).cast("timestamp") if run_time else default_run_time(spark, tables_dir)
     lines = read_input(spark, tables_dir, "landing_lines")
     listing = read_input(spark, tables_dir, "landing_files")
-    already = (inputs.raw_customers(spark, tables_dir).select("source_file")
-               .unionByName(inputs.raw_invoices(spark, tables_dir).select("source_file")))
-    for path, prefix, cols in ((layout.raw_customers, CUSTOMER_PREFIX, landing.CUSTOMER_COLUMNS),
-                               (layout.raw_invoices, INVOICE_PREFIX, landing.INVOICE_COLUMNS)):
-        for _ in range(2):
-            ingest_new_files(spark, lines, listing, path, prefix, cols, when, already)
+    for path, prefix, cols, base in (
+            (layout.raw_customers, CUSTOMER_PREFIX, landing.CUSTOMER_COLUMNS, inputs.raw_customers(spark, tables_dir)),
+            (layout.raw_invoices, INVOICE_PREFIX, landing.INVOICE_COLUMNS, inputs.raw_invoices(spark, tables_dir))):
+        ingest_new_files(spark, lines, listing, path, prefix, cols, when, base)
     logs = [ingested_files(spark, p) for p in (layout.raw_customers, layout.raw_invoices)]
     logs = [lg for lg in logs if lg is not None]
     if not logs:

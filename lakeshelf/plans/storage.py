@@ -5,6 +5,8 @@
   written to ``_files/batch_id=<n>``; that write is the commit.  A crash
   before it leaves an uncommitted folder that the next run overwrites, so
   a replayed batch never duplicates rows and each file is loaded once.
+  The files of the historical rows are listed once, in ``_files_before``, so
+  later runs learn what is loaded without reading raw rows.
 * Customer history: closed versions are append-only batches, the current
   versions a versioned table.  Merge ``n`` writes closed batch ``n``, then
   its progress marker, then current version ``n``; readers take current
@@ -17,6 +19,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -74,10 +77,22 @@ def committed_batches(spark: SparkSession, raw_path: str) -> list[int]:
 
 
 def ingested_files(spark: SparkSession, raw_path: str) -> DataFrame | None:
-    """(path, folder, data_rows, batch_id) of every committed ingest batch."""
+    """(path, folder, data_rows, load_time, batch_id) of every committed ingest batch."""
     return T.read_batches(spark, file_log_path(raw_path))
 
 
+def loaded_files(spark: SparkSession, raw_path: str, base: DataFrame | None = None) -> DataFrame | None:
+    """(path, load_time) of every file loaded so far, those of the historical rows ``base`` included."""
+    logs = [] if (log := ingested_files(spark, raw_path)) is None else [log.select("path", "load_time")]
+    if base is not None:
+        before = f"{raw_path}/_files_before"
+        if not T.path_exists(spark, f"{before}/_SUCCESS"):
+            (base.groupBy(F.col("source_file").alias("path")).agg(F.max("load_time").alias("load_time"))
+             .write.mode("overwrite").parquet(before))
+        logs.append(spark.read.parquet(before))
+    return reduce(DataFrame.unionByName, logs) if logs else None
+
+
 def read_raw(spark: SparkSession, raw_path: str, base: DataFrame | None = None,
              batches: list[int] | None = None) -> DataFrame | None:
     """Raw rows: the base rows plus committed batches (optionally only ``batches``).
@@ -106,9 +121,10 @@ def commit_ingest(rows: DataFrame, files: DataFrame, raw_path: str) -> int:
     batch = (done[-1] + 1) if done else 1
     T.append_batch(rows, raw_path, batch)
     written = spark.read.parquet(f"{raw_path}/batch_id={batch}")
-    counts = written.groupBy("source_file").agg(F.count("*").alias("data_rows"))
+    counts = written.groupBy("source_file").agg(F.count("*").alias("data_rows"), F.max("load_time").alias("load_time"))
     log = (files.join(counts, files["path"] == counts["source_file"], "left")
-           .select("path", "folder", F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows")))
+           .select("path", "folder", F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
+                   "load_time"))
     T.append_batch(log, file_log_path(raw_path), batch)
     return batch
 

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -108,13 +109,20 @@ def test_ingest_is_exactly_once_across_a_crash(spark, tables):
 
 
 def test_ingest_restart_counts(spark, tables):
-    got = {r.path: r.data_rows for r in pipeline.ingest_restart(spark, tables, RUN_TIME, _root()).collect()}
+    root = _root()
+    got = {r.path: r.data_rows for r in pipeline.ingest_restart(spark, tables, RUN_TIME, root).collect()}
+    again = pipeline.ingest_restart(spark, tables, RUN_TIME, root).collect()
+    assert len(again) == len(got) and {r.path: r.data_rows for r in again} == got
     listing = read_input(spark, tables, "landing_files")
     done = set(r[0] for r in inputs.raw_invoices(spark, tables).select("source_file").distinct().collect()) | \
         set(r[0] for r in inputs.raw_customers(spark, tables).select("source_file").distinct().collect())
     expected = {r.path for r in listing.collect() if r.path.endswith(".csv") and r.path not in done}
     assert set(got) == expected
     assert all(not p.endswith((".part", ".crc", ".json")) for p in got)
+    # Data lines are those after the header with anything but white space in them.
+    lines = read_input(spark, tables, "landing_lines").filter("line_no > 1").collect()
+    counts = Counter(r.source_file for r in lines if r.line.strip())
+    assert got == {p: counts[p] for p in got}
 
 
 def _expected_gold(spark, tables):

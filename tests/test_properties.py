@@ -62,25 +62,20 @@ def test_gold_scan_reads_only_needed_columns(spark, tables):
     assert "Description" not in scan and "StockCode" not in scan and "source_file" not in scan
 
 
-def test_segmented_chain_equals_window_chain(spark, tables, monkeypatch):
-    from lakeshelf.plans import inputs
-    clean = inputs.clean_customer_rows(spark, tables)
-    plain = history.build_history(clean, with_sequence=True).collect()
-    monkeypatch.setattr(history, "HOT_KEY_ROWS", 0)
-    segmented = history.build_history(clean, with_sequence=True).collect()
-    assert normalize(plain) == normalize(segmented)
-    cut = clean.select(F.max("load_time")).first()[0]
-    before = history.build_history(clean.filter(F.col("load_time") < F.lit(cut)))
-    merged = history.merge_into_history(before, clean.filter(F.col("load_time") >= F.lit(cut)))
-    full = history.build_history(clean)
-    assert normalize(merged.collect()) == normalize(full.select(*merged.columns).collect())
-
-
-@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 @given(rows=st.lists(ROW, min_size=1, max_size=25))
-def test_segmented_chain_on_generated_rows(spark, rows):
-    clean = _frame(spark, rows).withColumn("effective_date", F.col("load_time"))
-    cols = [*history.HISTORY_COLUMNS, "version_seq"]
-    plain = history._chain_window(clean, history._order()).select(*cols).collect()
-    seg = history._chain_segmented(clean, history._order()).select(*cols).collect()
-    assert normalize(plain) == normalize(seg)
+def test_history_equals_a_walk_over_the_rows(spark, rows):
+    clean = _frame(spark, rows)
+    low = lambda values: [(v is not None, v or "") for v in values]  # nulls first
+    walked, last = [], {}
+    for r in sorted(clean.collect(), key=lambda r: (r.load_time, r.source_file, low(r[1:6]))):
+        before = last.get(r.customer_id)
+        if before is None or before[0] != r[1:6]:
+            last[r.customer_id] = (r[1:6], before[1] + 1 if before else 1)
+            walked.append((r.customer_id, *r[1:6], r.load_time, last[r.customer_id][1], before and before[0]))
+    got = history.build_history(clean, with_sequence=True).collect()
+    assert sorted(map(repr, walked)) == sorted(repr((*r[:6], r.effective_date, r.version_seq, r.previous and tuple(r.previous))) for r in got)
+    dates = {(r.customer_id, r.version_seq): r.effective_date for r in got}
+    for r in got:
+        following = dates.get((r.customer_id, r.version_seq + 1))
+        assert r.is_current == (following is None) and (following is None or r.expiration_date == following)
