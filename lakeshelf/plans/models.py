@@ -1,8 +1,8 @@
 """Predictive reports on sales: segments, churn, forecasts, anomalies, recommendations.
 
 All fitting runs on Spark: features are aggregates over cleaned lines, and
-models come from Spark MLlib (k-means, logistic regression, ALS) or from
-closed-form aggregates (least-squares trends, rolling baselines), so the
+models come from Spark MLlib (k-means, logistic regression) or from closed-form
+aggregates (least-squares trends, rolling baselines, product likeness), so the
 training data never passes through Spark's driver.
 """
 
@@ -10,17 +10,16 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from lakeshelf.functions.dates import month_start
 from lakeshelf.functions.money import line_amount, to_money
 from lakeshelf.operators.history import KEY
 from lakeshelf.plans import inputs
+from lakeshelf.plans.graphs import copurchase_pairs
 from lakeshelf.session import reliable_checkpoint
-from lakeshelf.operators.ranking import global_position
 
 FEATURES = ["recency_days", "frequency", "monetary", "tenure_days", "lines"]
 
@@ -149,27 +148,30 @@ def daily_sales_anomalies(spark: SparkSession, tables_dir: str, days: int = 28,
             .drop("_a"))
 
 
-def product_recommendations(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 11) -> DataFrame:
-    """Top ``k`` products per customer by implicit-feedback ALS on bought quantities."""
-    lines = inputs.clean_invoice_lines(spark, tables_dir).filter(
-        F.col(KEY).isNotNull() & F.col("stock_code").isNotNull())
-    bought = lines.groupBy(KEY, "stock_code").agg(F.sum("quantity").cast("double").alias("quantity"))
-    indexer = StringIndexer(inputCol="stock_code", outputCol="item", stringOrderType="alphabetAsc").fit(bought)
-    # ALS takes 32-bit ids, so customers are numbered.
-    numbers = global_position(bought.select(KEY).distinct(), [F.col(KEY)], "user")
-    data = reliable_checkpoint(indexer.transform(bought).join(numbers.withColumn("user", F.col("user").cast("int")), on=KEY))
-    als = ALS(userCol="user", itemCol="item", ratingCol="quantity", implicitPrefs=True, rank=10,
-              maxIter=10, regParam=0.1, seed=seed, coldStartStrategy="drop")
-    model = als.fit(data)
-    recs = model.recommendForAllUsers(k).select("user", F.posexplode("recommendations").alias("pos", "r"))
-    # Item index -> stock code, computed by Spark from the indexer's own output.
-    labels = (indexer.transform(bought.select("stock_code").distinct())
-              .select(F.col("item").cast("int").alias("item"), "stock_code"))
-    users = data.select("user", KEY).distinct()
-    return (recs.join(users, on="user")
-            .join(labels, recs["r.item"] == labels["item"])
-            .select(KEY, "stock_code", (F.col("pos") + 1).cast("int").alias("rank"),
-                    F.col("r.rating").alias("score")))
+def recommend(lines: DataFrame, k: int = 5, neighbours: int = 20, min_invoices: int = 2) -> DataFrame:
+    """Top ``k`` products that each customer has not bought yet, by item-based collaborative filtering.
+
+    Two products are alike by the cosine of their invoices.  A product's score is the sum of its
+    likeness to the customer's products, each of which speaks for its ``neighbours`` most alike, so
+    the work grows with purchases and not with customers times products.
+    """
+    pairs = copurchase_pairs(lines, min_invoices).withColumn(
+        "alike", F.col("invoices") / F.sqrt(F.col("support_a") * F.col("support_b")))
+    both = pairs.select(F.inline(F.array(
+        F.struct(F.col("stock_code_a").alias("stock_code"), F.col("stock_code_b").alias("other"), "alike"),
+        F.struct(F.col("stock_code_b").alias("stock_code"), F.col("stock_code_a").alias("other"), "alike"))))
+    closest = Window.partitionBy("stock_code").orderBy(F.desc("alike"), "other")
+    near = both.withColumn("place", F.row_number().over(closest)).filter(F.col("place") <= neighbours).drop("place")
+    bought = lines.filter(F.col(KEY).isNotNull() & F.col("stock_code").isNotNull()).select(KEY, "stock_code").distinct()
+    scores = (bought.join(near, on="stock_code").groupBy(KEY, F.col("other").alias("stock_code"))
+              .agg(F.round(F.sum("alike"), 9).alias("score")).join(bought, on=[KEY, "stock_code"], how="left_anti"))
+    best = Window.partitionBy(KEY).orderBy(F.desc("score"), "stock_code")
+    return scores.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(KEY, "stock_code", "rank", "score")
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Products to offer each customer, from what is bought together with their purchases."""
+    return recommend(inputs.clean_invoice_lines(spark, tables_dir), k)
 
 
 def customer_lifetime_value(spark: SparkSession, tables_dir: str, horizon_months: int = 12) -> DataFrame:

@@ -69,3 +69,22 @@ def test_recommendations_shape(spark, small_tables):
     for _, g in pdf.groupby("customer_id"):
         assert sorted(g["rank"]) == list(range(1, len(g) + 1)) and len(g) <= 3
         assert list(g.sort_values("rank")["score"]) == sorted(g["score"], reverse=True)
+
+
+def test_recommendations_equal_a_direct_count(spark):
+    big = 2 ** 40  # ids may exceed 32 bits
+    baskets = {1: (big, "abc"), 2: (big + 1, "abd"), 3: (7, "ab"), 4: (8, "cd"), 5: (8, "cd"), 6: (None, "ad"), 7: (9, "z")}
+    lines = spark.createDataFrame([(n, c, p) for n, (c, codes) in baskets.items() for p in codes],
+                                  "invoice_no long, customer_id long, stock_code string")
+    together = lambda *codes: sum(set(codes) <= set(b) for _, b in baskets.values())
+    bought = {}
+    for customer, codes in baskets.values():
+        bought.setdefault(customer, set()).update(codes)
+    want = {}
+    for customer in bought.keys() - {None}:
+        for p in set("abcdz") - bought[customer]:
+            score = sum(together(p, q) / (together(p) * together(q)) ** 0.5 for q in bought[customer] if together(p, q) >= 2)
+            if score:
+                want[customer, p] = round(score, 9)
+    got = {(r.customer_id, r.stock_code): r.score for r in models.recommend(lines).collect()}
+    assert got == want and len(want) > 3
