@@ -280,6 +280,18 @@ def test_url_verdicts(spark):
     assert urls.learn_words(pages).split("bakerlan") == ["baker", "lan"]
 
 
+def test_rare_url_words_count_among_very_many(spark):
+    # 50,000 made-up words without a seed in them, all before "viagra" and "yellow" in the alphabet.
+    word = lambda n: "".join("bcdfghjklm"[int(d)] for d in f"{n:05}")
+    paths = ["/".join(word(100 * i + k) for k in range(100)) for i in range(500)]
+    found = [f"http://{'casino' if i < 240 else 'bakery'}.test/{p}" for i, p in enumerate(paths)] + ["http://a.test/viagra", "http://a.test/visit"]
+    pages = spark.createDataFrame([(i, u, "") for i, u in enumerate(found)], "page_id long, url string, html string")
+    verdicts = {r.page_id: r.verdict for r in urls.judge_urls(pages).collect()}
+    assert (verdicts[500], verdicts[501]) == ("block", "allow")
+    texts = spark.createDataFrame([(p,) for p in [*paths, *paths, "yellow zebra"]], "html string")
+    assert urls.learn_words(texts).split("yellowzebra") == ["yellow", "zebra"]
+
+
 def test_packing_is_an_exact_round_trip(docs, texts, tokenizer):
     pieces = sorted(packing.pack_documents(docs, tokenizer, 256).collect(), key=lambda r: (r.sequence_id, r.offset))
     plain, ids, ends = Tokenizer.from_file(tokenizer), {}, Counter()
