@@ -148,22 +148,19 @@ def daily_sales_anomalies(spark: SparkSession, tables_dir: str, days: int = 28,
             .drop("_a"))
 
 
-def recommend(lines: DataFrame, k: int = 5, neighbours: int = 20, min_invoices: int = 2) -> DataFrame:
+def recommend(lines: DataFrame, k: int = 5, min_invoices: int = 2) -> DataFrame:
     """Top ``k`` products that each customer has not bought yet, by item-based collaborative filtering.
 
-    Two products are alike by the cosine of their invoices.  A product's score is the sum of its
-    likeness to the customer's products, each of which speaks for its ``neighbours`` most alike, so
-    the work grows with purchases and not with customers times products.
+    Two products are alike by the cosine of their invoices, if at least ``min_invoices`` hold both.
+    A product's score is the sum of its likeness to all of the customer's products.
     """
     pairs = copurchase_pairs(lines, min_invoices).withColumn(
         "alike", F.col("invoices") / F.sqrt(F.col("support_a") * F.col("support_b")))
     both = pairs.select(F.inline(F.array(
         F.struct(F.col("stock_code_a").alias("stock_code"), F.col("stock_code_b").alias("other"), "alike"),
         F.struct(F.col("stock_code_b").alias("stock_code"), F.col("stock_code_a").alias("other"), "alike"))))
-    closest = Window.partitionBy("stock_code").orderBy(F.desc("alike"), "other")
-    near = both.withColumn("place", F.row_number().over(closest)).filter(F.col("place") <= neighbours).drop("place")
     bought = lines.filter(F.col(KEY).isNotNull() & F.col("stock_code").isNotNull()).select(KEY, "stock_code").distinct()
-    scores = (bought.join(near, on="stock_code").groupBy(KEY, F.col("other").alias("stock_code"))
+    scores = (bought.join(both, on="stock_code").groupBy(KEY, F.col("other").alias("stock_code"))
               .agg(F.round(F.sum("alike"), 9).alias("score")).join(bought, on=[KEY, "stock_code"], how="left_anti"))
     best = Window.partitionBy(KEY).orderBy(F.desc("score"), "stock_code")
     return scores.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(KEY, "stock_code", "rank", "score")

@@ -88,3 +88,12 @@ def test_recommendations_equal_a_direct_count(spark):
                 want[customer, p] = round(score, 9)
     got = {(r.customer_id, r.stock_code): r.score for r in models.recommend(lines).collect()}
     assert got == want and len(want) > 3
+
+
+def test_recommendations_count_every_product_bought_together(spark):
+    # "hub" is bought with "far" twice and with each of 25 others three times, so all of those are more alike to it.
+    baskets = [("hub", "far")] * 2 + [("hub", f"p{i}") for i in range(25)] * 3 + [("far",)] * 2 + [("hub",)]
+    lines = spark.createDataFrame([(n, 1 if n == len(baskets) - 1 else None, p) for n, codes in enumerate(baskets) for p in codes],
+                                  "invoice_no long, customer_id long, stock_code string")
+    got = {r.stock_code: r.score for r in models.recommend(lines, k=100).collect()}
+    assert len(got) == 26 and got["far"] == round(2 / (4 * 78) ** 0.5, 9)
