@@ -200,8 +200,8 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Known:
     """Strings of the anchor whose runs continue in the next shard, sorted by their hashes."""
 
-    def __init__(self) -> None:
-        self.anchor, self.keys, self.full = None, np.zeros((0, 2), np.int64), False
+    def __init__(self, most: int) -> None:
+        self.most, self.anchor, self.keys, self.full = most, None, np.zeros((0, 2), np.int64), False
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
         if not len(self.keys):
@@ -212,15 +212,15 @@ class _Known:
     def add(self, keys: np.ndarray) -> None:
         keys = np.concatenate([self.keys, keys])
         self.keys = keys[np.argsort(keys[:, 0])]
-        self.full = len(self.keys) > MERGED_ROWS
+        self.full = len(self.keys) > self.most
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
+def _search_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int, remembered: int) -> Iterator[pa.RecordBatch]:
     """Pieces sorted by anchor and place in; runs of strings with an earlier copy out.
 
     Strings of an anchor that outgrows what a task remembers come out with their hashes as keys, still to be compared.
     """
-    known = _Known()
+    known = _Known(remembered)
 
     def search(pieces: list[bytes], anchor: np.ndarray, doc: np.ndarray, start: np.ndarray) -> Iterator[pa.RecordBatch]:
         data, at, piece, later = shard_strings(pieces, doc, start)
@@ -241,7 +241,7 @@ def _search_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Itera
             rest = same[~held]
             yield from _run_rows(keys[~held, 0], keys[~held, 1], docs[rest], starts[rest], np.ones(len(rest), np.int64), later[rest])
         if anchor[-1] != known.anchor:
-            known.__init__()
+            known.__init__(remembered)
             known.anchor = anchor[-1]
         if not known.full:
             known.add(hashes(np.flatnonzero(~later & (anchors == known.anchor))))
@@ -279,12 +279,13 @@ def _marked(rows: DataFrame) -> DataFrame:
                 ((F.col("place") % 2 == 1) | (F.col("first") != at)).alias("later"), "contested")
 
 
-def repeated_spans(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def repeated_spans(docs: DataFrame, shard_bytes: int = SHARD_BYTES, remembered: int = MERGED_ROWS) -> DataFrame:
     """Each document's ``doc_id``, ``text`` and ``repeats``: starts of strings of 100 bytes that also start earlier.
 
     Earlier means in a document with a lesser doc_id, or before in the same text.  ``repeats`` lists them as
     (``start``, ``n``): n strings from that byte on, in no order; it is null where nothing repeats.  Null texts are
     empty.  Rows that share a doc_id count as one document, and rows without one are left as they are.
+    A task remembers about ``remembered`` strings of an anchor; beyond that they are compared by a shuffle.
     """
     spark, path = docs.sparkSession, new_workspace(docs.sparkSession, "repeats")
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
@@ -296,7 +297,7 @@ def repeated_spans(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame
     pieces = known.join(contested, "doc_id").select("doc_id", "text", "runs") \
         .mapInArrow(_cut_pieces, "anchor long, doc_id long, start long, piece binary") \
         .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
-    strings = _marked(pieces.mapInArrow(lambda batches: _search_shards(batches, shard_bytes), RUN_TYPE)).filter("later")
+    strings = _marked(pieces.mapInArrow(lambda batches: _search_shards(batches, shard_bytes, remembered), RUN_TYPE)).filter("later")
     repeats = runs.filter("anchor is null").select("doc_id", "start", "n").unionByName(strings.select("doc_id", "start", "n")) \
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("repeats"))
     # Both joins read the documents by the same shuffle.

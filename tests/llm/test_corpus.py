@@ -225,9 +225,9 @@ def brute_repeats(texts):
     return out
 
 
-@pytest.mark.parametrize("shard_bytes,remembered", [(1 << 21, 1_000_000), (3000, 1_000_000)])
+@pytest.mark.parametrize("shard_bytes,remembered", [(1 << 21, 1_000_000), (3000, 1_000_000), (3000, 5)])
 def test_repeated_passages(docs, texts, shard_bytes, remembered):
-    found = repeats.repeated_spans(docs, shard_bytes).collect()
+    found = repeats.repeated_spans(docs, shard_bytes, remembered).collect()
     want = brute_repeats(texts)
     assert len(found) == len(texts)
     for r in found:
