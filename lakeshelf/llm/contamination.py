@@ -4,6 +4,7 @@ A document and a benchmark item are candidates when they share five words in a r
 Greedy string tiling with running Karp-Rabin matching (Wise, 1993) then covers the
 item with the longest common passages that don't overlap, whatever their order, so
 reordered passages count too.  An item is found when the tiles cover enough of it.
+Items of fewer than five words are found where all their words stand in a row.
 
 The benchmark is a stated query set: it is read in blocks of bounded size, and every
 block is held against all documents.
@@ -11,6 +12,7 @@ block is held against all documents.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 from itertools import repeat
@@ -28,11 +30,18 @@ COVERAGE = 0.8
 BLOCK_CHARS = 8_000_000
 
 _TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
+#: Characters of scripts without spaces, in UTF-8: Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = re.compile(rb"\xE0[\xB8-\xBF].|\xE1[\x80-\x82\x9E\x9F].|\xE3[\x81-\x83\x87\x90-\xBF].|[\xE4-\xE9]..|"
+                       rb"\xEF[\xA4-\xAB].|\xEF\xBD[\xA6-\xBF]|\xEF\xBE[\x80-\x9F]|\xF0[\xA0-\xBF]..", re.DOTALL)
+#: Their punctuation.
+_MARKS = re.compile(rb"\xE3\x80[\x80-\x84\x88-\x9F]|\xE3\x83\xBB|\xEF\xBC[\x81-\x8F\x9A-\xA0\xBB-\xBF]|\xEF\xBD[\x80\x9B-\xA5]")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: bytes) -> list[bytes]:
-    """Runs of letters and digits; A to Z in lower case."""
+    """Runs of letters and digits, A to Z in lower case; in scripts without spaces every character is a word."""
+    if not text.isascii():
+        text = _UNSPACED.sub(rb" \g<0> ", _MARKS.sub(b" ", text))
     return text.translate(_TO_WORDS).split()
 
 
@@ -83,22 +92,32 @@ class Benchmark:
     items: list[tuple[int, np.ndarray]]
     seeds: np.ndarray
     seed_items: np.ndarray
+    #: By length: hashes of the items without a seed, and their item_ids by their words.
+    short: dict[int, tuple[np.ndarray, dict[tuple[int, ...], list[int]]]]
+
+    def _short_leaks(self, ids: np.ndarray) -> list[dict]:
+        out = []
+        for n, (hashes, items) in self.short.items():
+            at = np.flatnonzero(np.isin(_rolling(ids, n), hashes))
+            for run in {tuple(ids[a:a + n].tolist()) for a in at.tolist()}:
+                out += [{"item_id": item_id, "coverage": 1.0, "tiles": 1} for item_id in items.get(run, ())]
+        return out
 
     def leaks(self, text: bytes, coverage: float) -> list[dict]:
         words = words_of(text)
         ids = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
+        out = self._short_leaks(ids)
         if len(ids) < SEED_WORDS:
-            return []
+            return out
         known = np.flatnonzero(np.convolve(ids > 0, np.ones(SEED_WORDS), "valid") > SEED_WORDS - 0.5)
         if not len(known):
-            return []
+            return out
         hashes = _rolling(ids, SEED_WORDS)[known]
         first, last = np.searchsorted(self.seeds, hashes, "left"), np.searchsorted(self.seeds, hashes, "right")
         hits: dict[int, set[int]] = {}
         for at, a, b in zip(known[last > first].tolist(), first[last > first].tolist(), last[last > first].tolist()):
             for k in self.seed_items[a:b].tolist():
                 hits.setdefault(k, set()).add(at)
-        out = []
         for k, places in hits.items():
             item_id, item = self.items[k]
             # Every tile lies within these words, so the rest of a long document is left out.
@@ -117,18 +136,22 @@ class Benchmark:
 
 
 def index_items(rows: list[tuple[int, str]]) -> Benchmark:
-    """Index (item_id, text) rows.  Items of fewer than five words have no seed and are never found."""
+    """Index (item_id, text) rows.  Items of fewer than five words are indexed whole, and those without words never found."""
     numbers: dict[bytes, int] = {}
+    short: dict[int, dict[tuple[int, ...], list[int]]] = {}
     items, seeds, owners = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for item_id, text in rows:
         ids = np.array([numbers.setdefault(w, len(numbers) + 1) for w in words_of((text or "").encode())], np.int64)
+        if 0 < len(ids) < SEED_WORDS:
+            short.setdefault(len(ids), {}).setdefault(tuple(ids.tolist()), []).append(item_id)
         own = np.unique(_rolling(ids, SEED_WORDS))
         seeds.append(own)
         owners.append(np.full(len(own), len(items)))
         items.append((item_id, ids))
     seeds, owners = np.concatenate(seeds), np.concatenate(owners)
     order = np.argsort(seeds, kind="stable")
-    return Benchmark(numbers, items, seeds[order], owners[order])
+    whole = {n: (np.concatenate([_rolling(np.array(run, np.int64), n) for run in found]), found) for n, found in short.items()}
+    return Benchmark(numbers, items, seeds[order], owners[order], whole)
 
 
 def leaked_items(text: Column, benchmark: DataFrame, coverage: float = COVERAGE, block_chars: int = BLOCK_CHARS) -> Column:

@@ -259,6 +259,15 @@ def test_contamination_finds_reordered_passages(spark, docs):
         assert docs.select(leaks).filter(F.size("l") > 0).count() == 0
 
 
+def test_contamination_finds_short_items_and_scripts_without_spaces(spark):
+    items = ["Blue whale?", "one", "春眠不觉晓，处处闻啼鸟。", "สวัสดี", "...", "blue whale"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = ["a blue, whale", "whale blue ones", f"诗曰{items[2]}夜来风雨声", f"x{items[3]}ครับ", "one", "..."]
+    leaks = contamination.leaked_items(F.col("text"), benchmark).alias("l")
+    found = documents(spark, texts).select("doc_id", leaks).collect()
+    assert {r.doc_id: sorted(x.item_id for x in r.l) for r in found} == {0: [0, 5], 1: [], 2: [2], 3: [3], 4: [1], 5: []}
+
+
 def test_tiles_never_overlap():
     rng = np.random.default_rng(4)
     for _ in range(100):
