@@ -22,12 +22,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates: the one with the least doc_id.
+    """Keep one row of each group of near-duplicates: one with the least doc_id.
 
-    Documents without a doc_id are kept.
+    Rows are judged by their texts alone, so of a repeated row one copy stays, and different texts that share a
+    doc_id don't stand for each other.  Documents without a doc_id are kept.
     """
-    dropped = simhash.near_duplicates(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    path = new_workspace(spark, "rows")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = simhash.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
+    kept = groups.join(rows.select("row_key", "doc_id"), "row_key") \
+        .groupBy("component_id", F.when(F.col("doc_id").isNull(), F.col("row_key"))) \
+        .agg(F.min(F.struct("doc_id", "row_key"))["row_key"].alias("row_key")).select("row_key")
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

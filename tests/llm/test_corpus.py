@@ -332,6 +332,13 @@ def test_empty_tables(spark, tokenizer):
     assert len(labels.labelled_sample(none, spark.createDataFrame([], "doc_id long, label int"), 10)) == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    a, b = prose(1, 120), prose(2, 120)
+    docs = documents(spark, [a, a, b, a, a, b], [1, 1, 2, 2, None, 3])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(((r.doc_id or 0, r.text) for r in kept)) == [(0, a), (1, a), (2, b)]
+
+
 def test_pipeline_keeps_columns(spark, small_tables):
     docs = spark.read.parquet(f"{small_tables}/documents.parquet")
     before = docs.count()
