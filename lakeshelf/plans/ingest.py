@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from lakeshelf.sources import landing
+from lakeshelf.sources import landing, tables as T
 from lakeshelf.sources.tables import read_input
 
 INVOICE_PREFIX = "landing/invoices/"
@@ -66,8 +66,12 @@ def _folder_of(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]+)/[^/]+$", 1)
 
 
-def infer_schema(lines: DataFrame, saved: DataFrame) -> DataFrame:
-    """Per folder: saved columns first, then new header columns with inferred types."""
+def added_columns(lines: DataFrame, saved: DataFrame) -> DataFrame:
+    """Header columns that ``saved`` lacks, with the narrowest type that holds all their values.
+
+    One row per folder and column: ``folder``, ``column_name`` as first spelled, ``data_type`` (null without
+    values), and the file ``_f`` and place ``_p`` where it first appears.
+    """
     csv = (lines.filter(F.col("source_file").endswith(".csv"))
            .withColumn("line", F.regexp_replace("line", "\r$", "")).filter(F.col("line") != "")
            .withColumn("folder", _folder_of(F.col("source_file"))))
@@ -91,12 +95,17 @@ def infer_schema(lines: DataFrame, saved: DataFrame) -> DataFrame:
                   F.count(F.when(is_int & F.col("v").try_cast("int").isNotNull(), 1)).alias("n_int"),
                   F.count(F.when(is_int & F.col("v").try_cast("bigint").isNotNull(), 1)).alias("n_big"),
                   F.count(F.when(F.col("v").rlike(landing.DECIMAL_TEXT), 1)).alias("n_dec")))
-    inferred = F.when(F.col("n").isNull() | (F.col("n") == 0), "string") \
+    inferred = F.when(F.col("n").isNull(), None) \
         .when(F.col("n_int") == F.col("n"), "int").when(F.col("n_big") == F.col("n"), "bigint") \
         .when(F.col("n_dec") == F.col("n"), "double").otherwise("string")
-    added = (first_seen.join(stats, on=["folder", "lname"], how="left")
-             .select("folder", F.col("_first.column_name").alias("column_name"), inferred.alias("data_type"),
-                     F.col("_first.source_file").alias("_f"), F.col("_first.pos").alias("_p")))
+    return (first_seen.join(stats, on=["folder", "lname"], how="left")
+            .select("folder", F.col("_first.column_name").alias("column_name"), inferred.alias("data_type"),
+                    F.col("_first.source_file").alias("_f"), F.col("_first.pos").alias("_p")))
+
+
+def infer_schema(lines: DataFrame, saved: DataFrame) -> DataFrame:
+    """Per folder: saved columns first, then new header columns with inferred types (text without values)."""
+    added = added_columns(lines, saved).withColumn("data_type", F.coalesce("data_type", F.lit("string")))
     existing = saved.select("folder", F.posexplode(F.arrays_zip("saved", "saved_types")).alias("pos", "c")) \
         .select("folder", (F.col("pos") + 1).cast("int").alias("position"),
                 F.col("c.saved").alias("column_name"), F.col("c.saved_types").alias("data_type"))
@@ -108,6 +117,54 @@ def infer_schema(lines: DataFrame, saved: DataFrame) -> DataFrame:
     return existing.unionByName(added_pos)
 
 
+# -- column types kept from run to run -----------------------------------------------------------
+
+# From narrow to wide.  Every value of a type fits the types after it.
+TYPES = ["int", "bigint", "double", "string"]
+Columns = list[tuple[str, str]]
+
+
+def saved_types(spark: SparkSession, table: str, before: int | None = None) -> dict[str, str | None]:
+    """Types of the columns that landed files added to a raw table, as saved with its newest batch.
+
+    With ``before``, as they were before that batch.  A column has no type while it has no value.
+    """
+    batches = [int(n.split(".")[0]) for n in T.list_names(spark, f"{table}/_types") if n[0].isdigit()]
+    batches = [b for b in batches if before is None or b < before]
+    return T.read_marker(spark, f"{table}/_types/{max(batches)}.json") if batches else {}
+
+
+def widen_types(lines: DataFrame, declared: Columns, table: str, batch: int) -> Columns:
+    """Merge the headers and values of a batch's files into the saved types; return all columns as stored.
+
+    ``declared`` columns never change.  Any other header name adds a column, whose type widens until it
+    holds every value so far.  Such columns are stored as text, so widening rewrites no older batch.
+    """
+    spark = lines.sparkSession
+    headers = lines.filter("line_no = 1").select(F.explode(F.split(F.regexp_replace("line", "\r$", ""), ",")).alias("name"))
+    known = [name.lower() for name, _ in declared]
+    types = saved_types(spark, table, batch)
+    if not headers.filter(~F.lower("name").isin(known)).isEmpty():
+        folders = lines.select(_folder_of(F.col("source_file")).alias("folder")).distinct()
+        saved = folders.withColumns({"saved": F.array(*[F.lit(n) for n, _ in declared]), "saved_types": F.array(*[F.lit(t) for _, t in declared])})
+        before, spelled = dict(types), {name.lower(): name for name in types}
+        for row in added_columns(lines, saved).orderBy("_f", "_p").collect():
+            name = spelled.get(row["column_name"].lower(), row["column_name"])
+            types[name] = max(types.get(name), row["data_type"], key=lambda t: -1 if t is None else TYPES.index(t))
+        clash = {n.lower() for n in types} & {*LOAD_COLUMNS, "bad_columns", "line_no"}
+        if clash:
+            raise ValueError(f"header names {sorted(clash)} are taken by columns that loading adds")
+        if types != before:
+            T.write_marker(spark, f"{table}/_types/{batch}.json", types)
+    return [*declared, *((name, "string") for name in types)]
+
+
+def with_saved_types(rows: DataFrame, table: str) -> DataFrame:
+    """Stored raw rows with the added columns in their saved types."""
+    types = saved_types(rows.sparkSession, table)
+    return rows.withColumns({name: F.col(f"`{name}`").try_cast(kind) for name, kind in types.items() if kind and name in rows.columns})
+
+
 def infer_landing_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw schema per landing folder: saved columns, then inferred new ones."""
     return infer_schema(read_input(spark, tables_dir, "landing_lines"), _saved_schemas(spark, tables_dir))

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from lakeshelf.functions.money import line_amount, to_money
 from lakeshelf.operators import cleaning, history as hist
 from lakeshelf.plans import inputs, sales
-from lakeshelf.plans.ingest import CUSTOMER_PREFIX, INVOICE_PREFIX, default_run_time
+from lakeshelf.plans.ingest import CUSTOMER_PREFIX, INVOICE_PREFIX, default_run_time, widen_types
 from lakeshelf.plans.storage import (Layout, commit_history, commit_ingest, committed_batches,
-                                     history_versions, ingested_files, loaded_files,
+                                     history_versions, ingested_files, loaded_files, next_batch,
                                      processed_through, read_current_history, read_history, read_raw)
 from lakeshelf.session import reliable_checkpoint, new_workspace
 from lakeshelf.sources import landing, tables as T
@@ -30,7 +30,7 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, listing: DataFrame,
 
     Files already in ``base`` (the raw rows loaded before this table kept
     its own log) or in a committed batch are skipped.  Returns the batch id,
-    or None when there was nothing new.  New files need a run time later than
+    or None when there was nothing new.  Header names beyond ``columns`` add columns to the raw table.  New files need a run time later than
     ``stored``, the latest load time so far: later steps take only newer rows.
     """
     new = landing.delivery_files(listing, prefix).select("path", "folder")
@@ -43,7 +43,8 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, listing: DataFrame,
         raise ValueError("the run time must be later than every stored load time")
     new = reliable_checkpoint(new)
     new_lines = lines.join(new.select(F.col("path").alias("source_file")), on="source_file", how="left_semi")
-    rows = landing.ingest_lines(new_lines, prefix, columns, run_time)
+    stored_columns = widen_types(landing.folder_lines(new_lines, prefix), columns, raw_path, next_batch(spark, raw_path))
+    rows = landing.ingest_lines(new_lines, prefix, stored_columns, run_time)
     return commit_ingest(rows, new, raw_path)
 
 

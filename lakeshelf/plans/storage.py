@@ -114,11 +114,15 @@ def read_raw(spark: SparkSession, raw_path: str, base: DataFrame | None = None,
     return out
 
 
+def next_batch(spark: SparkSession, raw_path: str) -> int:
+    """The number that the next ingest batch gets."""
+    return max(committed_batches(spark, raw_path), default=0) + 1
+
+
 def commit_ingest(rows: DataFrame, files: DataFrame, raw_path: str) -> int:
     """Write one ingest batch and then its file list, which commits it."""
     spark = rows.sparkSession
-    done = committed_batches(spark, raw_path)
-    batch = (done[-1] + 1) if done else 1
+    batch = next_batch(spark, raw_path)
     T.append_batch(rows, raw_path, batch)
     written = spark.read.parquet(f"{raw_path}/batch_id={batch}")
     counts = written.groupBy("source_file").agg(F.count("*").alias("data_rows"), F.max("load_time").alias("load_time"))

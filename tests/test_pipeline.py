@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeshelf.operators import cleaning, history
 from lakeshelf.plans import inputs, pipeline, sales
-from lakeshelf.plans.ingest import INVOICE_PREFIX
+from lakeshelf.plans.ingest import INVOICE_PREFIX, with_saved_types
 from lakeshelf.plans.storage import Layout, committed_batches, read_history, read_raw
 from lakeshelf.sources import landing
 from lakeshelf.sources import tables as T
@@ -187,3 +187,19 @@ def test_two_runs_on_one_day_lose_no_customers(spark, small_tables, tmp_path):
     landing_to_gold(spark, small_tables, root=str(tmp_path / "two"))
     landing_to_gold(spark, small_tables, root=str(tmp_path / "one"))
     assert ids(str(tmp_path / "two")) == ids(str(tmp_path / "one"))
+
+
+def test_pipeline_keeps_new_columns(spark, tmp_path):
+    """A header name that no table knows adds a column, which older rows lack."""
+    listing = [("landing/invoices/a.csv", "invoices"), ("landing/invoices/b.csv", "invoices")]
+    # Made-up deliveries.
+    lines = [("landing/invoices/a.csv", 1, "InvoiceNo,Quantity"), ("landing/invoices/a.csv", 2, "1,5"),
+             ("landing/invoices/b.csv", 1, "InvoiceNo,Discount"), ("landing/invoices/b.csv", 2, "2,10")]
+    lines = spark.createDataFrame(lines, "source_file string, line_no int, line string")
+    raw, when = str(tmp_path / "raw"), F.lit(RUN_TIME).cast("timestamp")
+    for known in (1, 2):
+        pipeline.ingest_new_files(spark, lines, spark.createDataFrame(listing[:known], "path string, folder string"), raw,
+                                  INVOICE_PREFIX, landing.INVOICE_COLUMNS, when)
+    rows = with_saved_types(read_raw(spark, raw), raw)
+    assert dict(rows.dtypes)["Discount"] == "int"
+    assert sorted(map(tuple, rows.select("InvoiceNo", "Quantity", "Discount").collect())) == [(1, 5, None), (2, None, 10)]
