@@ -19,11 +19,6 @@ def clean_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.clean_customer_rows(spark, tables_dir)
 
 
-def scd2_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full type-2 customer history built from all cleaned rows."""
-    return inputs.customer_history(spark, tables_dir)
-
-
 def _latest_load(spark: SparkSession, tables_dir: str) -> Column:
     return inputs.raw_customers(spark, tables_dir).select(F.max("load_time")).scalar()
 

@@ -13,11 +13,10 @@ from lakeshelf.functions.money import line_amount, to_money
 from lakeshelf.operators import cleaning, history as hist
 from lakeshelf.plans import inputs, sales
 from lakeshelf.plans.ingest import CUSTOMER_PREFIX, INVOICE_PREFIX, default_run_time, widen_types
-from lakeshelf.plans.storage import (Layout, commit_history, commit_ingest, committed_batches,
-                                     history_versions, ingested_files, loaded_files, next_batch,
-                                     processed_through, read_current_history, read_history, read_raw)
+from lakeshelf.plans.storage import (Layout, commit_ingest, committed_batches, history_versions, ingested_files, loaded_files,
+                                     merge_stored_history, next_batch, read_current_history, read_history, read_raw)
 from lakeshelf.session import reliable_checkpoint, new_workspace
-from lakeshelf.sources import landing, tables as T
+from lakeshelf.sources import buckets as B, landing, tables as T
 from lakeshelf.sources.tables import read_input
 
 
@@ -50,30 +49,26 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, listing: DataFrame,
 
 # -- step 2: customer history ------------------------------------------------------------------------
 
+def create_history(spark: SparkSession, clean_rows: DataFrame, path: str) -> None:
+    """Store the history of all cleaned customer rows as a new table; fail if there is one already."""
+    if history_versions(spark, path):
+        raise FileExistsError(f"history {path} already exists")
+    with T.creating(spark, path):
+        merge_stored_history(spark, clean_rows, path)
+
+
 def load_history(spark: SparkSession, clean_rows: DataFrame, path: str) -> str:
     """Create the history on the first run; afterwards merge only newer rows.
 
     Returns "created", "merged" or "unchanged".
     """
-    versions = history_versions(spark, path)
-    if not versions:
-        built = hist.build_history(clean_rows)
-        built = reliable_checkpoint(built)
-        through = clean_rows.agg(F.max("load_time").alias("through"))
-        commit_history(built.filter(~F.col("is_current")), built.filter(F.col("is_current")),
-                       through, path, 0)
-        return "created"
-    through = processed_through(spark, path)
-    updates = clean_rows if through is None else clean_rows.filter(F.col("load_time") > F.lit(through))
-    if updates.isEmpty():
+    state = B.record(spark, f"{path}/current")
+    if state and state["through_us"] is not None:
+        clean_rows = clean_rows.filter(F.unix_micros("load_time") > state["through_us"])
+    if state and clean_rows.isEmpty():
         return "unchanged"
-    current = read_current_history(spark, path)
-    new_closed, new_current = hist.merge_history(current, updates)
-    done = updates.agg(F.max("load_time").alias("through"))
-    if through is not None:
-        done = done.select(F.greatest(F.col("through"), F.lit(through)).alias("through"))
-    commit_history(new_closed, new_current, done, path, versions[-1] + 1)
-    return "merged"
+    merge_stored_history(spark, clean_rows, path)
+    return "merged" if state else "created"
 
 
 # -- step 3: cleaned invoice lines -------------------------------------------------------------
@@ -92,11 +87,21 @@ def clean_new_batches(spark: SparkSession, raw_path: str, clean_path: str, rejec
             continue
         raw = base if batch == 0 else read_raw(spark, raw_path, batches=[batch])
         T.append_batch(cleaning.invoice_rejects(raw), rejects_path, batch)
-        T.append_batch(cleaning.clean_invoices(raw), clean_path, batch)
+        append_lines(cleaning.clean_invoices(raw), clean_path, batch)
         cleaned.append(batch)
     return cleaned
 
 
+def append_lines(lines: DataFrame, path: str, batch: int, files: int | None = None) -> None:
+    """Store a batch of cleaned lines so that reads of a period or a customer skip what they don't need.
+
+    Files cover ranges of dates, which Parquet's statistics tell apart; Bloom filters tell which hold a customer.
+    """
+    order = ["invoice_date", hist.KEY, "invoice_no"]
+    ranges = lines.repartitionByRange(*([files] if files else []), *order).sortWithinPartitions(*order)
+    T.append_batch(ranges, path, batch, {f"parquet.bloom.filter.enabled#{hist.KEY}": "true"})
+
+
 def read_clean_invoices(spark: SparkSession, clean_path: str) -> DataFrame:
     return T.read_batches(spark, clean_path).drop("batch_id")
 
@@ -104,7 +109,7 @@ def read_clean_invoices(spark: SparkSession, clean_path: str) -> DataFrame:
 # -- the whole chain ---------------------------------------------------------------------------------
 
 def run_pipeline(spark: SparkSession, tables_dir: str, root: str, run_time: Column | None = None) -> DataFrame:
-    """One run: ingest new files, merge history, clean new lines, rebuild gold."""
+    """One run: ingest new files, merge history, clean new lines, update gold."""
     layout = Layout(root)
     lines = read_input(spark, tables_dir, "landing_lines")
     listing = read_input(spark, tables_dir, "landing_files")
@@ -128,16 +133,23 @@ def run_pipeline(spark: SparkSession, tables_dir: str, root: str, run_time: Colu
     clean_new_batches(spark, layout.raw_invoices, layout.clean_invoices, layout.invoice_rejects,
                       base_invoices)
 
-    # Gold is rebuilt only when the tables behind it have changed since its last version.
-    built_from = {"history": history_versions(spark, layout.history)[-1],
-                  "lines": T.batch_ids(spark, layout.clean_invoices)}
-    if T.read_marker(spark, layout.gold_source) != built_from:
-        current = read_current_history(spark, layout.history)
-        T.overwrite_table(sales.daily_sales(read_clean_invoices(spark, layout.clean_invoices), current), layout.gold_sales)
-        T.write_marker(spark, layout.gold_source, built_from)
-    return T.read_latest(spark, layout.gold_sales).orderBy(
-        *[F.col(c).asc_nulls_first() for c in ("customer_id", "invoice_year", "invoice_month",
-                                               "invoice_date", "country")])
+    refresh_gold(spark, layout)
+    return sales.read_gold(spark, layout.gold_sales)
+
+
+def refresh_gold(spark: SparkSession, layout: Layout) -> None:
+    """Add to gold what its last version lacks: new batches of lines, and customers with a newer current version."""
+    state = B.record(spark, layout.gold_sales) or {"lines": [], "through_us": None}
+    customers = B.record(spark, f"{layout.history}/current")
+    batches = T.batch_ids(spark, layout.clean_invoices)
+    new = [b for b in batches if b not in state["lines"]]
+    if "version" in state and not new and customers["through_us"] == state["through_us"]:
+        return
+    current = read_current_history(spark, layout.history)
+    since = F.lit(True) if state["through_us"] is None else F.unix_micros("load_time") > state["through_us"]
+    lines = T.read_batches(spark, layout.clean_invoices, only=new)
+    sales.update_gold(spark, layout.gold_sales, sales.day_totals(lines), current.filter(since), current,
+                      lines=batches, through_us=customers["through_us"])
 
 
 def landing_to_gold(spark: SparkSession, tables_dir: str, run_time: str | None = None,
@@ -166,18 +178,33 @@ def channel_sales(spark: SparkSession, tables_dir: str, run_time: str | None = N
 
 def full_refresh(spark: SparkSession, tables_dir: str, run_time: str | None = None,
                  root: str | None = None) -> DataFrame:
-    """Rebuild every derived layer from scratch in a new generation folder.
+    """Rebuild every derived layer from scratch and make the result the current generation.
 
-    Derived tables and ingestion state of earlier generations are left
-    behind untouched (nothing is deleted); the new generation starts empty,
-    so its history, cleaned lines and gold are rebuilt from the raw rows and
-    every landed delivery file.
+    Each refresh starts with an empty folder: no derived table and no ingestion state is carried over, so
+    history, cleaned lines and gold come from the raw rows and every landed file.  Readers follow
+    :func:`current_generation`, which moves on only when all layers are complete.
     """
     base = root or new_workspace(spark, "refresh")
-    gens = [int(n.split("=", 1)[1]) for n in T.list_names(spark, base) if n.startswith("generation=")]
-    gen = (max(gens) + 1) if gens else 1
+    started = [int(n.split("=", 1)[1]) for n in T.list_names(spark, base) if n.startswith("generation=")]
+    number = max(started, default=0) + 1
     when = F.lit(run_time).cast("timestamp") if run_time else None
-    return run_pipeline(spark, tables_dir, f"{base}/generation={gen}", when)
+    gold = run_pipeline(spark, tables_dir, f"{base}/generation={number}", when)
+    T.write_marker(spark, f"{base}/refreshed/{number}.json", {"generation": number})
+    return gold
+
+
+def current_generation(spark: SparkSession, base: str) -> Layout:
+    """The tables of the last refresh that was completed."""
+    done = [int(n.split(".")[0]) for n in T.list_names(spark, f"{base}/refreshed") if n[0].isdigit()]
+    if not done:
+        raise FileNotFoundError(f"no completed refresh in {base}")
+    return Layout(f"{base}/generation={max(done)}")
+
+
+def replaced_generations(spark: SparkSession, base: str) -> list[str]:
+    """Folders of earlier refreshes, also failed ones, that nothing reads any more; deleting them is up to their owner."""
+    current = int(current_generation(spark, base).root.rsplit("=", 1)[1])
+    return [f"{base}/{n}" for n in T.list_names(spark, base) if n.startswith("generation=") and int(n.split("=", 1)[1]) < current]
 
 
 # -- queries that exercise single steps ----------------------------------------------------------------
@@ -207,6 +234,13 @@ def ingest_restart(spark: SparkSession, tables_dir: str, run_time: str | None =
     return out.select("path", "folder", "data_rows")
 
 
+def scd2_initial(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Create the type-2 customer history from all cleaned rows as a table below ``root``; fail if it exists."""
+    path = Layout(root or new_workspace(spark, "history")).history
+    create_history(spark, inputs.clean_customer_rows(spark, tables_dir), path)
+    return read_history(spark, path)
+
+
 def scd2_merge(spark: SparkSession, tables_dir: str, cutoff: str | None = None,
                root: str | None = None) -> DataFrame:
     """Merge rows loaded at or after ``cutoff`` into the history of earlier rows.
@@ -239,18 +273,8 @@ def scd2_load(spark: SparkSession, tables_dir: str, root: str | None = None) ->
     return read_history(spark, path)
 
 
-def upsert_current(current: DataFrame | None, load_rows: DataFrame) -> DataFrame:
-    """Apply one load to a current-state table: matched keys take the load's
-    last row (history order), new keys are inserted, the rest are kept."""
-    latest = hist.current_attributes(load_rows, with_load_time=True)
-    if current is None:
-        return latest
-    kept = current.join(latest.select(hist.KEY), on=hist.KEY, how="left_anti")
-    return kept.unionByName(latest)
-
-
 def customer_current_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Current-state customers kept by upserting loads into a versioned table.
+    """Current-state customers, kept by upserting each load's last row of every customer.
 
     Loads before the newest are applied in one run, then the newest load;
     applying the newest load again changes nothing.
@@ -260,6 +284,5 @@ def customer_current_upsert(spark: SparkSession, tables_dir: str, root: str | No
     last = inputs.raw_customers(spark, tables_dir).select(F.max("load_time")).scalar()
     for rows in (clean.filter(F.col("load_time") < last), clean.filter(F.col("load_time") >= last),
                  clean.filter(F.col("load_time") >= last)):
-        existing = T.read_latest(spark, path) if T.table_exists(spark, path) else None
-        T.write_version(reliable_checkpoint(upsert_current(existing, rows)), path)
-    return T.read_latest(spark, path)
+        B.upsert(reliable_checkpoint(hist.current_attributes(rows, with_load_time=True)), path, hist.KEY)
+    return B.read(spark, path, B.record(spark, path))

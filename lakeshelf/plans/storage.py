@@ -8,12 +8,13 @@
   The files of the historical rows are listed once, in ``_files_before``, so
   later runs learn what is loaded without reading raw rows.
 * Customer history: closed versions are append-only batches, the current
-  versions a versioned table.  Merge ``n`` writes closed batch ``n``, then
-  its progress marker, then current version ``n``; readers take current
-  version ``v`` and closed batches up to ``v``.  Only current versions are
-  rewritten, never the growing closed history.
+  versions a table in buckets.  Merge ``n`` writes closed batch ``n``, then
+  current version ``n``; readers take current version ``v`` and closed
+  batches up to ``v``.  Only buckets with an updated customer are rewritten,
+  never the growing closed history.
 * Cleaned invoices and rejects: one batch per raw batch, same ids.
-* Gold sales and current customers: versioned, replaced as a whole.
+* Gold sales and current customers: tables in buckets, of which a load
+  replaces those of its customers.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lakeshelf.sources import tables as T
+from lakeshelf.operators import history as hist
+from lakeshelf.session import reliable_checkpoint
+from lakeshelf.sources import buckets as B, tables as T
 
 
 @dataclass(frozen=True)
@@ -60,11 +63,6 @@ class Layout:
     def gold_sales(self) -> str:
         return f"{self.root}/gold/sales"
 
-    @property
-    def gold_source(self) -> str:
-        """Record of the history version and line batches that gold was built from."""
-        return f"{self.root}/gold/built_from.json"
-
 
 # -- raw tables -------------------------------------------------------------------------------
 
@@ -136,14 +134,14 @@ def commit_ingest(rows: DataFrame, files: DataFrame, raw_path: str) -> int:
 # -- customer history --------------------------------------------------------------------------
 
 def history_versions(spark: SparkSession, path: str) -> list[int]:
-    return T.committed_versions(spark, f"{path}/current")
+    return B.versions(spark, f"{path}/current")
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The whole history: closed batches up to the current version, plus current."""
-    v = history_versions(spark, path)[-1]
-    current = spark.read.parquet(T.version_path(f"{path}/current", v))
-    closed_ids = [i for i in T.batch_ids(spark, f"{path}/closed") if i <= v]
+    current = read_current_history(spark, path)
+    newest = history_versions(spark, path)[-1]
+    closed_ids = [i for i in T.batch_ids(spark, f"{path}/closed") if i <= newest]
     if not closed_ids:
         return current
     closed = (spark.read.option("basePath", f"{path}/closed")
@@ -152,22 +150,26 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_current_history(spark: SparkSession, path: str) -> DataFrame:
-    v = history_versions(spark, path)[-1]
-    return spark.read.parquet(T.version_path(f"{path}/current", v))
+    return B.read(spark, f"{path}/current", B.record(spark, f"{path}/current"))
 
 
-def processed_through(spark: SparkSession, path: str):
-    """The newest load time merged into the history (None if unknown)."""
-    v = history_versions(spark, path)[-1]
-    marker = f"{path}/progress/batch_id={v}"
-    if not T.path_exists(spark, f"{marker}/_SUCCESS"):
-        return None
-    return spark.read.parquet(marker).first()["through"]
+def merge_stored_history(spark: SparkSession, updates: DataFrame, path: str, version: int | None = None) -> None:
+    """Merge cleaned rows into the stored history, or create it from them.
 
-
-def commit_history(new_closed: DataFrame, new_current: DataFrame, through: DataFrame, path: str,
-                   version: int) -> None:
-    """Write closed batch, progress marker and current version ``version``, in that order."""
-    T.append_batch(new_closed, f"{path}/closed", version)
-    T.append_batch(through, f"{path}/progress", version)
-    new_current.write.mode("overwrite").parquet(T.version_path(f"{path}/current", version))
+    Only buckets that hold an updated customer are read and written.  The closed versions go first; the current
+    ones, with the newest load time merged so far as ``through_us``, commit the merge.  With ``version``, a repeated
+    batch follows the version before it.
+    """
+    state = B.record(spark, f"{path}/current", version)
+    if version is None:
+        version = state["version"] + 1 if state else 0
+    touched = B.touched_buckets(updates, hist.KEY) if state else range(B.BUCKETS)
+    if state:
+        closed, current = hist.merge_history(B.read(spark, f"{path}/current", state, touched), updates)
+    else:
+        built = reliable_checkpoint(hist.build_history(updates))
+        closed, current = built.filter(~F.col("is_current")), built.filter("is_current")
+    newest = updates.agg(F.max(F.unix_micros("load_time"))).first()[0]
+    times = [t for t in (newest, state and state["through_us"]) if t is not None]
+    T.append_batch(closed, f"{path}/closed", version)
+    B.replace(current, f"{path}/current", hist.KEY, touched, state, version, through_us=max(times, default=None))

@@ -11,6 +11,8 @@ reads and overwrites the same files in one step.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -112,11 +114,43 @@ def write_version(df: DataFrame, path: str) -> int:
     return nxt
 
 
+def _claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file that must not exist yet; of several writers only one succeeds."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath.getParent())
+    if fs.getUri().getScheme() == "file":  # Hadoop's local file system looks first and creates later
+        return bool(spark.sparkContext._jvm.java.io.File(hpath.toUri().getPath()).createNewFile())
+    try:
+        fs.create(hpath, False).close()
+    except Exception:
+        if fs.exists(hpath):
+            return False
+        raise
+    return True
+
+
+@contextmanager
+def creating(spark: SparkSession, path: str) -> Iterator[None]:
+    """Write a new table at ``path`` inside this context; raise ``FileExistsError`` if there is one or another writer makes one.
+
+    If writing fails, the table can be created again.  If the program is killed meanwhile, the file
+    ``_created`` stays in the folder and keeps others out until somebody has looked and deletes it.
+    """
+    marker = f"{path}/_created"
+    if table_exists(spark, path) or not _claim(spark, marker):
+        raise FileExistsError(f"table {path} already exists or is being created")
+    try:
+        yield
+    except BaseException:
+        fs, hpath = _fs(spark, marker)
+        fs.delete(hpath, False)
+        raise
+
+
 def create_table(df: DataFrame, path: str) -> int:
     """Write the first version of a table; fail if the table already exists."""
-    if table_exists(df.sparkSession, path):
-        raise FileExistsError(f"table {path} already exists")
-    return write_version(df, path)
+    with creating(df.sparkSession, path):
+        return write_version(df, path)
 
 
 def overwrite_table(df: DataFrame, path: str) -> int:
@@ -124,17 +158,20 @@ def overwrite_table(df: DataFrame, path: str) -> int:
     return write_version(df, path)
 
 
-def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def append_batch(df: DataFrame, path: str, batch_id: int, options: dict[str, str] | None = None) -> None:
     """Append one batch as its own partition folder ``batch_id=<n>``.
 
     Writing the same batch again replaces that folder, so a replayed batch
     never duplicates rows.
     """
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    df.write.mode("overwrite").options(**(options or {})).parquet(f"{path}/batch_id={batch_id}")
+
 
+def read_batches(spark: SparkSession, path: str, schema=None, only: list[int] | None = None) -> DataFrame | None:
+    """Read the finished batches of an appended table (or ``only`` some), or None if there is none.
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """Read every finished batch of an appended table, or None if there is none."""
+    An empty ``only`` gives the table's columns without rows.
+    """
     done = [n for n in list_names(spark, path)
             if n.startswith("batch_id=") and path_exists(spark, f"{path}/{n}/_SUCCESS")]
     if not done:
@@ -142,7 +179,10 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | Non
     reader = spark.read.option("basePath", path).option("mergeSchema", "true")
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(*[f"{path}/{n}" for n in done])
+    if only:
+        done = [n for n in done if int(n.split("=")[1]) in only]
+    rows = reader.parquet(*[f"{path}/{n}" for n in done])
+    return rows.limit(0) if only == [] else rows
 
 
 def batch_ids(spark: SparkSession, path: str) -> list[int]:

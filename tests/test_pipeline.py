@@ -1,17 +1,19 @@
 """Laws of the rerunnable jobs: merges equal full rebuilds, reruns change nothing."""
 
+import datetime
 import os
 import tempfile
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshelf.operators import cleaning, history
 from lakeshelf.plans import inputs, pipeline, sales
 from lakeshelf.plans.ingest import INVOICE_PREFIX, with_saved_types
 from lakeshelf.plans.storage import Layout, committed_batches, read_history, read_raw
-from lakeshelf.sources import landing
-from lakeshelf.sources import tables as T
+from lakeshelf.sources import buckets as B, landing, tables as T
 from lakeshelf.sources.tables import read_input
 from tests.oracle import normalize
 
@@ -141,11 +143,11 @@ def test_landing_to_gold_and_rerun(spark, small_tables):
     first = pipeline.landing_to_gold(spark, small_tables, RUN_TIME, root)
     _same(first, _expected_gold(spark, small_tables))
     clean_batches = T.batch_ids(spark, Layout(root).clean_invoices)
-    gold_versions = T.committed_versions(spark, Layout(root).gold_sales)
+    gold_versions = B.versions(spark, Layout(root).gold_sales)
     second = pipeline.landing_to_gold(spark, small_tables, RUN_TIME, root)
     _same(second, first)
     assert T.batch_ids(spark, Layout(root).clean_invoices) == clean_batches
-    assert T.committed_versions(spark, Layout(root).gold_sales) == gold_versions
+    assert B.versions(spark, Layout(root).gold_sales) == gold_versions
     channels = pipeline.channel_sales(spark, small_tables, RUN_TIME, _root())
     assert channels.filter("channel is not null").count() > 0
     assert channels.agg(F.sum("quantity")).first()[0] == first.agg(F.sum("TotalQuantity")).first()[0]
@@ -155,13 +157,46 @@ def test_landing_to_gold_and_rerun(spark, small_tables):
     _same(hist_now, full)
 
 
-def test_full_refresh_matches_one_run(spark, small_tables):
+def test_refreshes_replace_each_other_only_when_complete(spark, small_tables, monkeypatch):
     root = _root()
     a = pipeline.full_refresh(spark, small_tables, RUN_TIME, root)
     b = pipeline.full_refresh(spark, small_tables, RUN_TIME, root)
     _same(a, b)
-    assert sorted(os.listdir(root)) == ["generation=1", "generation=2"]
     _same(a, pipeline.landing_to_gold(spark, small_tables, RUN_TIME, _root()))
+    assert pipeline.replaced_generations(spark, root) == [f"{root}/generation=1"]
+    # A refresh that stops halfway leaves the last complete one in use.
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(pipeline, "clean_new_batches", lambda *args: 1 / 0)
+        pipeline.full_refresh(spark, small_tables, RUN_TIME, root)
+    assert pipeline.current_generation(spark, root) == Layout(f"{root}/generation=2")
+    _same(sales.read_gold(spark, pipeline.current_generation(spark, root).gold_sales), a)
+
+
+def test_initial_history_is_stored_once(spark, small_tables):
+    root = _root()
+    rows = pipeline.scd2_initial(spark, small_tables, root)
+    _same(read_history(spark, Layout(root).history), rows)
+    with pytest.raises(FileExistsError):
+        pipeline.scd2_initial(spark, small_tables, root)
+    _same(read_history(spark, Layout(root).history), inputs.customer_history(spark, small_tables))
+
+
+def test_only_one_writer_creates_a_table(spark):
+    """Of writers at the same time one wins; a failed one leaves no trace."""
+    path = _root() + "/table"
+    with pytest.raises(Exception, match="made up"):
+        T.create_table(spark.range(1).select(F.raise_error(F.lit("made up"))), path)
+
+    def create(n):
+        try:
+            T.create_table(spark.range(n), path)
+            return n
+        except FileExistsError:
+            return None
+
+    with ThreadPoolExecutor(6) as pool:
+        winner, = [n for n in pool.map(create, range(1, 7)) if n]
+    assert T.read_latest(spark, path).count() == winner
 
 
 def test_current_upsert_matches_history(spark, small_tables):
@@ -187,6 +222,78 @@ def test_two_runs_on_one_day_lose_no_customers(spark, small_tables, tmp_path):
     landing_to_gold(spark, small_tables, root=str(tmp_path / "two"))
     landing_to_gold(spark, small_tables, root=str(tmp_path / "one"))
     assert ids(str(tmp_path / "two")) == ids(str(tmp_path / "one"))
+    gold = [sales.read_gold(spark, Layout(str(tmp_path / name)).gold_sales) for name in ("two", "one")]
+    _same(*gold)
+
+
+def _holders(spark, path):
+    return B.record(spark, path)["holders"]
+
+
+def _bucket(spark, key):
+    return str(spark.createDataFrame([(key,)], "key long").select(B.bucket_of("key")).first()[0])
+
+
+def test_upsert_rewrites_only_the_buckets_of_its_keys(spark):
+    path = _root() + "/table"
+    B.upsert(spark.range(500).selectExpr("id", "'old' AS value"), path, "id")
+    before = _holders(spark, path)
+    for _ in range(2):  # applying a load again changes nothing
+        B.upsert(spark.createDataFrame([(7, "new"), (7000, "new")], "id long, value string"), path, "id")
+        assert {r["id"]: r["value"] for r in B.read(spark, path, B.record(spark, path)).collect()} == \
+            dict.fromkeys(range(500), "old") | {7: "new", 7000: "new"}
+    after = _holders(spark, path)
+    assert len(before) > 50 and {b for b in after if before.get(b) != after[b]} == {_bucket(spark, 7), _bucket(spark, 7000)}
+
+
+def test_history_merge_rewrites_only_the_buckets_of_its_customers(spark, small_tables):
+    path, clean = Layout(_root()).history, inputs.clean_customer_rows(spark, small_tables)
+    pipeline.load_history(spark, clean, path)
+    before, old = _holders(spark, f"{path}/current"), read_history(spark, path).count()
+    one = clean.orderBy("customer_id").limit(1).withColumns({"email": F.lit("new@example.org"), "load_time": F.lit(RUN_TIME).cast("timestamp")})
+    assert pipeline.load_history(spark, clean.unionByName(one), path) == "merged"
+    after = _holders(spark, f"{path}/current")
+    assert [b for b in after if before[b] != after[b]] == [_bucket(spark, one.first()["customer_id"])]
+    assert read_history(spark, path).count() == old + 1
+
+
+def test_gold_update_equals_a_rebuild_and_touches_only_its_customers(spark):
+    # Made-up lines and customers; some lines have no customer or one that is unknown.
+    schema = "country string, customer_id long, invoice_year int, invoice_month int, invoice_date date, quantity int, unit_price double"
+    days = [datetime.date(2024, 1, d) for d in (1, 2)]
+    line = lambda c, day, q: ("UK", c, 2024, 1, days[day], q, 0.1)
+    people = lambda mail: spark.createDataFrame([(c, "n", mail if c == 3 else "old", None, None, None) for c in range(1, 60)],
+                                                "customer_id long, customer_name string, email string, ip_address string, gender string, ssn string")
+    path = _root() + "/gold"
+    first = [line(c, 0, 3) for c in [*range(1, 60), None, 99]]
+    sales.update_gold(spark, path, sales.day_totals(spark.createDataFrame(first, schema)), people("old").limit(0), people("old"))
+    before = _holders(spark, path)
+    more, now = [line(5, 0, 7), line(5, 1, 1), line(None, 0, 2)], people("new")
+    for _ in range(2):  # a repeated batch follows the version before it
+        sales.update_gold(spark, path, sales.day_totals(spark.createDataFrame(more, schema)), now.filter("customer_id = 3"), now, 1)
+    _same(sales.read_gold(spark, path), sales.daily_sales(spark.createDataFrame(first + more, schema), now))
+    after = _holders(spark, path)
+    assert {b for b in after if before[b] != after[b]} == {_bucket(spark, 3), _bucket(spark, 5), _bucket(spark, None)}
+
+
+def test_reads_of_stored_lines_skip_what_they_do_not_need(spark):
+    path = _root() + "/lines"
+    lines = spark.range(40_000).selectExpr("date_add(date'2023-01-01', CAST(id % 400 AS INT)) AS invoice_date", "id * 7 % 5000 * 1000 AS customer_id",
+                                           "id AS invoice_no", "0.5D AS unit_price")
+    pipeline.append_lines(lines.coalesce(1), path, 0, files=12)
+
+    def scanned(condition):
+        found = T.read_batches(spark, path).filter(condition)
+        count = len(found.collect())
+        plan = found._jdf.queryExecution().executedPlan()
+        leaves = plan.collectLeaves()
+        metrics = leaves.head().metrics()
+        return count, metrics.apply("numOutputRows").value()
+
+    count, read = scanned("invoice_date between '2023-03-01' and '2023-03-31'")
+    assert count == 3100 and read < 10_000
+    count, read = scanned("customer_id = 7001")  # no customer has it, though all files span it
+    assert count == 0 and read < 4_000
 
 
 def test_pipeline_keeps_new_columns(spark, tmp_path):
