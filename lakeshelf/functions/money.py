@@ -12,12 +12,13 @@ from pyspark.sql import Column, functions as F
 from pyspark.sql.types import DecimalType
 
 # Ten decimals and 17 digits before them; times a quantity this still fits the widest decimal.
+# A price beyond that is no price: its line has no amount, like a line without one.
 PRICE_TYPE = DecimalType(27, 10)
 
 
 def exact_price(price: Column | str) -> Column:
-    """A unit price as an exact decimal (null stays null)."""
-    return F.col(price).cast(PRICE_TYPE) if isinstance(price, str) else price.cast(PRICE_TYPE)
+    """A unit price as an exact decimal (null stays null, and prices of 10^17 and more become null)."""
+    return (F.col(price) if isinstance(price, str) else price).try_cast(PRICE_TYPE)
 
 
 def line_amount(quantity: Column | str, price: Column | str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from lakeshelf.session import new_workspace
 from lakeshelf.sources import landing, tables as T
 from lakeshelf.sources.tables import read_input
 
@@ -26,20 +27,6 @@ def _run_time(spark, tables_dir, run_time: str | None) -> Column:
     return F.lit(run_time).cast("timestamp") if run_time else default_run_time(spark, tables_dir)
 
 
-def ingest_invoice_files(spark: SparkSession, tables_dir: str, run_time: str | None = None) -> DataFrame:
-    """Raw invoice rows from every landed invoice CSV file."""
-    lines = read_input(spark, tables_dir, "landing_lines")
-    return landing.ingest_lines(lines, INVOICE_PREFIX, landing.INVOICE_COLUMNS,
-                                _run_time(spark, tables_dir, run_time))
-
-
-def ingest_customer_files(spark: SparkSession, tables_dir: str, run_time: str | None = None) -> DataFrame:
-    """Raw customer rows from every landed customer CSV file."""
-    lines = read_input(spark, tables_dir, "landing_lines")
-    return landing.ingest_lines(lines, CUSTOMER_PREFIX, landing.CUSTOMER_COLUMNS,
-                                _run_time(spark, tables_dir, run_time))
-
-
 def apply_schema_hints(spark: SparkSession, tables_dir: str, run_time: str | None = None,
                        hints: str = ID_TEXT_HINTS) -> DataFrame:
     """Landed invoice rows with declared type hints overriding the column types."""
@@ -165,9 +152,20 @@ def with_saved_types(rows: DataFrame, table: str) -> DataFrame:
     return rows.withColumns({name: F.col(f"`{name}`").try_cast(kind) for name, kind in types.items() if kind and name in rows.columns})
 
 
-def infer_landing_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw schema per landing folder: saved columns, then inferred new ones."""
-    return infer_schema(read_input(spark, tables_dir, "landing_lines"), _saved_schemas(spark, tables_dir))
+def infer_landing_schema(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Raw schema per landing folder: known columns, then inferred new ones.
+
+    The schema is stored below ``root``, where the next run takes it from: it only adds columns and never
+    changes a type.  The first run starts from the raw tables' columns.
+    """
+    path = f"{root or new_workspace(spark, 'schema')}/landing_schema"
+    if T.table_exists(spark, path):
+        known = T.read_latest(spark, path).groupBy("folder").agg(F.array_sort(F.collect_list(F.struct("position", "column_name", "data_type"))).alias("c")) \
+            .select("folder", F.col("c.column_name").alias("saved"), F.col("c.data_type").alias("saved_types"))
+    else:
+        known = _saved_schemas(spark, tables_dir)
+    T.overwrite_table(infer_schema(read_input(spark, tables_dir, "landing_lines"), known), path)
+    return T.read_latest(spark, path)
 
 
 def drift_report(lines: DataFrame, saved: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ nothing.  Steps run in order and each waits for the previous one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lakeshelf.functions.money import line_amount, to_money
 from lakeshelf.operators import cleaning, history as hist
-from lakeshelf.plans import inputs, sales
+from lakeshelf.plans import inputs, privacy, sales
 from lakeshelf.plans.ingest import CUSTOMER_PREFIX, INVOICE_PREFIX, default_run_time, widen_types
 from lakeshelf.plans.storage import (Layout, commit_ingest, committed_batches, history_versions, ingested_files, loaded_files,
                                      merge_stored_history, next_batch, read_current_history, read_history, read_raw)
@@ -24,13 +26,15 @@ from lakeshelf.sources.tables import read_input
 
 def ingest_new_files(spark: SparkSession, lines: DataFrame, listing: DataFrame, raw_path: str,
                      prefix: str, columns: list[tuple[str, str]], run_time: Column,
-                     base: DataFrame | None = None, stored: Column | None = None) -> int | None:
+                     base: DataFrame | None = None, stored: Column | None = None,
+                     change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> int | None:
     """Load delivery files not yet ingested into one new raw batch.
 
     Files already in ``base`` (the raw rows loaded before this table kept
     its own log) or in a committed batch are skipped.  Returns the batch id,
     or None when there was nothing new.  Header names beyond ``columns`` add columns to the raw table.  New files need a run time later than
-    ``stored``, the latest load time so far: later steps take only newer rows.
+    ``stored``, the latest load time so far: later steps take only newer rows.  Rows go through ``change``
+    before they are written.
     """
     new = landing.delivery_files(listing, prefix).select("path", "folder")
     done = loaded_files(spark, raw_path, base)
@@ -44,7 +48,7 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, listing: DataFrame,
     new_lines = lines.join(new.select(F.col("path").alias("source_file")), on="source_file", how="left_semi")
     stored_columns = widen_types(landing.folder_lines(new_lines, prefix), columns, raw_path, next_batch(spark, raw_path))
     rows = landing.ingest_lines(new_lines, prefix, stored_columns, run_time)
-    return commit_ingest(rows, new, raw_path)
+    return commit_ingest(change(rows), new, raw_path)
 
 
 # -- step 2: customer history ------------------------------------------------------------------------
@@ -108,12 +112,18 @@ def read_clean_invoices(spark: SparkSession, clean_path: str) -> DataFrame:
 
 # -- the whole chain ---------------------------------------------------------------------------------
 
-def run_pipeline(spark: SparkSession, tables_dir: str, root: str, run_time: Column | None = None) -> DataFrame:
-    """One run: ingest new files, merge history, clean new lines, update gold."""
+def run_pipeline(spark: SparkSession, tables_dir: str, root: str, run_time: Column | None = None,
+                 requests: str | None = None) -> DataFrame:
+    """One run: ingest new files, merge history, clean new lines, update gold.
+
+    Customers whose erasure was requested for ``requests`` (by default ``root``) are stored without personal data.
+    """
     layout = Layout(root)
     lines = read_input(spark, tables_dir, "landing_lines")
     listing = read_input(spark, tables_dir, "landing_files")
-    base_customers = inputs.raw_customers(spark, tables_dir)
+    erased = privacy.erased_customers(spark, requests or root)
+    erase = (lambda rows: rows) if erased is None else lambda rows: privacy.erase(rows, erased, "CustomerID", privacy.RAW_PERSONAL)
+    base_customers = erase(inputs.raw_customers(spark, tables_dir))
     base_invoices = inputs.raw_invoices(spark, tables_dir)
     loads = (loaded_files(spark, layout.raw_customers, base_customers)
              .unionByName(loaded_files(spark, layout.raw_invoices, base_invoices)))
@@ -123,7 +133,7 @@ def run_pipeline(spark: SparkSession, tables_dir: str, root: str, run_time: Colu
         when = F.greatest(default_run_time(spark, tables_dir), stored + F.expr("interval 1 microsecond"))
 
     ingest_new_files(spark, lines, listing, layout.raw_customers, CUSTOMER_PREFIX,
-                     landing.CUSTOMER_COLUMNS, when, base_customers, stored)
+                     landing.CUSTOMER_COLUMNS, when, base_customers, stored, erase)
     ingest_new_files(spark, lines, listing, layout.raw_invoices, INVOICE_PREFIX,
                      landing.INVOICE_COLUMNS, when, base_invoices, stored)
 
@@ -188,7 +198,7 @@ def full_refresh(spark: SparkSession, tables_dir: str, run_time: str | None = No
     started = [int(n.split("=", 1)[1]) for n in T.list_names(spark, base) if n.startswith("generation=")]
     number = max(started, default=0) + 1
     when = F.lit(run_time).cast("timestamp") if run_time else None
-    gold = run_pipeline(spark, tables_dir, f"{base}/generation={number}", when)
+    gold = run_pipeline(spark, tables_dir, f"{base}/generation={number}", when, base)
     T.write_marker(spark, f"{base}/refreshed/{number}.json", {"generation": number})
     return gold
 
@@ -207,6 +217,31 @@ def replaced_generations(spark: SparkSession, base: str) -> list[str]:
     return [f"{base}/{n}" for n in T.list_names(spark, base) if n.startswith("generation=") and int(n.split("=", 1)[1]) < current]
 
 
+def _ingested(spark: SparkSession, tables_dir: str, prefix: str, columns: list[tuple[str, str]], raw_path: str,
+              run_time: str | None) -> DataFrame:
+    """Load the landed files of a folder that ``raw_path`` lacks; return its rows."""
+    lines = read_input(spark, tables_dir, "landing_lines")
+    files = lines.select(F.col("source_file").alias("path"), F.lit(prefix.split("/")[-2]).alias("folder")).distinct()
+    when = F.lit(run_time).cast("timestamp") if run_time else default_run_time(spark, tables_dir)
+    ingest_new_files(spark, lines, files, raw_path, prefix, columns, when)
+    rows = read_raw(spark, raw_path)
+    if rows is None:  # no file has landed yet
+        rows = landing.ingest_lines(lines, prefix, columns, when)
+    return rows.select(*[name for name, _ in columns], "bad_columns", "load_time", "source_file", "line_no")
+
+
+def ingest_invoice_files(spark: SparkSession, tables_dir: str, run_time: str | None = None, root: str | None = None) -> DataFrame:
+    """Append every landed invoice CSV file to the raw invoice table below ``root``, each once; return its rows."""
+    path = Layout(root or new_workspace(spark, "ingest")).raw_invoices
+    return _ingested(spark, tables_dir, INVOICE_PREFIX, landing.INVOICE_COLUMNS, path, run_time)
+
+
+def ingest_customer_files(spark: SparkSession, tables_dir: str, run_time: str | None = None, root: str | None = None) -> DataFrame:
+    """Append every landed customer CSV file to the raw customer table below ``root``, each once; return its rows."""
+    path = Layout(root or new_workspace(spark, "ingest")).raw_customers
+    return _ingested(spark, tables_dir, CUSTOMER_PREFIX, landing.CUSTOMER_COLUMNS, path, run_time)
+
+
 # -- queries that exercise single steps ----------------------------------------------------------------
 
 def ingest_restart(spark: SparkSession, tables_dir: str, run_time: str | None = None,

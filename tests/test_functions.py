@@ -50,3 +50,9 @@ def test_day_first_dates_need_one_or_two_digits(spark):
 def test_amounts_keep_six_decimals(spark):
     rows = spark.createDataFrame([(3, 0.000001), (1, 2.5)], "q int, p double")
     assert float(rows.agg(F.sum(money.line_amount("q", "p"))).first()[0]) == 2.500003
+
+
+def test_impossible_prices_count_as_missing(spark):
+    df = spark.createDataFrame([(2, 1.5), (1, 1e17), (1, -1e300), (1, float("inf")), (1, float("nan"))], "q int, p double")
+    assert [r[0] for r in df.select(money.to_money(money.line_amount("q", "p"))).collect()] == [3.0, None, None, None, None]
+    assert df.agg(money.to_money(F.sum(money.line_amount("q", "p")))).first()[0] == 3.0

@@ -6,8 +6,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from lakeshelf.plans import ingest
-from lakeshelf.sources import landing
+from lakeshelf.plans import ingest, pipeline
+from lakeshelf.sources import landing, tables as T
 from lakeshelf.sources.tables import read_input
 
 RUN_TIME = "2030-01-01 00:00:00"
@@ -63,13 +63,13 @@ def _spark_rows(df, columns):
 
 def test_invoice_files_match_brute_force(spark, tables):
     rows = read_input(spark, tables, "landing_lines").collect()
-    got = _spark_rows(ingest.ingest_invoice_files(spark, tables, RUN_TIME), landing.INVOICE_COLUMNS)
+    got = _spark_rows(pipeline.ingest_invoice_files(spark, tables, RUN_TIME), landing.INVOICE_COLUMNS)
     assert got == _brute_force(rows, ingest.INVOICE_PREFIX, landing.INVOICE_COLUMNS)
 
 
 def test_customer_files_match_brute_force(spark, tables):
     rows = read_input(spark, tables, "landing_lines").collect()
-    got = _spark_rows(ingest.ingest_customer_files(spark, tables, RUN_TIME), landing.CUSTOMER_COLUMNS)
+    got = _spark_rows(pipeline.ingest_customer_files(spark, tables, RUN_TIME), landing.CUSTOMER_COLUMNS)
     assert got == _brute_force(rows, ingest.CUSTOMER_PREFIX, landing.CUSTOMER_COLUMNS)
 
 
@@ -118,3 +118,18 @@ def test_drift_report(spark, tables):
     assert swapped and all(not r["added"] for r in swapped)
     lowered = [r for r in rows.values() if r["case_changed"]]
     assert lowered and "invoiceno" in lowered[0]["case_changed"]
+
+
+def test_inferred_schema_is_kept_for_the_next_run(spark, small_tables, tmp_path):
+    """A second run starts from the stored schema: nothing changes, and a column's type stays when its values don't fit."""
+    first = ingest.infer_landing_schema(spark, small_tables, str(tmp_path))
+    want = sorted(map(tuple, first.collect()))
+    T.overwrite_table(first.withColumn("data_type", F.when(F.col("column_name") == "Channel", "int").otherwise(F.col("data_type"))),
+                      f"{tmp_path}/landing_schema")
+    again = sorted(map(tuple, ingest.infer_landing_schema(spark, small_tables, str(tmp_path)).collect()))
+    assert again == [(*r[:3], "int" if r[2] == "Channel" else r[3]) for r in want] and again != want
+
+
+def test_ingesting_again_loads_no_file_twice(spark, small_tables, tmp_path):
+    first = pipeline.ingest_invoice_files(spark, small_tables, RUN_TIME, str(tmp_path)).count()
+    assert 0 < first == pipeline.ingest_invoice_files(spark, small_tables, RUN_TIME, str(tmp_path)).count()

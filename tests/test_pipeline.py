@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshelf.operators import cleaning, history
-from lakeshelf.plans import inputs, pipeline, sales
+from lakeshelf.plans import inputs, pipeline, privacy, sales
 from lakeshelf.plans.ingest import INVOICE_PREFIX, with_saved_types
 from lakeshelf.plans.storage import Layout, committed_batches, read_history, read_raw
 from lakeshelf.sources import buckets as B, landing, tables as T
@@ -310,3 +310,21 @@ def test_pipeline_keeps_new_columns(spark, tmp_path):
     rows = with_saved_types(read_raw(spark, raw), raw)
     assert dict(rows.dtypes)["Discount"] == "int"
     assert sorted(map(tuple, rows.select("InvoiceNo", "Quantity", "Discount").collect())) == [(1, 5, None), (2, None, 10)]
+
+
+def test_erased_customers_stay_erased_in_later_loads(spark, small_tables):
+    """No layer stores personal data of a customer whose erasure was requested, though deliveries repeat it; sales stay."""
+    root, personal = _root(), [f"{c} IS NOT NULL" for c in cleaning.CUSTOMER_ATTRIBUTES]
+    landed = landing.ingest_lines(read_input(spark, small_tables, "landing_lines"), "landing/customers/", landing.CUSTOMER_COLUMNS, F.current_timestamp())
+    sold = inputs.clean_invoice_lines(spark, small_tables).select("customer_id").distinct()
+    gone = landed.join(sold, landed["CustomerID"] == sold["customer_id"]).agg(F.min("customer_id")).first()[0]
+    privacy.request_erasure(spark, root, [gone])
+    privacy.request_erasure(spark, root, [gone, -1])
+    gold = pipeline.full_refresh(spark, small_tables, RUN_TIME, root)
+    layout = pipeline.current_generation(spark, root)
+    raw = read_raw(spark, layout.raw_customers).filter(F.col("CustomerID") == gone)
+    assert raw.count() > 0 and raw.filter(" OR ".join(f"{c} IS NOT NULL" for c in privacy.RAW_PERSONAL)).isEmpty()
+    for table in (read_history(spark, layout.history), gold):
+        rows = table.filter(F.col("customer_id") == gone)
+        assert rows.count() > 0 and rows.filter(" OR ".join(personal)).isEmpty()
+    _same(gold.filter(F.col("customer_id") != gone), _expected_gold(spark, small_tables).filter(F.col("customer_id") != gone))
