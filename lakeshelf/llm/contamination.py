@@ -135,14 +135,16 @@ class Benchmark:
         return out
 
 
-def index_items(rows: list[tuple[int, str]]) -> Benchmark:
-    """Index (item_id, text) rows.  Items of fewer than five words are indexed whole, and those without words never found."""
+def index_items(rows: list[tuple[int, str]], least_words: int = 1) -> Benchmark:
+    """Index (item_id, text) rows of at least so many words.  Items of fewer than five words are indexed whole."""
     numbers: dict[bytes, int] = {}
     short: dict[int, dict[tuple[int, ...], list[int]]] = {}
     items, seeds, owners = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for item_id, text in rows:
         ids = np.array([numbers.setdefault(w, len(numbers) + 1) for w in words_of((text or "").encode())], np.int64)
-        if 0 < len(ids) < SEED_WORDS:
+        if len(ids) < max(least_words, 1):
+            continue
+        if len(ids) < SEED_WORDS:
             short.setdefault(len(ids), {}).setdefault(tuple(ids.tolist()), []).append(item_id)
         own = np.unique(_rolling(ids, SEED_WORDS))
         seeds.append(own)
@@ -154,10 +156,12 @@ def index_items(rows: list[tuple[int, str]]) -> Benchmark:
     return Benchmark(numbers, items, seeds[order], owners[order], whole)
 
 
-def leaked_items(text: Column, benchmark: DataFrame, coverage: float = COVERAGE, block_chars: int = BLOCK_CHARS) -> Column:
+def leaked_items(text: Column, benchmark: DataFrame, coverage: float = COVERAGE, block_chars: int = BLOCK_CHARS,
+                 least_words: int = 1) -> Column:
     """The items (``item_id``, ``text``) found in a text column, as an array of ``item_id``, ``coverage`` and ``tiles``.
 
-    Null and empty texts hold none.  Repeated items are found as often as they occur.
+    Null and empty texts hold none.  Repeated items are found as often as they occur.  Items with fewer than
+    ``least_words`` words are not looked for.
     """
     spark = benchmark.sparkSession
     benchmark = benchmark.select(F.col("item_id").cast("long"), "text")
@@ -166,7 +170,7 @@ def leaked_items(text: Column, benchmark: DataFrame, coverage: float = COVERAGE,
 
     def search(block: int) -> Column:
         rows = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        shared = spark.sparkContext.broadcast(index_items([tuple(r) for r in rows]))
+        shared = spark.sparkContext.broadcast(index_items([tuple(r) for r in rows], least_words))
 
         @F.arrow_udf("array<struct<item_id: long, coverage: double, tiles: int>>")
         def of(texts: pa.Array) -> pa.Array:

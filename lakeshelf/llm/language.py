@@ -118,7 +118,7 @@ class LanguageModel:
 
 def train(sample: pd.DataFrame, seed: int = 0, steps: int = STEPS) -> LanguageModel:
     """Learn from columns ``text`` and ``label`` (the language)."""
-    sample = sample[sample["text"].map(has_letter)].drop_duplicates("text")
+    sample = sample[sample["text"].map(has_letter).astype(bool)].drop_duplicates("text")
     languages = sorted(sample["label"].unique())
     if not languages:
         return LanguageModel([UNKNOWN], initial(1, np.random.default_rng(seed)))

@@ -212,6 +212,13 @@ def test_language_gradient_and_accuracy(docs):
     assert all(r.l["lang"] == "aa" for r in get if r.text and len(r.text) > 500 and "baker" in r.text)
 
 
+def test_language_without_labelled_texts(docs):
+    """With nothing to learn from, every text with a letter gets the one language there is."""
+    for rows in ([], [("12 34", "aa")]):
+        model = language.train(pd.DataFrame(rows, columns=["text", "label"]))
+        assert {r[0] for r in docs.select(language.language(F.col("text"), model)["lang"]).collect()} == {"und"}
+
+
 def brute_repeats(texts):
     seen, out = set(), {}
     for i, text in enumerate(texts):
@@ -268,6 +275,17 @@ def test_contamination_finds_short_items_and_scripts_without_spaces(spark):
     assert {r.doc_id: sorted(x.item_id for x in r.l) for r in found} == {0: [0, 5], 1: [], 2: [2], 3: [3], 4: [1], 5: []}
 
 
+def test_short_items_reject_no_documents(spark, tmp_path):
+    """The pipeline drops documents for whole benchmark items, not for an answer like "the"."""
+    item = prose(5000, 20)
+    items = spark.createDataFrame([(1, "the"), (2, "Yes"), (3, " ".join(item.split()[:7])), (4, item)], "item_id long, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spark, ["yes, the one", " ".join(item.split()[:7]), f"the {item} end"])
+    assert [r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()] == [0, 1]
+    found = docs.select("doc_id", contamination.leaked_items(F.col("text"), items)["item_id"].alias("items")).collect()
+    assert {r.doc_id: sorted(r["items"]) for r in found} == {0: [1, 2], 1: [3], 2: [1, 3, 4]}
+
+
 def test_tiles_never_overlap():
     rng = np.random.default_rng(4)
     for _ in range(100):
@@ -315,7 +333,7 @@ def test_packing_is_an_exact_round_trip(docs, texts, tokenizer):
 
 
 def test_word_tokens_match_the_tokenizer(tokenizer):
-    parts = ["don't", "'s", "WE'RE", "...", "é", "e\u0301", "x", "12", "%", " ", "\u00a0", "\n", "<", "\u0338", "ß", "İ", "'", ","]
+    parts = ["don't", "'s", "WE'RE", "...", "é", "e\u0301", "x", "12", "%", " ", "\u00a0", "\n", "<", "\u0338", "ß", "İ", "'", ",", "<|endoftext|>", "<|EndOfText|>", "<|endof"]
     rnd, plain, fast = random.Random(5), Tokenizer.from_file(tokenizer), packing.WordTokens(tokenizer)
     for _ in range(3000):
         text = "".join(rnd.choice(parts) for _ in range(rnd.randint(0, 10)))
@@ -335,7 +353,11 @@ def test_empty_tables(spark, tokenizer):
 def test_one_row_of_each_near_duplicate_group_stays(spark):
     a, b = prose(1, 120), prose(2, 120)
     docs = documents(spark, [a, a, b, a, a, b], [1, 1, 2, 2, None, 3])
-    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    docs = docs.withColumnsRenamed({"anchor": "row", "bin": "row_key"})
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    kept = kept.collect()
+    assert all((r.row, r.row_key) == ("x", "y") for r in kept)
     assert sorted(((r.doc_id or 0, r.text) for r in kept)) == [(0, a), (1, a), (2, b)]
 
 
