@@ -15,6 +15,10 @@ from lakeshelf.session import new_workspace
 from lakeshelf.sources.tables import read_input
 
 
+#: A shorter benchmark item is a phrase that clean documents hold as well, such as an answer of one word.
+LEAST_ITEM_WORDS = 8
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that are likelier clean than toxic."""
     model = toxicity.train_on_tables(spark, sf_dir)
@@ -27,19 +31,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are judged by their texts alone, so of a repeated row one copy stays, and different texts that share a
     doc_id don't stand for each other.  Documents without a doc_id are kept.
     """
-    path = new_workspace(spark, "rows")
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    path, row = new_workspace(spark, "rows"), "row"
+    while row in docs.columns:
+        row += "_"
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
-    groups = simhash.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
-    kept = groups.join(rows.select("row_key", "doc_id"), "row_key") \
-        .groupBy("component_id", F.when(F.col("doc_id").isNull(), F.col("row_key"))) \
-        .agg(F.min(F.struct("doc_id", "row_key"))["row_key"].alias("row_key")).select("row_key")
-    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
+    groups = simhash.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    kept = groups.join(rows.select(row, "doc_id"), row) \
+        .groupBy("component_id", F.when(F.col("doc_id").isNull(), F.col(row))) \
+        .agg(F.min(F.struct("doc_id", row))[row].alias(row)).select(row)
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that contain no benchmark item."""
-    leaks = contamination.leaked_items(F.col("text"), read_input(spark, sf_dir, "benchmark"))
+    """Keep documents that contain no benchmark item of eight words or more."""
+    leaks = contamination.leaked_items(F.col("text"), read_input(spark, sf_dir, "benchmark"), least_words=LEAST_ITEM_WORDS)
     return docs.filter(F.size(leaks) == 0)
 
 
