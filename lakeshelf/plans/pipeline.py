@@ -7,6 +7,7 @@ nothing.  Steps run in order and each waits for the previous one.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -242,6 +243,31 @@ def ingest_customer_files(spark: SparkSession, tables_dir: str, run_time: str |
     return _ingested(spark, tables_dir, CUSTOMER_PREFIX, landing.CUSTOMER_COLUMNS, path, run_time)
 
 
+def withdraw_load(spark: SparkSession, tables_dir: str, withdrawn: str | None = None, root: str | None = None) -> DataFrame:
+    """Take a faulty load out of every layer, as if it had never arrived; return gold sales afterwards.
+
+    ``withdrawn`` is the load's time; by default the last but one of all loads.  The layers are written anew into a
+    fresh folder below ``root``, so a failure leaves the old ones as they are.  The load's files are in none of the new
+    file logs, so they can be ingested again once corrected.
+    """
+    layout = Layout(new_workspace(spark, "withdrawal") if root is None else f"{root}/withdrawal-{uuid.uuid4().hex[:12]}")
+    raw = [inputs.raw_customers(spark, tables_dir), inputs.raw_invoices(spark, tables_dir)]
+    if withdrawn is None:
+        loads = raw[0].select("load_time").union(raw[1].select("load_time")).distinct().orderBy(F.desc("load_time")).limit(2)
+        times = [r[0] for r in loads.select(F.unix_micros("load_time")).collect()]
+        gone = F.timestamp_micros(F.lit(times[1])) if len(times) == 2 else F.lit(None).cast("timestamp")
+    else:
+        gone = F.lit(withdrawn).cast("timestamp")
+    for rows, path in zip(raw, (layout.raw_customers, layout.raw_invoices)):
+        left = rows.filter(~F.col("load_time").eqNullSafe(gone))
+        files = left.select(F.col("source_file").alias("path"), F.element_at(F.split("source_file", "/"), -2).alias("folder")).distinct()
+        commit_ingest(left, files, path)
+    merge_stored_history(spark, cleaning.clean_customers(read_raw(spark, layout.raw_customers)), layout.history)
+    clean_new_batches(spark, layout.raw_invoices, layout.clean_invoices, layout.invoice_rejects)
+    refresh_gold(spark, layout)
+    return sales.read_gold(spark, layout.gold_sales)
+
+
 # -- queries that exercise single steps ----------------------------------------------------------------
 
 def ingest_restart(spark: SparkSession, tables_dir: str, run_time: str | None = None,

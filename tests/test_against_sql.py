@@ -3,13 +3,15 @@
 import pytest
 
 from lakeshelf.operators import cleaning, history
-from lakeshelf.plans import customers, governance, inputs, pipeline, products, quality, reports
+from lakeshelf.plans import accounts, customers, governance, inputs, pipeline, products, quality, reports
 from tests.oracle import assert_matches_sql
 
 CASES = [
     (lambda s, d: inputs.clean_customer_rows(s, d), cleaning.CLEAN_CUSTOMERS_SQL),
     (lambda s, d: inputs.clean_invoice_lines(s, d), cleaning.CLEAN_INVOICES_SQL),
     (quality.invoice_rejects, cleaning.INVOICE_REJECTS_SQL),
+    (accounts.customer_statements, accounts.CUSTOMER_STATEMENTS_SQL),
+    (accounts.customer_golden_records, accounts.CUSTOMER_GOLDEN_RECORDS_SQL),
     (pipeline.scd2_initial, history.HISTORY_SQL),
     (customers.customers_as_of, customers.CUSTOMERS_AS_OF_SQL),
     (customers.shared_email_customers, customers.SHARED_EMAIL_CUSTOMERS_SQL),

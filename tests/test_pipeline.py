@@ -328,3 +328,13 @@ def test_erased_customers_stay_erased_in_later_loads(spark, small_tables):
         rows = table.filter(F.col("customer_id") == gone)
         assert rows.count() > 0 and rows.filter(" OR ".join(personal)).isEmpty()
     _same(gold.filter(F.col("customer_id") != gone), _expected_gold(spark, small_tables).filter(F.col("customer_id") != gone))
+
+
+def test_withdrawn_load_leaves_no_trace(spark, small_tables):
+    """By default the last load but one goes; a time that no load has changes nothing."""
+    raw = [inputs.raw_invoices(spark, small_tables), inputs.raw_customers(spark, small_tables)]
+    times = sorted({r[0] for t in raw for r in t.select("load_time").distinct().collect()})
+    left = [t.filter(F.col("load_time") != F.lit(times[-2])) for t in raw]
+    want = sales.daily_sales(cleaning.clean_invoices(left[0]), history.current_attributes(cleaning.clean_customers(left[1])))
+    _same(pipeline.withdraw_load(spark, small_tables, root=_root()), want)
+    _same(pipeline.withdraw_load(spark, small_tables, RUN_TIME, _root()), sales.gold_sales(spark, small_tables))
