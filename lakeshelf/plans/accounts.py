@@ -80,7 +80,8 @@ FROM i WINDOW w AS (PARTITION BY customer_id ORDER BY invoice_date NULLS FIRST,
 _LATEST_SQL = ", ".join(f"first({a} ORDER BY effective_date DESC, customer_id) FILTER (trim({a}) <> '') AS {a}" for a in CUSTOMER_ATTRIBUTES)
 CUSTOMER_GOLDEN_RECORDS_SQL = f"""
 WITH v AS (SELECT * FROM ({HISTORY_SQL}) WHERE is_current),
-c AS (SELECT *, CASE WHEN trim(email) <> '' THEN min(customer_id) OVER (PARTITION BY lower(trim(email))) ELSE customer_id END AS cluster_id FROM v),
+c AS (SELECT *, CASE WHEN email IS NULL THEN customer_id ELSE
+             min(customer_id) OVER (PARTITION BY lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g'))) END AS cluster_id FROM v),
 p AS (SELECT cluster_id, list(customer_id ORDER BY customer_id) AS accounts, {_LATEST_SQL} FROM c GROUP BY cluster_id),
 s AS (SELECT cluster_id, count(DISTINCT invoice_no) AS invoices, CAST(sum(quantity) AS BIGINT) AS quantity,
              CAST(round(sum(quantity * CAST(unit_price AS DECIMAL(18,4))), 2) AS DOUBLE) AS amount
