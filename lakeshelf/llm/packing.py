@@ -11,7 +11,6 @@ rounds, never tokens.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -54,15 +53,15 @@ class WordTokens:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile(b"|".join(map(re.escape, special)) or b"(?!)", re.IGNORECASE)
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
 
     def ids(self, text: bytes) -> np.ndarray:
-        if self.special.search(text):  # the name of a special token stands for that token, wherever it is
+        lowered = text.lower()
+        if any(name in lowered for name in self.special):  # a special token's name stands for that token, wherever it is
             return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
-        data = np.frombuffer(text.lower(), np.uint8)
+        data = np.frombuffer(lowered, np.uint8)
         cuts = np.flatnonzero(_IS_LETTER[data[:-1]] & _IS_SIGN[data[1:]]) + 1
         words = np.insert(data, cuts, 32).tobytes().split()
         found = list(map(self.known.get, words))
