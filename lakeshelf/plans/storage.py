@@ -63,6 +63,10 @@ class Layout:
     def gold_sales(self) -> str:
         return f"{self.root}/gold/sales"
 
+    @property
+    def gold_changes(self) -> str:
+        return f"{self.root}/gold/sales_changes"
+
 
 # -- raw tables -------------------------------------------------------------------------------
 
