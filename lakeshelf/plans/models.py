@@ -19,8 +19,12 @@ from lakeshelf.functions.money import line_amount, to_money
 from lakeshelf.operators.history import KEY
 from lakeshelf.plans import inputs
 from lakeshelf.plans.graphs import copurchase_pairs
-from lakeshelf.session import reliable_checkpoint
+from lakeshelf.session import new_workspace, reliable_checkpoint
+from lakeshelf.sources.tables import append_batch, read_batches
 
+#: Links between products that are broadcast at once (about 12 MB), and purchases that one task scores.
+BLOCK_LINKS = 250_000
+PURCHASES_PER_TASK = 50_000
 FEATURES = ["recency_days", "frequency", "monetary", "tenure_days", "lines"]
 
 
@@ -148,22 +152,39 @@ def daily_sales_anomalies(spark: SparkSession, tables_dir: str, days: int = 28,
             .drop("_a"))
 
 
-def recommend(lines: DataFrame, k: int = 5, min_invoices: int = 2) -> DataFrame:
+def recommend(lines: DataFrame, k: int = 5, min_invoices: int = 2, block_links: int = BLOCK_LINKS) -> DataFrame:
     """Top ``k`` products that each customer has not bought yet, by item-based collaborative filtering.
 
     Two products are alike by the cosine of their invoices, if at least ``min_invoices`` hold both.
     A product's score is the sum of its likeness to all of the customer's products.
+
+    Every purchase meets all products bought together with it, which is far more than should be shuffled.  So candidate
+    products are scored in blocks of about ``block_links`` links, small enough to broadcast: purchases stay with their
+    customer, who keeps the best ``k`` of each block.  The best of those are the best of all.
     """
-    pairs = copurchase_pairs(lines, min_invoices).withColumn(
-        "alike", F.col("invoices") / F.sqrt(F.col("support_a") * F.col("support_b")))
-    both = pairs.select(F.inline(F.array(
-        F.struct(F.col("stock_code_a").alias("stock_code"), F.col("stock_code_b").alias("other"), "alike"),
-        F.struct(F.col("stock_code_b").alias("stock_code"), F.col("stock_code_a").alias("other"), "alike"))))
-    bought = lines.filter(F.col(KEY).isNotNull() & F.col("stock_code").isNotNull()).select(KEY, "stock_code").distinct()
-    scores = (bought.join(both, on="stock_code").groupBy(KEY, F.col("other").alias("stock_code"))
-              .agg(F.round(F.sum("alike"), 9).alias("score")).join(bought, on=[KEY, "stock_code"], how="left_anti"))
-    best = Window.partitionBy(KEY).orderBy(F.desc("score"), "stock_code")
-    return scores.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(KEY, "stock_code", "rank", "score")
+    spark, path = lines.sparkSession, new_workspace(lines.sparkSession, "recommendations")
+    pairs = reliable_checkpoint(copurchase_pairs(lines, min_invoices).select(
+        "stock_code_a", "stock_code_b", (F.col("invoices") / F.sqrt(F.col("support_a") * F.col("support_b"))).alias("alike")))
+    # Numbers stand for the codes and keep their order, which settles ties.
+    codes = reliable_checkpoint(pairs.select(F.explode(F.array("stock_code_a", "stock_code_b")).alias("stock_code")).distinct()
+                                .orderBy("stock_code").withColumn("product", F.monotonically_increasing_id()))
+    number = lambda side: codes.select(F.col("stock_code").alias(f"stock_code_{side}"), F.col("product").alias(side))
+    numbered = pairs.join(number("a"), "stock_code_a").join(number("b"), "stock_code_b")
+    links = numbered.select(F.inline(F.array(F.struct(F.col("a").alias("product"), F.col("b").alias("other"), "alike"),
+                                             F.struct(F.col("b").alias("product"), F.col("a").alias("other"), "alike"))))
+    # A product bought already gets a score below all others.
+    links = reliable_checkpoint(links.unionByName(codes.select("product", F.col("product").alias("other"), F.lit(float("-inf")).alias("alike"))))
+    bought = reliable_checkpoint(lines.filter(F.col(KEY).isNotNull()).select(KEY, "stock_code").distinct()
+                                 .join(codes, "stock_code").select(KEY, "product"))
+    tasks = max(4 * spark.sparkContext.defaultParallelism, bought.count() // PURCHASES_PER_TASK + 1)
+    best = Window.partitionBy(KEY).orderBy(F.desc("score"), "other")
+    blocks = links.count() // block_links + 1
+    for block in range(blocks):
+        part = F.broadcast(links.filter(F.pmod(F.xxhash64("other"), F.lit(blocks)) == block))
+        scores = bought.repartition(tasks, KEY).join(part, "product").groupBy(KEY, "other").agg(F.round(F.sum("alike"), 9).alias("score"))
+        append_batch(scores.filter("score > 0").withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k), path, block)
+    return read_batches(spark, path).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k) \
+        .join(codes.withColumnRenamed("product", "other"), "other").select(KEY, "stock_code", "rank", "score")
 
 
 def product_recommendations(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:

@@ -86,8 +86,11 @@ def test_recommendations_equal_a_direct_count(spark):
             score = sum(together(p, q) / (together(p) * together(q)) ** 0.5 for q in bought[customer] if together(p, q) >= 2)
             if score:
                 want[customer, p] = round(score, 9)
-    got = {(r.customer_id, r.stock_code): r.score for r in models.recommend(lines).collect()}
-    assert got == want and len(want) > 3
+    for block_links in (models.BLOCK_LINKS, 3):
+        found = models.recommend(lines, block_links=block_links).collect()
+        assert {(r.customer_id, r.stock_code): r.score for r in found} == want and len(want) > 3
+        order = lambda r: (r.customer_id, -r.score, r.stock_code)
+        assert [r.stock_code for r in sorted(found, key=order)] == [r.stock_code for r in sorted(found, key=lambda r: (r.customer_id, r.rank))]
 
 
 def test_recommendations_count_every_product_bought_together(spark):
