@@ -2,16 +2,16 @@
 
 Counts of words, symbols, repeated lines and repeated word windows come from one
 pass over the text.  Two base rules always apply.  Further rules form a cascade: a
-sample tells how long each rule takes and how many documents it rejects, and the
-rules that reject most for their time run first.  A document that one rule rejects
+sample tells how much text each rule reads and how many documents it rejects, and the
+rules that reject most for their cost run first.  A document that one rule rejects
 never reaches the next.  The order changes the time taken, never the verdict.
 """
 
 from __future__ import annotations
 
-import time
+import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeshelf.sources.tables import read_input
 
@@ -20,6 +20,8 @@ MIN_WORDS = 20
 MAX_REPEATED = 0.3
 #: Documents that the cost and selectivity of the rules are estimated on.
 SAMPLE_ROWS = 1000
+#: Cost of a character read by a regular expression, beside one read by another function.
+PATTERN_COST = 10
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 
@@ -73,44 +75,35 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
 
 def rule_order(counted: DataFrame, rules: dict[str, str] = RULES) -> list[str]:
-    """Names of the rules, those first that reject most documents of the sample per second."""
-    sample = counted.limit(SAMPLE_ROWS).persist()
-    sample.count()
-
-    def measure(condition: str) -> tuple[int, float]:
-        took = []
-        for _ in range(2):
-            began = time.perf_counter()
-            rejected = sample.agg(F.count_if(F.expr(condition))).first()[0]
-            took.append(time.perf_counter() - began)
-        return rejected, min(took)
-
-    idle = measure("false")[1]
-    gain = {}
-    for name, condition in rules.items():
-        rejected, took = measure(condition)
-        gain[name] = rejected / max(took - idle, 1e-4)
-    sample.unpersist()
-    return sorted(rules, key=lambda name: -gain[name])
+    """Names of the rules, those first that reject most documents of the sample for their cost; cheaper ones first among equals.
+
+    A rule costs the characters that it reads of the sample's texts, more where a regular expression reads them, and a
+    little for each document.  Unlike measured times, this gives one order for one sample.
+    """
+    found = counted.limit(SAMPLE_ROWS).agg(F.coalesce(F.avg(F.length("text")), F.lit(0.0)), *[F.count_if(F.expr(c)) for c in rules.values()]).first()
+    reads = lambda c: len(re.findall(r"\btext\b", c)) + (PATTERN_COST - 1) * len(re.findall(r"\bregexp_\w+\(text\b|\btext r?like\b", c))
+    cost = {name: 1 + found[0] * reads(condition) for name, condition in rules.items()}
+    rejected = dict(zip(rules, found[1:]))
+    return sorted(rules, key=lambda name: (-rejected[name] / cost[name], cost[name], name))
 
 
 def apply_rules(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
-    """Judge every document: its columns, the counts, ``base_failed``, ``kept`` and ``failed_rule``.
+    """Judge every document: its columns, the counts, ``base_failed`` and ``kept``.
 
     ``base_failed`` holds for fewer than 20 words, or if repeated windows hold over 30 % of the words.
-    ``failed_rule`` names the first further rule that rejected the document.  Null and empty texts fail.
+    ``kept`` is false for those and for documents that any further rule rejects.  Null and empty texts fail.
     Columns of ``docs`` with the name of a count are replaced.
     """
     counted = text_counts(docs)
-    verdict = F.when(F.col("base_failed"), F.lit("base"))
+    kept = F.when(F.col("base_failed"), F.lit(False))
     for name in rule_order(counted, rules):
-        verdict = verdict.when(F.expr(rules[name]), F.lit(name))
+        kept = kept.when(F.expr(rules[name]), F.lit(False))
     return counted.withColumn("base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")) \
-        .withColumn("failed_rule", verdict).withColumn("kept", F.col("failed_rule").isNull())
+        .withColumn("kept", kept.otherwise(F.lit(True)))
 
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule counts and verdict of every document."""
     docs = read_input(spark, tables_dir, "documents").select("doc_id", "text")
     return apply_rules(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                                    "base_failed", "kept", "failed_rule")
+                                    "base_failed", "kept")
