@@ -18,7 +18,7 @@ from lakeshelf.sources.tables import read_input
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED = 0.3
-#: Documents that the cost and selectivity of the rules are estimated on.
+#: About how many documents the cost and selectivity of the rules are estimated on.
 SAMPLE_ROWS = 1000
 #: Cost of a character read by a regular expression, beside one read by another function.
 PATTERN_COST = 10
@@ -74,13 +74,15 @@ def text_counts(docs: DataFrame) -> DataFrame:
         .drop("_hashes", "_pairs", "_at")
 
 
-def rule_order(counted: DataFrame, rules: dict[str, str] = RULES) -> list[str]:
+def rule_order(docs: DataFrame, rules: dict[str, str] = RULES) -> list[str]:
     """Names of the rules, those first that reject most documents of the sample for their cost; cheaper ones first among equals.
 
     A rule costs the characters that it reads of the sample's texts, more where a regular expression reads them, and a
-    little for each document.  Unlike measured times, this gives one order for one sample.
+    little for each document.  Unlike measured times, this gives one order for one sample,
+    and a table read from files gives one sample.
     """
-    found = counted.limit(SAMPLE_ROWS).agg(F.coalesce(F.avg(F.length("text")), F.lit(0.0)), *[F.count_if(F.expr(c)) for c in rules.values()]).first()
+    sample = text_counts(docs.sample(min(1.0, SAMPLE_ROWS / max(docs.count(), 1)), seed=1))
+    found = sample.agg(F.coalesce(F.avg(F.length("text")), F.lit(0.0)), *[F.count_if(F.expr(c)) for c in rules.values()]).first()
     reads = lambda c: len(re.findall(r"\btext\b", c)) + (PATTERN_COST - 1) * len(re.findall(r"\bregexp_\w+\(text\b|\btext r?like\b", c))
     cost = {name: 1 + found[0] * reads(condition) for name, condition in rules.items()}
     rejected = dict(zip(rules, found[1:]))
@@ -96,7 +98,7 @@ def apply_rules(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """
     counted = text_counts(docs)
     kept = F.when(F.col("base_failed"), F.lit(False))
-    for name in rule_order(counted, rules):
+    for name in rule_order(docs, rules):
         kept = kept.when(F.expr(rules[name]), F.lit(False))
     return counted.withColumn("base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")) \
         .withColumn("kept", kept.otherwise(F.lit(True)))

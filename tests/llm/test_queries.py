@@ -78,9 +78,9 @@ def test_document_rules(spark, folder, texts):
 
 
 def test_costly_rules_without_rejections_come_last(spark):
-    counted = rules.text_counts(documents(spark, [f"{prose(i, 50)}{'!' * 40 * (i % 2)}" for i in range(40)]))
+    docs = documents(spark, [f"{prose(i, 50)}{'!' * 40 * (i % 2)}" for i in range(40)])
     wanted = {"costly": "length(regexp_replace(text, '[a-z]+', '')) < 0", "cheap": "n_words < 0", "useful": "length(text) - length(replace(text, '!', '')) > 30"}
-    assert [rules.rule_order(counted, wanted) for _ in range(3)] == [["useful", "cheap", "costly"]] * 3
+    assert [rules.rule_order(docs, wanted) for _ in range(3)] == [["useful", "cheap", "costly"]] * 3
 
 
 def test_repeated_bytes(spark, folder, texts):
