@@ -8,6 +8,8 @@ training data never passes through Spark's driver.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -18,13 +20,12 @@ from lakeshelf.functions.dates import month_start
 from lakeshelf.functions.money import line_amount, to_money
 from lakeshelf.operators.history import KEY
 from lakeshelf.plans import inputs
-from lakeshelf.plans.graphs import copurchase_pairs
-from lakeshelf.session import new_workspace, reliable_checkpoint
-from lakeshelf.sources.tables import append_batch, read_batches
+from lakeshelf.plans.graphs import numbered_pairs
+from lakeshelf.session import reliable_checkpoint
 
-#: Links between products that are broadcast at once (about 12 MB), and purchases that one task scores.
-BLOCK_LINKS = 250_000
-PURCHASES_PER_TASK = 50_000
+#: Cells of the likeness matrix that a task holds at once (8 bytes each), and purchases of the customers it scores.
+BLOCK_LINKS = 10_000_000
+PURCHASES_PER_PART = 5_000_000
 FEATURES = ["recency_days", "frequency", "monetary", "tenure_days", "lines"]
 
 
@@ -152,39 +153,63 @@ def daily_sales_anomalies(spark: SparkSession, tables_dir: str, days: int = 28,
             .drop("_a"))
 
 
+def _best_products(customers: pa.Table, links: pa.Table, products: int, blocks: int, k: int) -> pa.Table:
+    """The ``k`` best products of one block for each customer, from the likeness of all products to those of the block."""
+    block = links["block"][0].as_py() if links.num_rows else 0
+    alike = np.zeros((products, (products - 1 - block) // blocks + 1))  # column c is product c * blocks + block
+    for row in links.to_batches():
+        others = row["others"]
+        alike[np.repeat(row["product"].to_numpy(), others.value_lengths().to_numpy(zero_copy_only=False)),
+              others.flatten().to_numpy() // blocks] = row["alike"].flatten().to_numpy()
+    found, scores, sizes = [], [], []
+    for batch in customers.to_batches():
+        lists, numbers = np.r_[0, np.cumsum(batch["products"].value_lengths().to_numpy(zero_copy_only=False))], batch["products"].flatten().to_numpy()
+        for start, end in zip(lists[:-1], lists[1:]):
+            bought = numbers[start:end]
+            score = np.round(alike[bought].sum(axis=0), 9)
+            score[bought[bought % blocks == block] // blocks] = 0
+            least = np.partition(score, -k)[-k] if k < len(score) else 0
+            best = np.flatnonzero((score >= least) & (score > 0))
+            best = best[np.argsort(-score[best], kind="stable")][:k]
+            found.append(best * blocks + block)
+            scores.append(score[best])
+            sizes.append(len(best))
+    ids = customers[KEY].combine_chunks().take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
+    return pa.table({KEY: ids, "number": pa.array(np.concatenate(found or [[]]).astype(np.int32)), "score": pa.array(np.concatenate(scores or [[]]))})
+
+
 def recommend(lines: DataFrame, k: int = 5, min_invoices: int = 2, block_links: int = BLOCK_LINKS) -> DataFrame:
     """Top ``k`` products that each customer has not bought yet, by item-based collaborative filtering.
 
     Two products are alike by the cosine of their invoices, if at least ``min_invoices`` hold both.
     A product's score is the sum of its likeness to all of the customer's products.
 
-    Every purchase meets all products bought together with it, which is far more than should be shuffled.  So candidate
-    products are scored in blocks of about ``block_links`` links, small enough to broadcast: purchases stay with their
-    customer, who keeps the best ``k`` of each block.  The best of those are the best of all.
+    Every purchase meets all products bought together with it, which is far too much for rows.  So customers are dealt
+    into parts and candidate products into blocks, and a task adds up rows of the block's likeness matrix, which has about
+    ``block_links`` cells.  It returns the best ``k`` of its block; the best of those are the best of all.
     """
-    spark, path = lines.sparkSession, new_workspace(lines.sparkSession, "recommendations")
-    pairs = reliable_checkpoint(copurchase_pairs(lines, min_invoices).select(
-        "stock_code_a", "stock_code_b", (F.col("invoices") / F.sqrt(F.col("support_a") * F.col("support_b"))).alias("alike")))
-    # Numbers stand for the codes and keep their order, which settles ties.
-    codes = reliable_checkpoint(pairs.select(F.explode(F.array("stock_code_a", "stock_code_b")).alias("stock_code")).distinct()
-                                .orderBy("stock_code").withColumn("product", F.monotonically_increasing_id()))
-    number = lambda side: codes.select(F.col("stock_code").alias(f"stock_code_{side}"), F.col("product").alias(side))
-    numbered = pairs.join(number("a"), "stock_code_a").join(number("b"), "stock_code_b")
-    links = numbered.select(F.inline(F.array(F.struct(F.col("a").alias("product"), F.col("b").alias("other"), "alike"),
-                                             F.struct(F.col("b").alias("product"), F.col("a").alias("other"), "alike"))))
-    # A product bought already gets a score below all others.
-    links = reliable_checkpoint(links.unionByName(codes.select("product", F.col("product").alias("other"), F.lit(float("-inf")).alias("alike"))))
+    products, pairs = numbered_pairs(lines, min_invoices)
+    products_count = products.count()
+    blocks = min(products_count ** 2 // block_links + 1, max(products_count, 1))
+    side = lambda name: F.broadcast(products.select(F.col("number").alias(name), F.col("support").alias(f"support_{name}")))
+    likeness = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("alike", F.col("invoices") / F.sqrt(F.col("support_a") * F.col("support_b")))
+    both = likeness.select(F.inline(F.array(F.struct(F.col("a").alias("product"), F.col("b").alias("other"), "alike"),
+                                            F.struct(F.col("b").alias("product"), F.col("a").alias("other"), "alike"))))
+    links = reliable_checkpoint(both.groupBy("product", (F.col("other") % blocks).alias("block"))
+                                .agg(F.collect_list(F.struct("other", "alike")).alias("links"))
+                                .select("product", "block", F.col("links.other").alias("others"), F.col("links.alike").alias("alike")))
     bought = reliable_checkpoint(lines.filter(F.col(KEY).isNotNull()).select(KEY, "stock_code").distinct()
-                                 .join(codes, "stock_code").select(KEY, "product"))
-    tasks = max(4 * spark.sparkContext.defaultParallelism, bought.count() // PURCHASES_PER_TASK + 1)
-    best = Window.partitionBy(KEY).orderBy(F.desc("score"), "other")
-    blocks = links.count() // block_links + 1
-    for block in range(blocks):
-        part = F.broadcast(links.filter(F.pmod(F.xxhash64("other"), F.lit(blocks)) == block))
-        scores = bought.repartition(tasks, KEY).join(part, "product").groupBy(KEY, "other").agg(F.round(F.sum("alike"), 9).alias("score"))
-        append_batch(scores.filter("score > 0").withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k), path, block)
-    return read_batches(spark, path).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k) \
-        .join(codes.withColumnRenamed("product", "other"), "other").select(KEY, "stock_code", "rank", "score")
+                                 .join(F.broadcast(products.select("stock_code", "number")), "stock_code")
+                                 .groupBy(KEY).agg(F.collect_list("number").alias("products")))
+    purchases = bought.agg(F.coalesce(F.sum(F.size("products")), F.lit(0))).first()[0]
+    parts = max(2 * lines.sparkSession.sparkContext.defaultParallelism, purchases // PURCHASES_PER_PART + 1)
+    dealt = bought.select(KEY, "products", F.pmod(F.xxhash64(KEY), F.lit(parts)).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    met = links.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    found = dealt.groupBy("part", "block").cogroup(met.groupBy("part", "block")).applyInArrow(
+        lambda customers, near: _best_products(customers, near, products_count, blocks, k), f"{KEY} long, number int, score double")
+    best = Window.partitionBy(KEY).orderBy(F.desc("score"), "number")
+    return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k) \
+        .join(F.broadcast(products), "number").select(KEY, "stock_code", "rank", "score")
 
 
 def product_recommendations(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from lakeshelf.operators import graph
@@ -143,3 +144,17 @@ def test_stratified_sample(spark, tables):
         k = got.get(country, 0)
         assert k >= 1
         assert abs(k - mm * 0.05) <= 3 * math.sqrt(mm * 0.05 * 0.95) + 1
+
+
+def test_pairs_are_counted_in_bounded_steps(spark, monkeypatch):
+    # Baskets of very different sizes, counted a few pairs at a time, with an unknown invoice that pairs nothing.
+    baskets = {1: "abcdefgh", 2: "ab", 3: "abc", 4: "h", 5: "ach", None: "xyab"}
+    counted = list(graphs._count_pairs([pa.RecordBatch.from_pydict({"numbers": [[0, 1, 2], [1], [0, 1]]}), pa.RecordBatch.from_pydict({"numbers": [[1, 2]]})], 3))
+    assert [b.to_pydict() for b in counted] == [{"pair": [1, 2, 5], "invoices": [2, 1, 2]}]
+    monkeypatch.setattr(graphs, "GATHERED_PAIRS", 2)
+    monkeypatch.setattr(graphs, "COUNTED_PAIRS", 3)
+    parts = list(graphs._count_pairs([pa.RecordBatch.from_pydict({"numbers": [[0, 1, 2, 3], [0, 3]]})], 4))
+    assert len(parts) > 1 and sum(sum(b.to_pydict()["invoices"]) for b in parts) == 7
+    lines = spark.createDataFrame([(n, p) for n, codes in baskets.items() for p in codes], "invoice_no long, stock_code string")
+    found = {(r.stock_code_a, r.stock_code_b): (r.invoices, r.support_a) for r in graphs.copurchase_pairs(lines, 2).collect()}
+    assert found == {("a", "b"): (3, 5), ("a", "c"): (3, 5), ("a", "h"): (2, 5), ("b", "c"): (2, 4), ("c", "h"): (2, 3)}
