@@ -53,8 +53,11 @@ def orphan_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of raw lines identical in the eight landing columns."""
     # Two-level count: per (line content, file) first, then per content, so no
-    # distinct aggregation has to expand every raw line.
-    per_file = (inputs.raw_invoices(spark, tables_dir).groupBy(*INVOICE_LANDING_COLUMNS, "source_file")
+    # distinct aggregation has to expand every raw line.  Equal lines are brought
+    # together first, which serves both counts, so lines are shuffled only once.
+    # The price stays out of it: groups take 0.0 and -0.0 for one value.
+    together = [c for c in INVOICE_LANDING_COLUMNS if c != "UnitPrice"]
+    per_file = (inputs.raw_invoices(spark, tables_dir).repartition(*together).groupBy(*INVOICE_LANDING_COLUMNS, "source_file")
                 .agg(F.count("*").alias("_n")))
     return (per_file.groupBy(*INVOICE_LANDING_COLUMNS)
             .agg(F.sum("_n").alias("copies"), F.count("*").alias("files"))
