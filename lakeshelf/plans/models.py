@@ -29,9 +29,15 @@ PURCHASES_PER_PART = 5_000_000
 FEATURES = ["recency_days", "frequency", "monetary", "tenure_days", "lines"]
 
 
+def _single_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = inputs.clean_invoice_lines(spark, tables_dir).filter(F.col(KEY).isNotNull() & F.col("invoice_date").isNotNull())
+    return lines.select(KEY, "invoice_no", "invoice_date", F.lit(1).alias("lines"), line_amount("quantity", "unit_price").alias("amount"))
+
+
 def _dated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inputs.clean_invoice_lines(spark, tables_dir).filter(
-        F.col(KEY).isNotNull() & F.col("invoice_date").isNotNull())
+    """Number and exact amount of the lines of each customer, invoice and day; raw lines are read only once for it."""
+    return reliable_checkpoint(_single_lines(spark, tables_dir).groupBy(KEY, "invoice_no", "invoice_date")
+                               .agg(F.sum("lines").alias("lines"), F.sum("amount").alias("amount")))
 
 
 def customer_features(lines: DataFrame, cutoff: Column) -> DataFrame:
@@ -40,9 +46,9 @@ def customer_features(lines: DataFrame, cutoff: Column) -> DataFrame:
     return (past.groupBy(KEY)
             .agg(F.datediff(cutoff, F.max("invoice_date")).alias("recency_days"),
                  F.count_distinct("invoice_no").cast("double").alias("frequency"),
-                 F.coalesce(F.sum(line_amount("quantity", "unit_price")), F.lit(0)).cast("double").alias("monetary"),
+                 F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("monetary"),
                  F.datediff(cutoff, F.min("invoice_date")).alias("tenure_days"),
-                 F.count("*").cast("double").alias("lines")))
+                 F.sum("lines").cast("double").alias("lines")))
 
 
 def _log_features(df: DataFrame) -> DataFrame:
@@ -58,7 +64,7 @@ def _assembled(df: DataFrame) -> DataFrame:
 
 def customer_segments_kmeans(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Customer segments by k-means on log-scaled, standardized RFM features."""
-    lines = _dated_lines(spark, tables_dir)
+    lines = _single_lines(spark, tables_dir)
     asof = F.date_add(lines.select(F.max("invoice_date")).scalar(), 1)
     feats = reliable_checkpoint(_assembled(customer_features(lines, asof)))
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True).fit(feats)
@@ -82,19 +88,21 @@ def fit_churn(lines: DataFrame, train_cutoff: Column, horizon_days: int = 90):
     return LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01).fit(train)
 
 
+def _with_churn(lines: DataFrame, horizon_days: int = 90) -> DataFrame:
+    """Each customer's features at the last invoice date, with ``churn_probability``."""
+    last = lines.select(F.max("invoice_date")).scalar()
+    model = fit_churn(lines, F.date_sub(last, horizon_days), horizon_days)
+    return model.transform(_assembled(customer_features(lines, last))).withColumn("churn_probability", vector_to_array("probability")[1])
+
+
 def churn_prediction(spark: SparkSession, tables_dir: str, horizon_days: int = 90) -> DataFrame:
     """Probability that each customer buys nothing in the next ``horizon_days``.
 
     The model is trained at the cutoff ``horizon_days`` before the last
     invoice date, where the outcome is known, and applied at the last date.
     """
-    lines = _dated_lines(spark, tables_dir)
-    last = lines.select(F.max("invoice_date")).scalar()
-    model = fit_churn(lines, F.date_sub(last, horizon_days), horizon_days)
-    now = _assembled(customer_features(lines, last))
-    scored = model.transform(now)
-    return scored.select(KEY, vector_to_array("probability")[1].alias("churn_probability"),
-                         F.col("recency_days").cast("int"), F.col("frequency").cast("bigint"),
+    scored = _with_churn(_dated_lines(spark, tables_dir), horizon_days)
+    return scored.select(KEY, "churn_probability", F.col("recency_days").cast("int"), F.col("frequency").cast("bigint"),
                          F.round("monetary", 2).alias("monetary"))
 
 

@@ -100,3 +100,8 @@ def test_recommendations_count_every_product_bought_together(spark):
                                   "invoice_no long, customer_id long, stock_code string")
     got = {r.stock_code: r.score for r in models.recommend(lines, k=100).collect()}
     assert len(got) == 26 and got["far"] == round(2 / (4 * 78) ** 0.5, 9)
+
+
+def test_churn_models_start_from_one_row_per_invoice_and_day(spark, small_tables):
+    rows = models._dated_lines(spark, small_tables)
+    assert rows.count() == rows.select("customer_id", "invoice_no", "invoice_date").distinct().count() > 0
