@@ -231,12 +231,9 @@ def customer_lifetime_value(spark: SparkSession, tables_dir: str, horizon_months
     Average monthly spend over the customer's tenure, times the horizon,
     times the probability of staying active from the churn model.
     """
-    lines = _dated_lines(spark, tables_dir)
-    last = lines.select(F.max("invoice_date")).scalar()
-    churn = churn_prediction(spark, tables_dir)
-    feats = customer_features(lines, last)
+    scored = _with_churn(_dated_lines(spark, tables_dir))
     months = F.greatest(F.col("tenure_days") / F.lit(30.44), F.lit(1.0))
-    return (feats.join(churn.select(KEY, "churn_probability"), on=KEY)
+    return (scored
             .select(KEY, F.round(F.col("monetary") / months, 2).alias("monthly_spend"),
                     (1 - F.col("churn_probability")).alias("p_active"),
                     F.round(F.col("monetary") / months * horizon_months * (1 - F.col("churn_probability")), 2)
