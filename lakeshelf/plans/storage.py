@@ -169,7 +169,10 @@ def merge_stored_history(spark: SparkSession, updates: DataFrame, path: str, ver
         version = state["version"] + 1 if state else 0
     touched = B.touched_buckets(updates, hist.KEY) if state else range(B.BUCKETS)
     if state:
-        closed, current = hist.merge_history(B.read(spark, f"{path}/current", state, touched), updates)
+        # Customers without an update only move to the new files; the others are a small part of their buckets.
+        stored, keys = B.read(spark, f"{path}/current", state, touched), updates.select(hist.KEY).distinct()
+        closed, changed = hist.merge_history(stored.join(keys, hist.KEY, "left_semi"), updates)
+        current = stored.join(keys, hist.KEY, "left_anti").unionByName(changed)
     else:
         built = reliable_checkpoint(hist.build_history(updates))
         closed, current = built.filter(~F.col("is_current")), built.filter("is_current")
