@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from lakeshelf.operators import cleaning, history
 from lakeshelf.operators.history import KEY
 from lakeshelf.plans import inputs
+from lakeshelf.session import reliable_checkpoint
 from lakeshelf.sources.tables import read_input
 
 #: Two names are similar if they differ by at most one edit for this many characters of the longer one.
@@ -18,35 +19,31 @@ def compared_name(name: Column) -> Column:
     return F.btrim(F.regexp_replace(F.lower(name), " +", " "), F.lit(" "))
 
 
-def _part_size(length: str) -> str:
-    """Characters of each part when a name is cut into one part more than the edits it allows."""
-    return f"int({length} div ({length} div {CHARS_PER_EDIT} + 1))"
+def _marks(size: int) -> Column:
+    """64 bits, of which each run of ``size`` letters in ``name`` sets one."""
+    return F.expr(f"aggregate(sequence(1, greatest(n - {size - 1}, 1)), 0L, "
+                  f"(bits, at) -> bits | shiftleft(1L, int(xxhash64(substr(name, at, {size})) & 63)))")
 
 
 def similar_names(names: DataFrame) -> DataFrame:
     """Pairs of distinct names at one address that few edits apart: ``ip_address``, ``longer``, ``shorter``, ``edits``.
 
-    ``names`` has distinct (``ip_address``, ``name``).  The longer name is cut into one part more than
-    the edits it allows, so a similar name holds at least one part unchanged, near the same place.  Only
-    names that share such a part are compared, not all names of an address.
+    ``names`` has distinct (``ip_address``, ``name``).  Names of an address meet if their lengths allow it.  One edit
+    changes at most two of a name's letters and four of its pairs of letters, so names whose marks differ in more are
+    told apart by a few operations on bits; only the others are compared letter by letter.
     """
-    sized = names.withColumn("n", F.length("name"))
-    parts = (sized.filter(F.col("n") >= CHARS_PER_EDIT)
-             .withColumn("allowed", F.expr(f"int(n div {CHARS_PER_EDIT})")).withColumn("size", F.expr(_part_size("n")))
-             .select("ip_address", F.col("name").alias("longer"), F.col("n").alias("longer_n"), "allowed", "size",
-                     F.explode(F.expr("sequence(0, allowed)")).alias("part"))
-             .withColumn("place", F.expr("part * size + 1"))
-             .withColumn("piece", F.expr("substr(longer, place, size)")).drop("part", "size"))
-    # A name of n characters is held against names of up to n * 5 / 4.
-    sizes = F.expr(f"array_distinct(transform(sequence(n, n * {CHARS_PER_EDIT} div {CHARS_PER_EDIT - 1}), m -> {_part_size('int(m)')}))")
-    pieces = (sized.withColumn("size", F.explode(sizes)).filter("size between 1 and n")
-              .select("ip_address", F.col("name").alias("shorter"), F.col("n").alias("shorter_n"), "size",
-                      F.explode(F.expr("sequence(1, n - size + 1)")).alias("at"))
-              .withColumn("piece", F.expr("substr(shorter, at, size)")).drop("size"))
-    return (parts.join(pieces, on=["ip_address", "piece"])
-            .filter("(longer_n > shorter_n or longer_n = shorter_n and longer > shorter) and abs(place - at) <= allowed")
-            .withColumn("edits", F.levenshtein("longer", "shorter"))
-            .filter("edits <= allowed").select("ip_address", "longer", "shorter", "edits").distinct())
+    marked = reliable_checkpoint(names.withColumn("n", F.length("name")).withColumn("letters", _marks(1)).withColumn("couples", _marks(2)))
+    longer = (marked.filter(F.col("n") >= CHARS_PER_EDIT)
+              .select("ip_address", F.col("n").alias("length"), F.col("name").alias("longer"), F.expr(f"int(n div {CHARS_PER_EDIT})").alias("allowed"),
+                      F.col("letters").alias("letters_l"), F.col("couples").alias("couples_l")))
+    # A name of n letters can be similar to names of up to n * 5 / 4.
+    shorter = marked.select("ip_address", F.explode(F.expr(f"sequence(n, int(n * {CHARS_PER_EDIT} div {CHARS_PER_EDIT - 1}))")).alias("length"),
+                            F.col("name").alias("shorter"), "n", "letters", "couples")
+    # The conditions are one filter, as they are checked in this order.
+    return (longer.join(shorter, on=["ip_address", "length"])
+            .filter("bit_count(couples_l ^ couples) <= 4 * allowed and bit_count(letters_l ^ letters) <= 2 * allowed "
+                    "and (length > n or longer > shorter) and levenshtein(longer, shorter) <= allowed")
+            .select("ip_address", "longer", "shorter", F.levenshtein("longer", "shorter").alias("edits")))
 
 
 def merge_candidates(current: DataFrame) -> DataFrame:
@@ -54,14 +51,15 @@ def merge_candidates(current: DataFrame) -> DataFrame:
 
     ``current`` has one row per customer.  Null and blank names and addresses never pair.
     """
-    people = (current.select(KEY, "customer_name", "ip_address", compared_name(F.col("customer_name")).alias("name"))
-              .filter((F.col("name") != "") & (F.btrim("ip_address") != "")))
+    people = reliable_checkpoint(current.select(KEY, "customer_name", "ip_address", compared_name(F.col("customer_name")).alias("name"))
+                                 .filter((F.col("name") != "") & (F.btrim("ip_address") != "")))
     names = people.groupBy("ip_address", "name").agg(F.count("*").alias("customers"))
     equal = names.filter("customers > 1").select("ip_address", F.col("name").alias("longer"), F.col("name").alias("shorter"),
                                                  F.lit(0).alias("edits"))
     side = lambda name, mark: people.select("ip_address", F.col("name").alias(name),
                                             F.struct(F.col(KEY).alias("id"), F.col("customer_name").alias("name")).alias(mark))
-    found = (similar_names(names.select("ip_address", "name")).unionByName(equal)
+    alike = reliable_checkpoint(similar_names(names.select("ip_address", "name")).unionByName(equal))
+    found = (alike
              .join(side("longer", "p"), on=["ip_address", "longer"]).join(side("shorter", "q"), on=["ip_address", "shorter"])
              .filter("longer != shorter or p.id < q.id")
              .withColumn("similarity", 1 - F.col("edits") / F.length("longer"))

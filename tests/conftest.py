@@ -35,3 +35,18 @@ def tables(data_root) -> str:
 @pytest.fixture(scope="session")
 def small_tables(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture
+def counted(spark):
+    """A function that gives a table's rows and an accumulator of how many rows Spark has computed for it."""
+    def watch(df):
+        seen = spark.sparkContext.accumulator(0)
+
+        def tally(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        return df.mapInArrow(tally, df.schema), seen
+    return watch

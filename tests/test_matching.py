@@ -45,6 +45,14 @@ def test_merge_candidates_equal_all_comparisons(spark):
     assert len(want) > 100
 
 
+def test_customers_are_computed_once(spark, counted):
+    # Made-up companies whose names have most of their letters in common.
+    people, seen = counted(spark.createDataFrame([(i, f"{chr(97 + i) * 6} trading ltd", "1") for i in range(20)] + [(20, "aaaaab trading ltd", "1")],
+                                                 "customer_id long, customer_name string, ip_address string"))
+    assert [(r.customer_id_a, r.customer_id_b) for r in matching.merge_candidates(people).collect()] == [(0, 20)]
+    assert seen.value == 21
+
+
 def test_erasure_touches_only_the_listed_customers(spark, small_tables):
     gold = sales.gold_sales(spark, small_tables)
     chosen = [r[0] for r in gold.filter("email is not null").select("customer_id").distinct().orderBy("customer_id").limit(3).collect()]
