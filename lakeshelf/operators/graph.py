@@ -83,9 +83,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
     don't reach ``tol``.
     """
     spark = edges.sparkSession
-    both = (edges.select("src", "dst", "w")
+    edges = reliable_checkpoint(edges.select("src", "dst", "w"))  # read several times below, and costly to count again
+    both = (edges
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")))
-    totals = both.groupBy("src").agg(F.sum("w").alias("total_w"))
+    totals = reliable_checkpoint(both.groupBy("src").agg(F.sum("w").alias("total_w")))
     # Share of j's score that flows to i: w(i, j) / W(j), keyed by the giver j.
     flows = reliable_checkpoint(
         both.join(totals, on="src")

@@ -71,6 +71,13 @@ def test_pagerank_matches_dense_solution(spark, small_tables):
         assert abs(got[node] - exact[i]) <= 1e-3 * exact[i]
 
 
+def test_pagerank_computes_its_edges_once(spark, counted):
+    edges, seen = counted(spark.createDataFrame([("a", "b", 2.0), ("b", "c", 2.0)], "src string, dst string, w double"))
+    scores = {r.node: r.score for r in graph.pagerank(edges).collect()}
+    assert abs(scores["a"] - scores["c"]) < 1e-6 and abs(sum(scores.values()) - 1) < 1e-6
+    assert seen.value == 2
+
+
 def test_identity_clusters_match_union_find(spark, tables):
     pairs = [(r.customer_id_a, r.customer_id_b) for r in customers.shared_email_customers(spark, tables).collect()]
     comps = _components(pairs)
