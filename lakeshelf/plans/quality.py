@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakeshelf.functions.dates import utc_date
+from lakeshelf.functions.fingerprint import content_sum
 from lakeshelf.functions.money import line_amount, to_money
 from lakeshelf.operators import cleaning
 from lakeshelf.operators.cleaning import INVOICE_LANDING_COLUMNS
@@ -68,7 +69,7 @@ def _line_hash(seed: int):
     parts = []
     for c in INVOICE_LANDING_COLUMNS:
         parts += [F.col(c).isNull(), F.coalesce(F.col(c).cast("string"), F.lit(""))]
-    return F.xxhash64(F.lit(seed), *parts).cast("decimal(20,0)")
+    return F.xxhash64(F.lit(seed), *parts)
 
 
 def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = inputs.raw_invoices(spark, tables_dir)
     per_file = (raw.groupBy("source_file")
                 .agg(F.count("*").alias("lines"), F.min("load_time").alias("load_time"),
-                     F.sum(_line_hash(1)).alias("_h1"), F.sum(_line_hash(2)).alias("_h2")))
+                     content_sum(_line_hash(1)).alias("_h1"), content_sum(_line_hash(2)).alias("_h2")))
     firsts = (per_file.groupBy("lines", "_h1", "_h2")
               .agg(F.min(F.struct("load_time", "source_file")).alias("_first")))
     return (per_file.join(firsts, on=["lines", "_h1", "_h2"])

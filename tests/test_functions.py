@@ -56,3 +56,11 @@ def test_impossible_prices_count_as_missing(spark):
     df = spark.createDataFrame([(2, 1.5), (1, 1e17), (1, -1e300), (1, float("inf")), (1, float("nan"))], "q int, p double")
     assert [r[0] for r in df.select(money.to_money(money.line_amount("q", "p"))).collect()] == [3.0, None, None, None, None]
     assert df.agg(money.to_money(F.sum(money.line_amount("q", "p")))).first()[0] == 3.0
+
+
+def test_content_sum_is_exact(spark):
+    """Also where the sum of the hashes leaves the range of a long, and for negative ones."""
+    hashes = [2**63 - 1, 2**63 - 1, -2**63, -1, 5, 2**62]
+    for some in (hashes, hashes[:2], hashes[2:4]):
+        rows = spark.createDataFrame([(h,) for h in some], "h long")
+        assert int(rows.agg(fingerprint.content_sum(F.col("h"))).first()[0]) == sum(some)
