@@ -9,8 +9,8 @@ value that does not fit its column's type becomes null and the column's name
 is recorded in ``bad_columns``, so nothing is lost silently.
 
 Headers are one row per file; the data lines meet them in a join on
-``source_file`` that adaptive execution broadcasts while the file list is
-small and splits when one file is very large.
+``source_file``.  Where a load has few files, the headers go to every task and
+the lines stay where they were read: a shuffle would put a whole file into one task.
 """
 
 from __future__ import annotations
@@ -35,6 +35,9 @@ CUSTOMER_COLUMNS = [
 INTEGER_TEXT = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
+#: Files of one load whose headers are small enough to go to every task.
+FEW_FILES = 10_000
+
 CSV_OPTIONS = {
     "sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -105,10 +108,10 @@ def _typed(text: Column, data_type: str) -> tuple[Column, Column]:
 
 
 def bind_columns(headers: DataFrame, data: DataFrame, columns: list[tuple[str, str]],
-                 run_time: Column) -> DataFrame:
+                 run_time: Column, few_files: bool = False) -> DataFrame:
     """Typed rows: each target column from the header field of the same name."""
     lowered = headers.select("source_file", F.transform("header", lambda h: F.lower(h)).alias("lower_header"))
-    joined = data.join(lowered, on="source_file")
+    joined = data.join(F.broadcast(lowered) if few_files else lowered, on="source_file")
     values, failed = [], []
     for name, data_type in columns:
         value, bad = _typed(_field_for(name), data_type)
@@ -120,15 +123,16 @@ def bind_columns(headers: DataFrame, data: DataFrame, columns: list[tuple[str, s
 
 
 def ingest_lines(lines: DataFrame, prefix: str, columns: list[tuple[str, str]], run_time: Column,
-                 hints: dict[str, str] | None = None) -> DataFrame:
+                 hints: dict[str, str] | None = None, few_files: bool = False) -> DataFrame:
     """Raw rows from the landed CSV lines of one folder.
 
-    ``hints`` override column types by name (e.g. read an id as text).
+    ``hints`` override column types by name (e.g. read an id as text).  ``few_files`` says that the lines are
+    of at most ``FEW_FILES`` files.
     """
     typed = [(n, (hints or {}).get(n, t)) for n, t in columns]
     clean = spread(folder_lines(lines, prefix))
     headers, data = parsed_lines(clean)
-    return bind_columns(headers, data, typed, run_time)
+    return bind_columns(headers, data, typed, run_time, few_files)
 
 
 def hint_types(spark, ddl: str) -> dict[str, str]:

@@ -16,7 +16,7 @@ from lakeshelf.sources import landing, tables as T
 from lakeshelf.streaming.runner import run_to_completion
 
 #: Files that one micro-batch reads at most.
-BATCH_FILES = 10_000
+BATCH_FILES = landing.FEW_FILES
 
 
 def folder_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +40,7 @@ def numbered_lines(batch: DataFrame, prefix: str) -> DataFrame:
     lines = reliable_checkpoint(batch.select(F.concat(F.lit(prefix), name).alias("source_file"), F.col("value").alias("line"),
                                              "file_block_start", F.monotonically_increasing_id().alias("at")))
     first = lines.filter("file_block_start = 0").groupBy("source_file").agg(F.min("at").alias("header_at"))
-    return (lines.join(first, on="source_file")
+    return (lines.join(F.broadcast(first), on="source_file")
             .select("source_file", F.when(F.col("at") == F.col("header_at"), 1).otherwise(2).alias("line_no"), "line"))
 
 
@@ -56,7 +56,7 @@ def follow_folder(spark: SparkSession, folder: str, prefix: str, declared: Colum
         columns = widen_types(landing.folder_lines(lines, prefix), declared, table, number)
         headers, _ = landing.parsed_lines(landing.folder_lines(lines, prefix).filter("line_no = 1"))
         T.append_batch(headers, f"{table}/_headers", number)
-        T.append_batch(landing.ingest_lines(lines, prefix, columns, run_time).drop("line_no"), table, number)
+        T.append_batch(landing.ingest_lines(lines, prefix, columns, run_time, few_files=True).drop("line_no"), table, number)
 
     run_to_completion(folder_stream(spark, folder), load, f"{table}/_stream")
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from lakeshelf.plans.ingest import saved_types
 from lakeshelf.sources import tables as T
-from lakeshelf.streaming.landing import column_report, follow_folder, read_landed, with_added
+from lakeshelf.sources.landing import ingest_lines
+from lakeshelf.streaming.landing import column_report, follow_folder, numbered_lines, read_landed, with_added
 
 COLUMNS = [("InvoiceNo", "bigint"), ("Country", "string")]
 NAME = "landing/invoices/"
@@ -79,3 +80,18 @@ def test_a_repeated_batch_replaces_its_rows(spark, tmp_path):
     run("2030-01-02")
     assert sorted(r["InvoiceNo"] for r in read_landed(spark, table, COLUMNS).collect()) == [1, 2]
     assert saved_types(spark, table) == {"Size": "string"}
+
+
+def test_lines_of_one_file_stay_spread_over_tasks(spark):
+    """Meeting the file's header must not bring a large file into one task."""
+    batch = spark.range(0, 40, 1, 4).select(F.when(F.col("id") == 0, "InvoiceNo,Country").otherwise(F.concat("id", F.lit(",France"))).alias("value"),
+                                            F.lit("a.csv").alias("file_name"), F.when(F.col("id") < 10, 0).otherwise(900).alias("file_block_start"))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        rows = ingest_lines(numbered_lines(batch, NAME), NAME, COLUMNS, F.lit("2030-01-01"), few_files=True)
+        got = rows.select("InvoiceNo", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(setting, usual)
+    assert sorted(r["InvoiceNo"] for r in got) == list(range(1, 40)) and len({r["task"] for r in got}) == 4
