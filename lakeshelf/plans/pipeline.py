@@ -48,7 +48,7 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, listing: DataFrame,
     new = reliable_checkpoint(new)
     new_lines = lines.join(new.select(F.col("path").alias("source_file")), on="source_file", how="left_semi")
     stored_columns = widen_types(landing.folder_lines(new_lines, prefix), columns, raw_path, next_batch(spark, raw_path))
-    rows = landing.ingest_lines(new_lines, prefix, stored_columns, run_time)
+    rows = landing.ingest_lines(new_lines, prefix, stored_columns, run_time, few_files=new.count() <= landing.FEW_FILES)
     return commit_ingest(change(rows), new, raw_path)
 
 
